@@ -9,11 +9,21 @@ checkpoint folder unless a target is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.operators import setlist, staging
+from encore import concert
+from encore.operators import attendance, keys, merge, quality, setlist, staging, sweeps
 from encore.sources import eras as era_sources
+from encore.sources import responses
 from encore.sources.tables import read_table
 
+# Parameters of the development and incremental queries as published.
+DAILY_CURSOR = 600
+SWEEP_WATERMARK = 600
+CHUNK_SIZE = 500
+DEV_USER_LIMIT = 100
+SAMPLE_ROWS = 10
+
 
 # --- staging ---------------------------------------------------------------
 
@@ -108,7 +118,178 @@ def song_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_unopened(spark: SparkSession, root: str) -> DataFrame:
     """Songs that have gone longest without opening a show (flagship report)."""
-    from pyspark.sql import functions as F
-
     stats = song_slot_stats(spark, root)
     return stats.orderBy(F.col("gap_opener").desc_nulls_last(), F.col("song_id").asc_nulls_last())
+
+
+# --- attendance analytics --------------------------------------------------
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.current_attendance(read_table(spark, root, "user_attendance"))
+
+
+def attendee_setlists(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw performance beside every attendee of its show; unattended kept."""
+    return attendance.attendee_setlists(read_table(spark, root, "setlists"), _current(spark, root))
+
+
+def show_attendance_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Attendees per show from current attendance."""
+    return attendance.show_attendance_counts(read_table(spark, root, "shows"), _current(spark, root))
+
+
+def user_song_seen_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and song: performances and shows seen, and when last."""
+    return attendance.user_song_seen_counts(_valid(spark, root), _current(spark, root))
+
+
+def user_show_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: shows attended, first and last show date, headline shows."""
+    return attendance.user_show_history(_current(spark, root))
+
+
+def attendance_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Shows each refetch added to or removed from a user's history."""
+    return attendance.attendance_changes(read_table(spark, root, "user_attendance"))
+
+
+# --- merges ----------------------------------------------------------------
+
+def _numeric_users(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.with_numeric_uid(read_table(spark, root, "users"))
+
+
+def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """All user listings upserted by uid into an empty target, newest load winning."""
+    users = _numeric_users(spark, root)
+    return merge.upsert(users.limit(0), users, ["uid"], "loaded_at")
+
+
+def merge_replace_group(spark: SparkSession, root: str) -> DataFrame:
+    """All attendance fetches applied as per-user group replacements to an empty target."""
+    rows = attendance.with_numeric_uid(read_table(spark, root, "user_attendance"))
+    return merge.replace_groups(rows.limit(0), rows, ["uid"], "loaded_at", ["showid"])
+
+
+# --- keys ------------------------------------------------------------------
+
+def key_list_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct user ids as numbers in ascending order."""
+    return keys.sorted_keys(read_table(spark, root, "users"))
+
+
+def cursor_filter(spark: SparkSession, root: str) -> DataFrame:
+    """User ids past the stored mark, with the next mark."""
+    return keys.cursor_filter(keys.key_list(read_table(spark, root, "users")), DAILY_CURSOR)
+
+
+def keyset_chunk(spark: SparkSession, root: str) -> DataFrame:
+    """The next chunk of user ids above the sweep watermark, and whether it is final."""
+    return keys.keyset_chunk(keys.key_list(read_table(spark, root, "users")), SWEEP_WATERMARK, CHUNK_SIZE)
+
+
+def top_n_users(spark: SparkSession, root: str) -> DataFrame:
+    """The lowest user ids, as a development limit."""
+    return keys.top_n(keys.key_list(read_table(spark, root, "users")), DEV_USER_LIMIT)
+
+
+def sample_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Any few setlist rows, for a quick look."""
+    return read_table(spark, root, "setlists").limit(SAMPLE_ROWS)
+
+
+def sweep_status(spark: SparkSession, root: str) -> DataFrame:
+    """Progress, watermark and completion of each attendance sweep."""
+    return sweeps.sweep_status(read_table(spark, root, "sweep_log"))
+
+
+# --- quality ---------------------------------------------------------------
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values in columns that must be unique (and in users.uid)."""
+    parts = [quality.repeated_values(read_table(spark, root, t), t, c) for t, c in concert.UNIQUE_PROBE_COLUMNS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every catalogue column, one pass per table."""
+    required: dict[str, set[str]] = {}
+    for t, c in concert.RAW_KEY_CHECKS:
+        required.setdefault(t, set()).add(c)
+    parts = [quality.null_profile(read_table(spark, root, t), t, required.get(t)) for t in concert.CATALOGUE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def duplicate_song_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every song row whose song id is listed more than once."""
+    return quality.duplicate_rows(read_table(spark, root, "songs"), "songid")
+
+
+def quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Declared unique and not-null checks on the raw catalogue keys."""
+    tables = {t: read_table(spark, root, t) for t, _ in concert.RAW_KEY_CHECKS}
+    checks = [(t, c, k) for t, c in concert.RAW_KEY_CHECKS for k in ("unique", "not_null")]
+    return quality.evaluate_checks(tables, checks)
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluate the raw catalogue checks and raise if any fails."""
+    from encore.operators.joins import materialize
+
+    results = materialize(quality_checks(spark, root))
+    quality.enforce(results)
+    return results
+
+
+def stage_cast_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values that the staging casts would reject."""
+    parts = []
+    for _, (table, spec) in staging.STAGE_SPECS.items():
+        raw = read_table(spark, root, table)
+        parts.append(quality.cast_violations(raw, table, staging.cast_checks(spec), raw.columns[0]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- responses -------------------------------------------------------------
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "attendance_responses")
+
+
+def bad_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses with a failed status or a body that is not a complete envelope."""
+    return responses.bad_responses(_responses(spark, root))
+
+
+def envelope_unnest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of each good response."""
+    return responses.envelope_unnest(_responses(spark, root))
+
+
+def fanout_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested user: attempts, final good response and outcome."""
+    return responses.fanout_outcomes(_responses(spark, root))
+
+
+def fanout_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records of each user's final good response."""
+    return responses.fanout_records(_responses(spark, root))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every landed table."""
+    parts = [read_table(spark, root, t).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(t).alias("table_name"), "row_count") for t in concert.ALL_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
