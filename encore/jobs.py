@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+import uuid
+
 from encore import concert
 from encore.operators import attendance, keys, merge, quality, setlist, staging, sweeps
 from encore.sources import eras as era_sources
 from encore.sources import responses
-from encore.sources.tables import read_table
+from encore.plans import build, loads, sinks
+from encore.plans import sweep as sweeps_plan
+from encore.session import work_dir
+from encore.sources.tables import schema_of, read_table
+from encore.streaming import merge as stream_merge
 
 # Parameters of the development and incremental queries as published.
 DAILY_CURSOR = 600
@@ -23,6 +30,8 @@ SWEEP_WATERMARK = 600
 CHUNK_SIZE = 500
 DEV_USER_LIMIT = 100
 SAMPLE_ROWS = 10
+DEV_SNAPSHOT_LIMIT = 50
+SHOWS_MARK = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 # --- staging ---------------------------------------------------------------
@@ -293,3 +302,112 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- loads and writes ------------------------------------------------------
+
+def _store(spark: SparkSession, name: str) -> loads.Store:
+    folder = work_dir(spark, name)
+    return loads.Store(spark, f"{name}_{uuid.uuid4().hex[:10]}", folder)
+
+
+def core_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the five catalogue tables with their landed snapshots."""
+    return loads.snapshot_load(spark, root, _store(spark, "catalogue"))
+
+
+def limited_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Development load: at most N rows of each catalogue snapshot replace each table."""
+    return loads.snapshot_load(spark, root, _store(spark, "catalogue_dev"), limit=DEV_SNAPSHOT_LIMIT)
+
+
+def shows_cursor_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Shows edited after the stored mark, merged into the shows table by showid."""
+    store = _store(spark, "shows_refresh")
+    return loads.cursor_refresh(store, read_table(spark, root, "shows"), "shows", "showid", SHOWS_MARK,
+                                "shows_updated_at")
+
+
+def user_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """New users above the stored uid cursor: their fetched attendance."""
+    store = _store(spark, "daily_users")
+    store.store_cursor("daily_uid", str(DAILY_CURSOR), loads.utc_now())
+    return loads.daily_user_load(store, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"))
+
+
+def user_full_resync(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's attendance refetched and replaced in one run."""
+    store = _store(spark, "full_resync")
+    return loads.full_resync(store, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"))
+
+
+def attendance_chunked_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """A full chunked attendance sweep from scratch: its log rows."""
+    result = sweeps_plan.run_sweep(spark, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"),
+                                   work_dir(spark, "sweep"), chunk_size=CHUNK_SIZE)
+    return result.log_rows
+
+
+def attendance_sweep_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Resume the sweep recorded in the landed sweep log: the log rows appended."""
+    result = sweeps_plan.run_sweep(spark, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"),
+                                   work_dir(spark, "sweep_resume"), chunk_size=CHUNK_SIZE,
+                                   prior_log=read_table(spark, root, "sweep_log"))
+    return result.log_rows
+
+
+def model_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build all models and report the twelve declared checks."""
+    return build.build_models(spark, root, _store(spark, "models"), era_sources.inline_eras(spark))
+
+
+def attendee_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every performance beside each attendee as one JSON object per row, in Parquet files."""
+    rows = attendee_setlists(spark, root)
+    return sinks.export_json_parquet(rows, work_dir(spark, "attendee_export"))
+
+
+def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Copy all nine landed tables to a second database, replacing what is there."""
+    tables = {t: read_table(spark, root, t) for t in concert.ALL_TABLES}
+    folder = work_dir(spark, "published")
+    return sinks.publish_tables(spark, tables, f"published_{uuid.uuid4().hex[:10]}", folder)
+
+
+def write_replace(spark: SparkSession, root: str) -> DataFrame:
+    """The setlists snapshot written twice to one table; the table after the second write."""
+    store = _store(spark, "replace")
+    snapshot = read_table(spark, root, "setlists")
+    store.replace("setlists", snapshot)
+    store.replace("setlists", snapshot)
+    return store.read("setlists")
+
+
+def write_append(spark: SparkSession, root: str) -> DataFrame:
+    """The sweep log appended batch by batch (one per sweep) to an empty table."""
+    log = read_table(spark, root, "sweep_log")
+    target = f"{work_dir(spark, 'append')}/sweep_log"
+    starts = [r[0] for r in log.select("sweep_started_at").distinct().orderBy("sweep_started_at").collect()]
+    for started in starts:
+        sinks.append_rows(log.where(F.col("sweep_started_at") == F.lit(started)), target)
+    return spark.read.schema(schema_of("sweep_log")).parquet(target)
+
+
+def _stream_source(root: str, table: str) -> str:
+    # A glob, so the file stream accepts a landed file as well as a folder of files.
+    return f"{root.rstrip('/')}/{table}.parquet*"
+
+
+def users_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Landed user listings streamed into the users target, newest listing per uid."""
+    folder = work_dir(spark, "users_stream")
+    return stream_merge.users_stream_upsert(spark, _stream_source(root, "users"), schema_of("users"),
+                                            f"{folder}/users", f"{folder}/_checkpoint")
+
+
+def attendance_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Landed attendance streamed into the attendance target, replacing rows per user."""
+    folder = work_dir(spark, "attendance_stream")
+    return stream_merge.attendance_stream_merge(spark, _stream_source(root, "user_attendance"),
+                                                schema_of("user_attendance"), f"{folder}/user_attendance",
+                                                f"{folder}/_checkpoint")
