@@ -27,64 +27,90 @@ def _col(c: str | Column) -> Column:
 
 
 def int_value(c: str | Column, sql_type: str = "int") -> Column:
-    """The integer value of valid text, NULL otherwise (never fails)."""
-    c = _col(c)
-    return F.when(c.rlike(INT_PATTERN), c.try_cast(sql_type))
+    """The integer value of valid text, NULL otherwise (never fails).
+
+    Spark's ``try_cast`` already reads exactly an optionally signed decimal
+    with surrounding white space and returns NULL out of range, so no regular
+    expression is needed.
+    """
+    return _col(c).try_cast(sql_type)
 
 
 def int_ok(c: str | Column, sql_type: str = "int") -> Column:
     """True when non-NULL text is a valid integer of ``sql_type``."""
+    return int_value(c, sql_type).isNotNull()
+
+
+def bool_value(c: str | Column) -> Column:
+    """True for 1/true, false for 0/false (case ignored), NULL otherwise.
+
+    ``0`` and ``1`` are matched first so the case folding runs only for the
+    rare spelled-out flags.
+    """
     c = _col(c)
-    return c.rlike(INT_PATTERN) & c.try_cast(sql_type).isNotNull()
+    low = F.lower(c)
+    return (
+        F.when(c == "1", F.lit(True))
+        .when(c == "0", F.lit(False))
+        .when(low.isin(*BOOL_TRUE), F.lit(True))
+        .when(low.isin(*BOOL_FALSE), F.lit(False))
+    )
 
 
 def bool_ok(c: str | Column) -> Column:
+    return bool_value(c).isNotNull()
+
+
+def date_value(c: str | Column) -> Column:
+    """The date of valid ``YYYY-MM-DD`` text, NULL otherwise (never fails).
+
+    The shape is checked with cheap character tests (ten characters, digits
+    at both ends, dashes at positions 5 and 8); ``try_cast`` then rejects
+    impossible days such as February 30.
+    """
     c = _col(c)
-    return F.lower(c).isin(*(BOOL_TRUE + BOOL_FALSE))
+    shaped = (
+        (F.length(c) == 10)
+        & (c.substr(5, 1) == "-")
+        & (c.substr(8, 1) == "-")
+        & c.substr(1, 1).between("0", "9")
+        & c.substr(10, 1).between("0", "9")
+    )
+    return F.when(shaped, c.try_cast("date"))
 
 
 def date_ok(c: str | Column) -> Column:
-    c = _col(c)
-    return c.rlike(DATE_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return date_value(c).isNotNull()
 
 
 def _fail(name: str, c: Column, kind: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"cannot cast {name} to {kind}: '"), c, F.lit("'")))
 
 
+def _strict(value: Column, c: Column, name: str, kind: str) -> Column:
+    # The value is computed once; the error branch runs only for non-NULL text
+    # that did not convert.
+    return F.when(c.isNull(), F.lit(None).cast(kind)).otherwise(
+        F.coalesce(value, _fail(name, c, kind).cast(kind))
+    )
+
+
 def strict_int(c: str | Column, name: str | None = None, sql_type: str = "int") -> Column:
     """Cast text to an integer type, failing the job on invalid text."""
     label = name or (c if isinstance(c, str) else "value")
-    c = _col(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast(sql_type))
-        .when(int_ok(c, sql_type), c.try_cast(sql_type))
-        .otherwise(_fail(label, c, sql_type).cast(sql_type))
-    )
+    return _strict(int_value(c, sql_type), _col(c), label, sql_type)
 
 
 def strict_bool(c: str | Column, name: str | None = None) -> Column:
     """Cast a text flag to boolean, failing the job on anything but 0/1/true/false."""
     label = name or (c if isinstance(c, str) else "value")
-    c = _col(c)
-    low = F.lower(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("boolean"))
-        .when(low.isin(*BOOL_TRUE), F.lit(True))
-        .when(low.isin(*BOOL_FALSE), F.lit(False))
-        .otherwise(_fail(label, c, "boolean").cast("boolean"))
-    )
+    return _strict(bool_value(c), _col(c), label, "boolean")
 
 
 def strict_date(c: str | Column, name: str | None = None) -> Column:
     """Cast ``YYYY-MM-DD`` text to a date, failing the job on any other text."""
     label = name or (c if isinstance(c, str) else "value")
-    c = _col(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(date_ok(c), F.try_to_date(c, "yyyy-MM-dd"))
-        .otherwise(_fail(label, c, "date").cast("date"))
-    )
+    return _strict(date_value(c), _col(c), label, "date")
 
 
 CAST_CHECKS = {"int": int_ok, "bigint": lambda c: int_ok(c, "bigint"), "boolean": bool_ok, "date": date_ok}

@@ -50,8 +50,7 @@ def null_profile(df: DataFrame, table: str, required: set[str] | None = None) ->
         *[F.sum(F.col(c).isNull().cast("long")).alias(f"_n{i}") for i, c in enumerate(cols)],
     )
     entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias("null_rows"),
-                 F.lit(i).alias("ordinal"))
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias("null_rows"))
         for i, c in enumerate(cols)
     ])
     out = counts.select(F.col("_total").alias("total_rows"), F.inline(entries))
@@ -93,32 +92,41 @@ def cast_violations(raw: DataFrame, table: str, casts: list[tuple[str, str]], ro
     )
 
 
-def unique_failures(df: DataFrame, column: str) -> DataFrame:
-    """One row: the number of non-NULL values occurring more than once."""
-    repeats = (
-        df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_c")).where("_c > 1")
-    )
-    return repeats.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-
+def key_check_counts(df: DataFrame, column: str) -> DataFrame:
+    """One row: repeated non-NULL values and NULL rows of ``column``, from one aggregation.
 
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    """One row: the number of NULL rows of ``column``."""
-    return df.agg(F.coalesce(F.sum(F.col(column).isNull().cast("long")), F.lit(0)).cast("bigint").alias("failures"))
+    Values are first counted per value (map-side combined), then the per-value
+    counts are summarised, so both checks of a column cost one scan.
+    """
+    per_value = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    return per_value.agg(
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count_if(F.col("_v").isNotNull() & (F.col("_c") > 1)).cast("bigint").alias("repeats"),
+    )
 
 
-def check_result(df: DataFrame, model: str, column: str, check: str, model_label: str = "table_name") -> DataFrame:
-    """One check as ``(model, column_name, check_name, failures, passed)``."""
-    counted = unique_failures(df, column) if check == "unique" else not_null_failures(df, column)
-    return counted.select(
-        F.lit(model).alias(model_label), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-        "failures", (F.col("failures") == 0).alias("passed"),
+def check_results(df: DataFrame, model: str, column: str, checks: list[str],
+                  model_label: str = "table_name") -> DataFrame:
+    """Rows ``(model, column_name, check_name, failures, passed)`` for the named checks."""
+    counts = key_check_counts(df, column)
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("check_name"),
+                 (F.col("repeats") if k == "unique" else F.col("nulls")).alias("failures"))
+        for k in checks
+    ])
+    return counts.select(F.inline(entries)).select(
+        F.lit(model).alias(model_label), F.lit(column).alias("column_name"), "check_name", "failures",
+        (F.col("failures") == 0).alias("passed"),
     )
 
 
 def evaluate_checks(tables: dict[str, DataFrame], checks: list[tuple[str, str, str]],
                     model_label: str = "table_name") -> DataFrame:
-    """Union of ``check_result`` over ``(table, column, check)`` triples."""
-    parts = [check_result(tables[t], t, c, k, model_label) for t, c, k in checks]
+    """All ``(table, column, check)`` triples as one result table, one aggregation per column."""
+    by_column: dict[tuple[str, str], list[str]] = {}
+    for t, c, k in checks:
+        by_column.setdefault((t, c), []).append(k)
+    parts = [check_results(tables[t], t, c, ks, model_label) for (t, c), ks in by_column.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

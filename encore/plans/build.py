@@ -40,9 +40,14 @@ RESULT_SCHEMA = T.StructType([
 RAW_CHECKS = [("artists", "id"), ("shows", "showid"), ("venues", "venueid"), ("setlists", "uniqueid")]
 
 
+def _collect(results: DataFrame) -> list[tuple]:
+    # One row per declared check: bounded by the number of checks, not the data.
+    return [(r["model"], r["column_name"], r["check_name"], int(r["failures"]), bool(r["passed"]))
+            for r in results.collect()]
+
+
 def _run(df: DataFrame, model: str, column: str, check: str) -> tuple:
-    row = quality.check_result(df, model, column, check, "model").first()
-    return (row["model"], row["column_name"], row["check_name"], int(row["failures"]), bool(row["passed"]))
+    return _collect(quality.check_results(df, model, column, [check], "model"))[0]
 
 
 def _skipped(model: str, column: str, check: str) -> tuple:
@@ -59,19 +64,18 @@ def build_models(spark: SparkSession, root: str, store: Store, eras: DataFrame,
     raw = {t: read_table(spark, root, t) for t in ["artists", "shows", "songs", "venues", "setlists"]}
     results: list[tuple] = []
     ok: dict[str, bool] = {}
-    for table, column in RAW_CHECKS:
-        for check in ("unique", "not_null"):
-            r = _run(raw[table], table, column, check)
-            results.append(r)
-            ok[table] = ok.get(table, True) and r[4]
+    raw_checks = [(t, c, k) for t, c in RAW_CHECKS for k in ("unique", "not_null")]
+    for r in _collect(quality.evaluate_checks(raw, raw_checks, "model")):
+        results.append(r)
+        ok[r[0]] = ok.get(r[0], True) and r[4]
 
     for name, (table, spec) in staging.STAGE_SPECS.items():
         sinks.publish_view(staging.apply_spec(raw[table], spec), name)
 
     if ok["artists"]:
         staged = spark.table("stage_artists")
-        results += [_run(staged, "stage_artists", "artist_id", "unique"),
-                    _run(staged, "stage_artists", "artist_id", "not_null")]
+        results += _collect(quality.check_results(staged, "stage_artists", "artist_id", ["unique", "not_null"],
+                                                  "model"))
     else:
         results += [_skipped("stage_artists", "artist_id", "unique"),
                     _skipped("stage_artists", "artist_id", "not_null")]
