@@ -265,7 +265,9 @@ def stage_cast_violations(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    store = _store(spark, "quarantine")
+    store.replace("cast_violations", out)
+    return store.read("cast_violations")
 
 
 # --- responses -------------------------------------------------------------
@@ -275,8 +277,10 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Responses with a failed status or a body that is not a complete envelope."""
-    return responses.bad_responses(_responses(spark, root))
+    """Responses with a failed status or a body that is not a complete envelope, quarantined."""
+    store = _store(spark, "quarantine")
+    store.replace("bad_responses", responses.bad_responses(_responses(spark, root)))
+    return store.read("bad_responses")
 
 
 def envelope_unnest(spark: SparkSession, root: str) -> DataFrame:
@@ -294,6 +298,19 @@ def fanout_records(spark: SparkSession, root: str) -> DataFrame:
     return responses.fanout_records(_responses(spark, root))
 
 
+def attendance_fetch_load(spark: SparkSession, root: str) -> DataFrame:
+    """Landed fan-out responses applied as per-user replacements of attendance.
+
+    Each requested user's final good response replaces that user's rows; a
+    user whose fetch failed keeps its rows, and one whose history came back
+    empty keeps them too unless refreshed users are deleted.
+    """
+    rows, _ = responses.fetched_attendance(_responses(spark, root))
+    store = _store(spark, "fetch_load")
+    store.replace("user_attendance", merge.replace_groups(rows.limit(0), rows, ["uid"], "loaded_at", ["showid"]))
+    return store.read("user_attendance")
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every landed table."""
     parts = [read_table(spark, root, t).agg(F.count(F.lit(1)).alias("row_count"))

@@ -80,16 +80,36 @@ def fanout_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def fanout_records(responses: DataFrame) -> DataFrame:
+def fanout_records(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """The records of each requested uid's final good response.
 
     The final response ids come from the same aggregation as the outcomes and
-    are joined back to the parsed responses by their unique id.
+    are joined back to the parsed responses by their unique id.  With
+    ``with_time`` the response's ``requested_at`` is kept as ``fetched_at``.
     """
     parsed = parse_envelopes(responses)
     finals = _final_pick(parsed).where(F.col("_final").isNotNull()).select(
         F.col("_final.response_id").alias("response_id"), F.col("uid").alias("request_uid"))
     chosen = parsed.join(finals, "response_id", "inner")
-    rows = chosen.select("request_uid", F.posexplode("data").alias("record_index", "_rec"))
+    extra = [F.col("requested_at").alias("fetched_at")] if with_time else []
+    rows = chosen.select("request_uid", *extra, F.posexplode("data").alias("record_index", "_rec"))
     return rows.select("request_uid", "record_index",
-                       *[F.col(f"_rec.{f}").alias(f) for f in concert.ATTENDANCE_FIELDS])
+                       *[F.col(f"_rec.{f}").alias(f) for f in concert.ATTENDANCE_FIELDS],
+                       *(["fetched_at"] if with_time else []))
+
+
+def fetched_attendance(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Attendance rows delivered by the fan-out and the uids whose fetch came back empty.
+
+    Rows are the final good response's records keyed by the requested uid,
+    stamped with the response time as ``loaded_at``.  Failed uids appear in
+    neither output, so their stored rows are never touched.
+    """
+    records = fanout_records(responses, with_time=True)
+    rows = records.select(
+        F.col("request_uid").alias("uid"),
+        *[F.col(f) for f in concert.ATTENDANCE_FIELDS if f != "uid"],
+        F.col("fetched_at").alias("loaded_at"),
+    )
+    empty = fanout_outcomes(responses).where(F.col("outcome") == "empty").select("uid")
+    return rows, empty
