@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.casts import strict_int
+from encore.operators.joins import materialize
 
 
 def key_list(users: DataFrame, column: str = "uid") -> DataFrame:
@@ -67,3 +68,38 @@ def top_n(keys: DataFrame, n: int | None, column: str = "uid") -> DataFrame:
     """The ``n`` lowest keys in order; ``None`` or 0 means every key."""
     ordered = keys.orderBy(column)
     return ordered.limit(n) if n else ordered
+
+
+def key_positions(keys: DataFrame, column: str = "uid") -> DataFrame:
+    """Each distinct key with its 1-based position in ascending order.
+
+    No global window: keys are range-partitioned and checkpointed (so the
+    partitioning is fixed), numbered within each partition, and shifted by the
+    row counts of the partitions before them.  The offsets table has one row
+    per partition, so broadcasting it is bounded by the partition count.
+    """
+    ordered = materialize(keys.select(column).repartitionByRange(column))
+    tagged = ordered.withColumn("_p", F.spark_partition_id())
+    counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_p").orderBy(column))
+    return (tagged.withColumn("_local", local).join(F.broadcast(offsets), "_p")
+            .select(column, (F.col("_off") + F.col("_local")).cast("bigint").alias("position")))
+
+
+def chunk_bounds(keys: DataFrame, watermark: int | None, size: int, column: str = "uid") -> DataFrame:
+    """Every chunk of ``size`` consecutive keys above ``watermark``: index, first, last, count, final.
+
+    One distributed pass gives the bounds of all remaining chunks; the result
+    has one row per chunk.
+    """
+    if size <= 0:
+        raise ValueError("chunk size must be positive")
+    w = -1 if watermark is None else watermark
+    pos = key_positions(keys.where(F.col(column) > F.lit(w)), column)
+    chunks = pos.groupBy(F.floor((F.col("position") - 1) / F.lit(size)).cast("bigint").alias("chunk")).agg(
+        F.min(column).alias("chunk_start"), F.max(column).alias("chunk_end"), F.count(F.lit(1)).alias("keys"),
+    )
+    last = F.max("chunk").over(Window.partitionBy())
+    return chunks.withColumn("is_final", F.col("chunk") == last)

@@ -1,16 +1,26 @@
 """Resumable full attendance sweep in chunks of users in numeric uid order.
 
-Each chunk is one Spark job that writes the chunk's attendance and user rows
-to their own folders (overwrite, so a retried chunk is idempotent) and then
-appends one row to the sweep log.  The log row is the commit marker: the
-watermark of a sweep is the greatest ``chunk_end_uid`` logged under its start
-time, so data and watermark advance together and a killed run resumes after
-its last logged chunk.  Chunk folders without a log row are simply rewritten.
-
-The keys are listed once per invocation and checkpointed; the attendance
-source is written once, range-partitioned and sorted by numeric uid, so each
-chunk reads only the files and row groups of its uid range.  Only a chunk's
-bounds and count reach the driver.
+The keys are listed once per invocation and the bounds of every remaining
+chunk come from one distributed pass (``keys.chunk_bounds``): only those
+bounds, one row per chunk, reach the driver.  Chunks are then written in
+waves: one job writes a wave's attendance and one its user rows, each chunk
+into its own ``chunk=<first uid>`` folder by dynamic partition overwrite (so a
+retried chunk is idempotent), and a third appends the wave's log rows, one
+per chunk.
+
+A log row is a chunk's commit marker.  The watermark of a sweep is the
+greatest ``chunk_end_uid`` logged under its start time, and readers take
+only chunk folders that have a log row, so data and watermark advance
+together and a killed run resumes after its last logged chunk.
+
+Stopping follows the per-chunk rule: before each chunk, stop when
+``max_chunks`` chunks ran or when elapsed time plus 1.5 times the last
+chunk's time would exceed the budget.  The first wave is a single chunk, so
+the time of a chunk is known before any wave is sized.
+
+The attendance source is written once per run, range-partitioned and sorted
+by numeric uid, so each wave reads only the files and row groups of its uid
+range.
 """
 
 from __future__ import annotations
@@ -20,7 +30,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import attendance, keys, merge
@@ -30,6 +40,7 @@ from encore.plans import sinks
 from encore.sources.tables import LANDED_SCHEMAS
 
 LOG_SCHEMA = LANDED_SCHEMAS["sweep_log"]
+SWEEP_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 @dataclass
@@ -64,6 +75,32 @@ def should_stop(chunks_done: int, max_chunks: int, elapsed: float, last_chunk: f
     return False
 
 
+def wave_size(chunks_done: int, max_chunks: int, elapsed: float, per_chunk: float | None,
+              budget_seconds: float, limit: int) -> int:
+    """How many chunks the next wave may hold under the per-chunk stopping rule."""
+    if per_chunk is None:
+        return 0 if should_stop(chunks_done, max_chunks, elapsed, None, budget_seconds) else 1
+    k = 0
+    while k < limit and not should_stop(chunks_done + k, max_chunks, elapsed + k * per_chunk, per_chunk,
+                                        budget_seconds):
+        k += 1
+    return k
+
+
+def _chunk_of(bounds: list[tuple[int, int]]) -> Column:
+    """The first uid of the chunk holding each row's uid (bounds are ascending)."""
+    expr = None
+    for lo, hi in bounds:
+        cond = F.col("uid").between(lo, hi)
+        expr = F.when(cond, F.lit(lo)) if expr is None else expr.when(cond, F.lit(lo))
+    return expr.cast("bigint")
+
+
+def _write_chunks(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("chunk").parquet(path))
+
+
 def run_sweep(
     spark: SparkSession,
     users: DataFrame,
@@ -73,6 +110,7 @@ def run_sweep(
     max_chunks: int = 0,
     time_budget_minutes: float = 100.0,
     prior_log: DataFrame | None = None,
+    wave_limit: int = 32,
     clock: Callable[[], float] = time.monotonic,
     now: Callable[[], dt.datetime] = _utc_now,
 ) -> SweepResult:
@@ -81,7 +119,8 @@ def run_sweep(
     ``prior_log`` adds log rows written elsewhere (for example a landed log)
     to the state the run resumes from.  Returns the log rows appended here.
     """
-    log_path = f"{state_dir.rstrip('/')}/sweep_log"
+    base = state_dir.rstrip("/")
+    log_path = f"{base}/sweep_log"
     started_run = clock()
     run_started_at = now()
     key_df = materialize(keys.key_list(users))
@@ -94,46 +133,67 @@ def run_sweep(
     state = resume_state(log)
     sweep_at = state["sweep_started_at"] or now()
     watermark = state["watermark"]
-
-    source_path = f"{state_dir.rstrip('/')}/_source/{int(time.time() * 1e6)}"
+    budget = time_budget_minutes * 60
+
+    # One row per remaining chunk: bounded by the number of chunks.
+    plan = [(int(r["chunk_start"]), int(r["chunk_end"]), int(r["keys"]), bool(r["is_final"]))
+            for r in keys.chunk_bounds(key_df, watermark, chunk_size).orderBy("chunk").collect()]
+    if not plan:
+        sinks.append_rows(spark.createDataFrame([(sweep_at, None, None, 0, True, now())], LOG_SCHEMA)
+                          .coalesce(1), log_path)
+        appended = _read_log(spark, log_path).where(F.col("recorded_at") >= F.lit(run_started_at))
+        return SweepResult(appended, True, None)
+
+    source_path = f"{base}/_source/{int(time.time() * 1e6)}"
     (attendance.with_numeric_uid(attendance_rows)
      .repartitionByRange("uid").sortWithinPartitions("uid")
      .write.parquet(source_path))
     source = spark.read.parquet(source_path)
     listed = attendance.with_numeric_uid(users)
+    sweep_dir = f"sweep={sweep_at.strftime(SWEEP_FORMAT)}"
 
-    last_chunk: float | None = None
-    chunks_done = 0
+    done = 0
+    per_chunk: float | None = None
     completed = False
-    while not should_stop(chunks_done, max_chunks, clock() - started_run, last_chunk, time_budget_minutes * 60):
+    while done < len(plan):
+        k = wave_size(done, max_chunks, clock() - started_run, per_chunk, budget, wave_limit)
+        if k == 0:
+            break
+        wave = plan[done:done + k]
         t0 = clock()
-        bounds = keys.keyset_chunk(key_df, watermark, chunk_size).agg(
-            F.min("uid").alias("lo"), F.max("uid").alias("hi"), F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.bool_and("is_final"), F.lit(True)).alias("final"),
-        ).first()
-        lo, hi, n, final = bounds["lo"], bounds["hi"], int(bounds["n"]), bool(bounds["final"])
-        if n > 0:
-            in_chunk = F.col("uid").between(lo, hi) & (F.col("uid") > watermark)
-            chunk_dir = f"{state_dir.rstrip('/')}/chunks/sweep={sweep_at:%Y%m%dT%H%M%S%f}/chunk={lo}"
-            att = attendance.current_attendance(source.where(in_chunk))
-            sinks.replace_path(att, f"{chunk_dir}/user_attendance")
-            usr = merge.latest_per_key(listed.where(in_chunk), ["uid"], "loaded_at")
-            sinks.replace_path(usr, f"{chunk_dir}/users")
-        row = (sweep_at, lo, hi, n, final, now())
-        sinks.append_rows(spark.createDataFrame([row], LOG_SCHEMA).coalesce(1), log_path)
-        chunks_done += 1
-        last_chunk = clock() - t0
-        if final:
+        lo, hi = wave[0][0], wave[-1][1]
+        if hi <= (watermark if watermark is not None else -1):
+            raise RuntimeError(f"sweep watermark did not advance past {watermark}")
+        chunk = _chunk_of([(a, b) for a, b, _, _ in wave])
+        rows = attendance.current_attendance(source.where(F.col("uid").between(lo, hi)))
+        _write_chunks(rows.withColumn("chunk", chunk), f"{base}/user_attendance/{sweep_dir}")
+        people = merge.latest_per_key(listed.where(F.col("uid").between(lo, hi)), ["uid"], "loaded_at")
+        _write_chunks(people.withColumn("chunk", chunk), f"{base}/users/{sweep_dir}")
+        stamp = now()
+        entries = [(sweep_at, a, b, n, final, stamp) for a, b, n, final in wave]
+        sinks.append_rows(spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1), log_path)
+        done += k
+        watermark = hi
+        per_chunk = (clock() - t0) / k
+        if wave[-1][3]:
             completed = True
             watermark = None
             break
-        if hi is None or hi <= watermark:
-            raise RuntimeError(f"sweep watermark did not advance past {watermark}")
-        watermark = hi
     appended = _read_log(spark, log_path).where(F.col("recorded_at") >= F.lit(run_started_at))
     return SweepResult(appended, completed, watermark)
 
 
 def chunk_rows(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """Every row a sweep under ``state_dir`` wrote to ``table`` (users or user_attendance)."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/chunks/*/*/{table}")
+    """Every logged chunk's rows a sweep under ``state_dir`` wrote to ``table``.
+
+    ``table`` is ``users`` or ``user_attendance``.  Chunk folders without a log
+    row (a wave killed before its log append) are ignored.
+    """
+    base = state_dir.rstrip("/")
+    data = spark.read.parquet(f"{base}/{table}")
+    logged = _read_log(spark, f"{base}/sweep_log").where(F.col("chunk_start_uid").isNotNull()).select(
+        F.date_format("sweep_started_at", "yyyyMMdd'T'HHmmssSSSSSS").alias("sweep"),
+        F.col("chunk_start_uid").alias("chunk"),
+    ).distinct()
+    keyed = data.withColumn("sweep", F.col("sweep").cast("string")).withColumn("chunk", F.col("chunk").cast("bigint"))
+    return keyed.join(logged, ["sweep", "chunk"], "left_semi").drop("sweep", "chunk")

@@ -178,3 +178,42 @@ def test_daily_load_moves_cursor_and_full_resync_does_not(spark, scratch):
     assert store.load_cursor("daily_uid") == "7"
     loads.full_resync(store, more, att)
     assert store.load_cursor("daily_uid") == "7"
+
+
+def test_chunk_bounds_equal_repeated_keyset_chunks(spark, sf0001):
+    from encore.sources.tables import read_table
+
+    k = keys.key_list(read_table(spark, sf0001, "users"))
+    bounds = [(r.chunk_start, r.chunk_end, r.keys, r.is_final)
+              for r in keys.chunk_bounds(k, 100, 37).orderBy("chunk").collect()]
+    expected, wm = [], 100
+    while True:
+        rows = keys.keyset_chunk(k, wm, 37).collect()
+        if not rows:
+            break
+        expected.append((rows[0].uid, rows[-1].uid, len(rows), rows[0].is_final))
+        wm = rows[-1].uid
+        if rows[0].is_final:
+            break
+    assert bounds == expected
+
+
+def _bounds(df):
+    return sorted((r.chunk_start_uid, r.chunk_end_uid, r.user_count, r.sweep_completed) for r in df.collect())
+
+
+def test_sweep_laws_on_landed_tables(spark, scratch, sf0001):
+    from encore.sources.tables import read_table
+
+    users, att = read_table(spark, sf0001, "users"), read_table(spark, sf0001, "user_attendance")
+    whole = run_sweep(spark, users, att, f"{scratch}/whole", chunk_size=60)
+    part = run_sweep(spark, users, att, f"{scratch}/part", chunk_size=60, max_chunks=2, wave_limit=2)
+    rest = run_sweep(spark, users, att, f"{scratch}/part", chunk_size=60, wave_limit=3)
+    assert _bounds(part.log_rows) + _bounds(rest.log_rows) == _bounds(whole.log_rows)
+    assert rest.completed and not part.completed
+    store = loads.Store(spark, "test_sweep_law_store", f"{scratch}/store")
+    resync = loads.full_resync(store, users, att)
+    for folder in ("whole", "part"):
+        swept = chunk_rows(spark, f"{scratch}/{folder}", "user_attendance")
+        assert sorted(tuple(r) for r in swept.select(*resync.columns).collect()) == \
+            sorted(tuple(r) for r in resync.collect())
