@@ -125,6 +125,15 @@ def song_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return setlist.song_name_variants(_valid(spark, root))
 
 
+def one_big_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every reported performance beside its song's play and slot statistics."""
+    valid = _valid(spark, root)
+    eras = era_sources.inline_eras(spark)
+    report = setlist.setlist_report(valid, eras)
+    stats = setlist.song_slot_stats(setlist.dated_rows(valid, valid, eras))
+    return setlist.performance_with_song_stats(report, stats)
+
+
 def longest_unopened(spark: SparkSession, root: str) -> DataFrame:
     """Songs that have gone longest without opening a show (flagship report)."""
     stats = song_slot_stats(spark, root)
@@ -401,12 +410,20 @@ def write_replace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_append(spark: SparkSession, root: str) -> DataFrame:
-    """The sweep log appended batch by batch (one per sweep) to an empty table."""
-    log = read_table(spark, root, "sweep_log")
-    target = f"{work_dir(spark, 'append')}/sweep_log"
-    starts = [r[0] for r in log.select("sweep_started_at").distinct().orderBy("sweep_started_at").collect()]
-    for started in starts:
-        sinks.append_rows(log.where(F.col("sweep_started_at") == F.lit(started)), target)
+    """The sweep log appended batch by batch (one per sweep) to an empty table.
+
+    The log is a reference table (one row per committed chunk), so it is
+    cached for the sequence of appends; each append is its own write job and
+    never touches files already in the target.
+    """
+    log = read_table(spark, root, "sweep_log").cache()
+    try:
+        target = f"{work_dir(spark, 'append')}/sweep_log"
+        starts = [r[0] for r in log.select("sweep_started_at").distinct().orderBy("sweep_started_at").collect()]
+        for started in starts:
+            sinks.append_rows(log.where(F.col("sweep_started_at") == F.lit(started)).coalesce(1), target)
+    finally:
+        log.unpersist()
     return spark.read.schema(schema_of("sweep_log")).parquet(target)
 
 

@@ -237,3 +237,16 @@ def song_name_variants(valid: DataFrame) -> DataFrame:
         .withColumn("name_count", F.size("names").cast("bigint"))
         .where(F.col("name_count") >= 2)
     )
+
+
+def performance_with_song_stats(report: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each reported performance beside its song's statistics (inner join on song id).
+
+    The statistics have one row per song, bounded by the song catalogue, and
+    are broadcast only after a counted size check.  Their ``song`` (all names
+    of the id) is kept as ``song_names`` next to the performance's own name.
+    """
+    side = stats.withColumnRenamed("song", "song_names")
+    side, small = joins.sized(side)
+    out = joins.join_checked(report, side, "song_id", "inner", small)
+    return out.select(*report.columns, *[c for c in side.columns if c != "song_id"])
