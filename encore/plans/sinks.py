@@ -68,25 +68,29 @@ def row_to_json(df: DataFrame, column: str = "json_data") -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(column))
 
 
-def records_per_file(json_rows: DataFrame, target_bytes: int = EXPORT_FILE_BYTES, sample: int = 10_000) -> int:
-    """Rows per file so a file holds about ``target_bytes`` of JSON text.
-
-    Estimated from the mean size of up to ``sample`` rows; Parquet compression
-    makes the files smaller than the text they hold.
-    """
-    avg = json_rows.limit(sample).agg(F.avg(F.octet_length(json_rows.columns[0]))).first()[0]
-    return max(1, int(target_bytes // max(1.0, float(avg or 1.0))))
-
-
 def export_json_parquet(df: DataFrame, path: str, target_bytes: int = EXPORT_FILE_BYTES) -> DataFrame:
     """Write ``df`` as one ``json_data`` column into Parquet files of about ``target_bytes``.
 
-    A re-run overwrites the export folder.  Returns the exported rows read back.
+    The rows are rebalanced by AQE with the advisory partition size set to
+    the target for this write, so each output partition, and so each file,
+    holds about ``target_bytes`` of shuffled JSON text; Parquet compression
+    makes the files somewhat smaller.  No sampling pass over the data is
+    needed.  A re-run overwrites the export folder.  Returns the exported
+    rows read back.
     """
-    rows = row_to_json(df)
-    per_file = records_per_file(rows, target_bytes)
-    rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    rows = row_to_json(df).hint("rebalance")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(int(target_bytes)))
+    try:
+        rows.write.mode("overwrite").parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    return spark.read.parquet(path)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str) -> DataFrame:
