@@ -62,20 +62,76 @@ def attempts_for(key: str, fetch: Callable[[str], tuple[int, str]], max_attempts
     return rows
 
 
+def _schema_for(key: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType())] + RESPONSE_SCHEMA.fields[1:])
+
+
 def fetch_responses(keys: DataFrame, fetch: Callable[[str], tuple[int, str]], key: str = "uid",
                     concurrency: int = 5, max_attempts: int = 10, factor: float = 2.0,
                     base_delay: float = 1.0) -> DataFrame:
     """One landed row per attempt for every key, fetched by ``concurrency`` tasks."""
+    schema = _schema_for(key)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for k in pdf[key].astype(str):
                 rows.extend(attempts_for(k, fetch, max_attempts, factor, base_delay))
-            yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+            yield pd.DataFrame(rows, columns=schema.fieldNames())
 
     requests = keys.select(F.col(key).cast("string").alias(key)).repartition(concurrency)
-    return requests.mapInPandas(run, RESPONSE_SCHEMA)
+    return requests.mapInPandas(run, schema)
+
+
+def fetch_snapshots(spark, endpoints: list[str], fetch: Callable[[str, dict], tuple[int, str]],
+                    params: dict | None = None, limit: int | None = None, concurrency: int = 5,
+                    max_attempts: int = 10, factor: float = 2.0, base_delay: float = 1.0) -> DataFrame:
+    """One full, unpaginated snapshot request per configured endpoint.
+
+    Every request carries the shared ``params``; a development ``limit`` is
+    sent to the server as a request parameter, so it applies before any
+    cursor and before anything is landed.  Returns one row per attempt with
+    the endpoint name in ``endpoint``.
+    """
+    shared = dict(params or {})
+    if limit:
+        shared["limit"] = int(limit)
+
+    def call(endpoint: str) -> tuple[int, str]:
+        return fetch(endpoint, shared)
+
+    requests = spark.createDataFrame([(e,) for e in endpoints], "endpoint string")
+    return fetch_responses(requests, call, key="endpoint", concurrency=min(concurrency, max(1, len(endpoints))),
+                           max_attempts=max_attempts, factor=factor, base_delay=base_delay)
+
+
+def snapshot_records(responses: DataFrame, endpoint: str, record_schema: T.StructType) -> DataFrame:
+    """The records of an endpoint's final good snapshot response, as rows of ``record_schema``.
+
+    Good means status 200 and one complete JSON object whose ``data`` is an
+    array; a failed snapshot yields no rows, so the caller must not replace
+    the table (``check_snapshot`` raises for that case).
+    """
+    envelope = T.StructType([T.StructField("data", T.ArrayType(record_schema))])
+    text = F.trim(F.col("body"))
+    data = F.when(text.startswith("{") & text.endswith("}"), F.from_json("body", envelope).getField("data"))
+    good = (responses.where(F.col("endpoint") == endpoint)
+            .withColumn("data", data).where((F.col("status_code") == 200) & F.col("data").isNotNull()))
+    final = good.orderBy(F.col("requested_at").desc(), F.col("attempt").desc()).limit(1)
+    return final.select(F.inline("data"))
+
+
+def check_snapshot(responses: DataFrame, endpoint: str) -> None:
+    """Raise unless the endpoint has a good response (never replace a table by a failure)."""
+    ok = responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200)).limit(1).count()
+    if not ok:
+        raise RuntimeError(f"snapshot of {endpoint} failed; target left unchanged")
+
+
+def read_landed_payloads(spark, path: str) -> DataFrame:
+    """Landed payload files, one row per file: ``(path, body)`` read as whole text."""
+    return spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"),
+                                                        F.col("value").alias("body"))
 
 
 def land_responses(responses: DataFrame, path: str) -> DataFrame:

@@ -135,3 +135,34 @@ def test_strict_cast_fails_the_job(spark):
     with pytest.raises(Exception, match="cannot cast"):
         spark.range(1).select(casts.strict_int(F.lit("1.5"), "x")).collect()
     assert spark.range(1).select(casts.strict_int(F.lit(None).cast("string"), "x").alias("v")).first().v is None
+
+
+def test_snapshot_fetch_sends_limit_and_unnests(spark, scratch):
+    # A made-up API: each endpoint returns its first `limit` invented records.
+    catalogue = {"songs": [{"songid": str(i), "song": f"S{i}"} for i in range(7)],
+                 "venues": [{"venueid": "1", "venuename": "V"}]}
+
+    def api(endpoint, params):
+        rows = catalogue[endpoint][: params.get("limit")]
+        return 200, json.dumps({"error": False, "error_message": "", "data": rows})
+
+    got = fetch.fetch_snapshots(spark, ["songs", "venues"], api, params={"key": "x"}, limit=3, base_delay=0.0)
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("songid", T.StringType()), T.StructField("song", T.StringType())])
+    fetch.check_snapshot(got, "songs")
+    songs = fetch.snapshot_records(got, "songs", schema).collect()
+    assert [r.songid for r in songs] == ["0", "1", "2"]
+    landed = f"{scratch}/payloads"
+    got.where("endpoint = 'venues'").select("body").write.text(landed)
+    payloads = fetch.read_landed_payloads(spark, landed).collect()
+    assert any('"venuename": "V"' in p.body for p in payloads)
+
+
+def test_failed_snapshot_is_not_empty(spark):
+    def api(endpoint, params):
+        return 503, "<html>down</html>"
+
+    got = fetch.fetch_snapshots(spark, ["shows"], api, max_attempts=2, base_delay=0.0)
+    with pytest.raises(RuntimeError):
+        fetch.check_snapshot(got, "shows")
