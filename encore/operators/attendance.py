@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore import concert
 from encore.functions.casts import strict_int
+from encore.operators import joins
 from encore.operators.merge import latest_group_rows
 
 RECORD_COLUMNS = ["uid", "showid", "username", "showdate", "venueid", "venue", "city", "state", "artist_name",
@@ -108,22 +109,29 @@ def user_show_history(current: DataFrame, artist: str = concert.HEADLINE_ARTIST)
 def attendance_changes(attendance: DataFrame) -> DataFrame:
     """Shows added and removed by each fetch, compared with the user's previous fetch.
 
-    A fetch is one (uid, loaded_at).  Each fetch's shows are shifted onto the
-    user's next fetch time; an anti join in each direction then yields the
-    added and the removed shows.  Only the small fetch table is windowed.
+    A fetch is one (uid, loaded_at); fetches are numbered per user.  After one
+    shuffle by (uid, showid), a window over each show's fetch numbers finds
+    the gaps: a show is *added* at a fetch when it was absent from the fetch
+    before, and *removed* at the next fetch when it is absent there.  A
+    (uid, showid) group holds at most one row per fetch of that user, and
+    the fetch table (one row per fetch) is joined after a size check.
     """
     rows = with_numeric_uid(attendance).select("uid", "loaded_at", "showid", "showdate")
-    shows = rows.dropDuplicates(["uid", "loaded_at", "showid"])
     fetches = rows.select("uid", "loaded_at").distinct()
-    nxt = F.lead("loaded_at").over(Window.partitionBy("uid").orderBy("loaded_at"))
-    fetch_next = fetches.select("uid", "loaded_at", nxt.alias("_next_at"))
-    shifted = (
-        shows.join(fetch_next, ["uid", "loaded_at"], "inner")
-        .where(F.col("_next_at").isNotNull())
-        .select("uid", F.col("_next_at").alias("loaded_at"), "showid", "showdate")
+    numbered = fetches.withColumn("_k", F.row_number().over(Window.partitionBy("uid").orderBy("loaded_at")))
+    numbered, small = joins.sized(numbered)
+    present = (
+        joins.join_checked(rows, numbered, ["uid", "loaded_at"], "inner", small)
+        .repartition("uid", "showid")
+        .dropDuplicates(["uid", "showid", "_k"])
     )
-    keys = ["uid", "loaded_at", "showid"]
-    added = shows.join(shifted, keys, "left_anti").withColumn("change", F.lit("added"))
-    removed = shifted.join(shows, keys, "left_anti").withColumn("change", F.lit("removed"))
-    cols = ["uid", "loaded_at", "showid", "change", "showdate"]
-    return added.select(*cols).unionByName(removed.select(*cols))
+    w = Window.partitionBy("uid", "showid").orderBy("_k")
+    marked = present.withColumns({"_prev": F.lag("_k").over(w), "_next": F.lead("_k").over(w)})
+    added = marked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_k") - 1)).select(
+        "uid", "loaded_at", "showid", F.lit("added").alias("change"), "showdate")
+    gone = marked.where(F.col("_next").isNull() | (F.col("_next") != F.col("_k") + 1)).select(
+        "uid", "showid", "showdate", (F.col("_k") + 1).alias("_k"))
+    later = numbered.select("uid", "_k", F.col("loaded_at"))
+    removed = joins.join_checked(gone, later, ["uid", "_k"], "inner", small).select(
+        "uid", "loaded_at", "showid", F.lit("removed").alias("change"), "showdate")
+    return added.unionByName(removed)
