@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +67,7 @@ class Store:
         path = self.folder("_cursors")
         try:
             log = self.spark.read.schema(CURSOR_SCHEMA).parquet(path)
-        except Exception:
+        except AnalysisException:
             return None
         row = log.where(F.col("cursor_name") == cursor).orderBy(F.col("stored_at").desc()).limit(1).collect()
         return row[0]["mark"] if row else None

@@ -30,6 +30,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def _utc_now() -> dt.datetime:
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

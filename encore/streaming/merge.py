@@ -15,10 +15,10 @@ batch rows, replaying a batch after a failure changes nothing either.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from encore.operators import attendance, merge
 from encore.operators.joins import materialize
