@@ -125,6 +125,11 @@ def song_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return setlist.song_name_variants(_valid(spark, root))
 
 
+def performance_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid performance with the song's previous play date and the show dates since."""
+    return setlist.performance_gaps(_valid(spark, root))
+
+
 def one_big_table(spark: SparkSession, root: str) -> DataFrame:
     """Every reported performance beside its song's play and slot statistics."""
     valid = _valid(spark, root)

@@ -250,3 +250,25 @@ def performance_with_song_stats(report: DataFrame, stats: DataFrame) -> DataFram
     side, small = joins.sized(side)
     out = joins.join_checked(report, side, "song_id", "inner", small)
     return out.select(*report.columns, *[c for c in side.columns if c != "song_id"])
+
+
+def performance_gaps(valid: DataFrame) -> DataFrame:
+    """Each dated valid performance with its song's previous play date and the shows between.
+
+    ``shows_since_previous`` counts distinct valid dates: the previous play's
+    ``shows_ago`` minus this one's, so a song played on consecutive show
+    dates has 1 and a debut has NULL.  Two performances of a song on one date
+    share the values of that date.  The window runs per song over the song's
+    distinct play dates, so a group is bounded by the number of show dates.
+    """
+    rows = valid.where(F.col("song_id").isNotNull() & F.col("show_date").isNotNull())
+    gaps, small = joins.sized(date_gap(valid).where(F.col("show_date").isNotNull()))
+    song_dates = joins.join_checked(rows.select("song_id", "show_date").distinct(), gaps, "show_date", "inner", small)
+    w = Window.partitionBy("song_id").orderBy("show_date")
+    per_date = song_dates.select(
+        "song_id", "show_date",
+        F.lag("show_date").over(w).alias("previous_date"),
+        (F.lag("gap").over(w) - F.col("gap")).alias("shows_since_previous"),
+    )
+    out = rows.join(per_date, ["song_id", "show_date"], "inner")
+    return out.select("unique_id", "show_id", "show_date", "song_id", "song", "previous_date", "shows_since_previous")

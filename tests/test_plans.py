@@ -14,7 +14,7 @@ ANALYTICS = [
     "song_slot_stats", "recent_shows", "song_name_variants", "attendee_setlists", "show_attendance_counts",
     "user_song_seen_counts", "user_show_history", "attendance_changes", "merge_upsert", "merge_replace_group",
     "key_list_scan", "cursor_filter", "keyset_chunk", "check_unique", "check_not_null", "duplicate_song_rows",
-    "envelope_unnest", "fanout_fetch", "fanout_records", "sweep_status",
+    "envelope_unnest", "fanout_fetch", "fanout_records", "sweep_status", "performance_gaps", "one_big_table",
 ]
 
 
