@@ -135,8 +135,9 @@ def one_big_table(spark: SparkSession, root: str) -> DataFrame:
     """Every reported performance beside its song's play and slot statistics."""
     valid = _valid(spark, root)
     eras = era_sources.inline_eras(spark)
-    report = setlist.setlist_report(valid, eras)
-    stats = setlist.song_slot_stats(setlist.dated_rows(valid, valid, eras))
+    gaps = materialize(setlist.date_gap(valid))
+    report = setlist.setlist_report(valid, eras, gaps)
+    stats = setlist.song_slot_stats(setlist.dated_rows(valid, valid, eras, gaps))
     return setlist.performance_with_song_stats(report, stats)
 
 

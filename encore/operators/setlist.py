@@ -128,33 +128,38 @@ def era_assignment(valid: DataFrame, eras: DataFrame) -> DataFrame:
     return era_lookup(dates, eras).select("show_date", "era")
 
 
-def date_dimension(valid: DataFrame, eras: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialised ``(show_date, shows_ago, era)`` lookup and whether it may be broadcast."""
-    gaps = date_gap(valid).where(F.col("show_date").isNotNull())
+def date_dimension(valid: DataFrame, eras: DataFrame, gaps: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Materialised ``(show_date, shows_ago, era)`` lookup and whether it may be broadcast.
+
+    ``gaps`` may be a published ``date_gap`` table; otherwise it is computed
+    from ``valid``.
+    """
+    gaps = (date_gap(valid) if gaps is None else gaps).where(F.col("show_date").isNotNull())
     dim = era_lookup(gaps, eras).select("show_date", F.col("gap").alias("shows_ago"), "era")
     return joins.sized(dim)
 
 
-def dated_rows(rows: DataFrame, valid: DataFrame, eras: DataFrame) -> DataFrame:
+def dated_rows(rows: DataFrame, valid: DataFrame, eras: DataFrame, gaps: DataFrame | None = None) -> DataFrame:
     """``rows`` (valid rows, possibly flagged) with a date and an id, plus recency and era.
 
-    The date lookup is built from ``valid`` and joined by date: a broadcast hash
-    join when its counted size allows, a shuffle join otherwise.
+    The date lookup is built from ``valid`` (or a published ``gaps`` table) and
+    joined by date: a broadcast hash join when its counted size allows, a
+    shuffle join otherwise.
     """
-    dim, small = date_dimension(valid, eras)
+    dim, small = date_dimension(valid, eras, gaps)
     kept = rows.where(F.col("show_date").isNotNull() & F.col("unique_id").isNotNull())
     out = joins.join_checked(kept, dim, "show_date", "inner", small)
     return out.withColumn("is_current_show", F.col("shows_ago") == 0)
 
 
-def setlist_report(valid: DataFrame, eras: DataFrame) -> DataFrame:
+def setlist_report(valid: DataFrame, eras: DataFrame, gaps: DataFrame | None = None) -> DataFrame:
     """Every valid performance with recency, era and its four slot flags (unsorted).
 
     Rows with a NULL date or NULL unique id drop out; flags are computed over
     all valid rows first, so a NULL-date row still holds its position.
     """
     flagged = slot_flags(valid).withColumnsRenamed({f: f"is_cur_{f[3:]}" for f in FLAG_COLUMNS})
-    return dated_rows(flagged, valid, eras).select(*STAGED_COLUMNS, *REPORT_EXTRA)
+    return dated_rows(flagged, valid, eras, gaps).select(*STAGED_COLUMNS, *REPORT_EXTRA)
 
 
 def sort_report(report: DataFrame) -> DataFrame:

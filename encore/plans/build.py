@@ -85,7 +85,7 @@ def build_models(spark: SparkSession, root: str, store: Store, eras: DataFrame,
         valid = setlist.valid_rows(spark.table("stage_setlists"))
         store.replace("date_gap", setlist.date_gap(valid))
         sinks.publish_view(setlist.song_last_played(valid), "song_last_played")
-        store.replace("setlist_report", setlist.setlist_report(valid, eras))
+        store.replace("setlist_report", setlist.setlist_report(valid, eras, store.read("date_gap")))
         era_check = _run(store.read("setlist_report"), "setlist_report", "era", "not_null")
         results.append(era_check)
         report_ok = era_check[4]
