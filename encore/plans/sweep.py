@@ -146,7 +146,9 @@ def run_sweep(
         return SweepResult(appended, True, None)
 
     source_path = f"{base}/_source/{int(time.time() * 1e6)}"
+    # Only users not yet swept are written, so a resumed sweep rewrites only its tail.
     (attendance.with_numeric_uid(attendance_rows)
+     .where(F.col("uid") > F.lit(-1 if watermark is None else watermark))
      .repartitionByRange("uid").sortWithinPartitions("uid")
      .write.parquet(source_path))
     source = spark.read.parquet(source_path)
