@@ -6,7 +6,8 @@ time, the most significant first, and whatever is alone in its group is done wit
 
 1. the anchor, a shorter string that equal windows choose alike (the one of smallest hash);
 2. the whole run of neighbouring windows that share an anchor;
-3. parts of such runs, then single windows, where runs differ only at their edges.
+3. for runs that differ only at their edges, the bytes that all windows of a part of the run
+   share, and then single windows.
 
 Windows of a run lie next to each other, so a run is compared by its first and last window,
 which together cover its text.  Groups are only counted, never gathered, and a group that is
@@ -16,7 +17,7 @@ settled sends one member on, for others to be compared with.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ PART_WINDOWS = (16, 1)
 BLOCK = 1 << 20
 
 RUNS = "key bigint, at bigint, n int, digit bigint, place int, head bigint, tail bigint"
+COLUMNS = [c.split()[0] for c in RUNS.split(", ")]
 
 
 @lru_cache(maxsize=1)
@@ -47,9 +49,12 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1), *rows
 
 
-def hashes(sums: np.ndarray, inverse: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all strings of ``length`` bytes, from running sums over the text."""
-    h = (sums[length:] - sums[:-length]) * inverse[: len(sums) - length]
+def hashes(sums: np.ndarray, inverse: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``starts``, or at every place, from running sums over the text."""
+    if starts is None:
+        h = (sums[length:] - sums[:-length]) * inverse[: len(sums) - length]
+    else:
+        h = (sums[starts + length] - sums[starts]) * inverse[starts]
     h ^= h >> np.uint64(29)
     h *= np.uint64(0xBF58476D1CE4E5B9)
     return h ^ h >> np.uint64(32)
@@ -65,8 +70,12 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
 
 
+def window_hashes(sums: np.ndarray, inverse: np.ndarray, window: int, start: int, at: np.ndarray) -> np.ndarray:
+    return hashes(sums, inverse, window, at - start).view(np.int64)
+
+
 def runs(data: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of ``at``, ``n``, ``digit``, ``place`` for all runs, and the block's first place and window hashes.
+    """Blocks of ``at``, ``n``, ``digit``, ``place`` for all runs, with the hashes of windows on request.
 
     ``place`` is the distance from the run's first window to the anchor, whose hash is ``digit``.
     """
@@ -80,7 +89,7 @@ def runs(data: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
         best = smallest((grams & ~low) | np.arange(len(grams), dtype=np.uint64), window - anchor + 1) & low
         first = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]]))
         chosen = best[first].astype(np.int64)
-        yield first + start, np.diff(np.append(first, len(best))), grams[chosen].view(np.int64), chosen - first, start, hashes(sums, inverse, window).view(np.int64)
+        yield first + start, np.diff(np.append(first, len(best))), grams[chosen].view(np.int64), chosen - first, partial(window_hashes, sums, inverse, window, start)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -116,39 +125,48 @@ def shared_runs(texts: DataFrame, window: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for key, digits, data in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2)):
+            for key, digits, data, rows_alike in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2), rows.column(3).to_pylist()):
                 wanted = digits.values.to_numpy()
-                for at, n, digit, place, start, window_hashes in runs(data.as_py(), window):
+                for at, n, digit, place, hashed in runs(data.as_py(), window):
                     use = np.isin(digit, wanted)
                     at, n = at[use], n[use]
-                    yield batch([np.full(len(at), key), at, n.astype(np.int32), digit[use], place[use].astype(np.int32),
-                                 window_hashes[at - start], window_hashes[at - start + n - 1]], [c.split()[0] for c in RUNS.split(", ")])
+                    found = batch([np.full(len(at), key), at, n.astype(np.int32), digit[use], place[use].astype(np.int32),
+                                   hashed(at), hashed(at + n - 1)], COLUMNS)
+                    yield from [found] * min(rows_alike, 2)  # a repeated row is enough to repeat its strings
 
-    return texts.select("key", "digits", "data").mapInArrow(find, RUNS)
+    return texts.select("key", "digits", "data", "rows_alike").mapInArrow(find, RUNS)
 
 
 def parted_runs(open_runs: DataFrame, texts: DataFrame, window: int, size: int) -> DataFrame:
-    """Open runs in parts of up to ``size`` windows, cut at the same distances from the anchor everywhere."""
-    listed = open_runs.groupBy("key").agg(F.collect_list(F.struct("at", "n", "digit", "place")).alias("runs"))
+    """Open runs in parts of up to ``size`` windows, cut at the same distances from the anchor everywhere.
+
+    A part's ``digit`` is what all windows at its distances have in common, so parts can only
+    share a window if they share the digit.
+    """
+    listed = open_runs.groupBy("key").agg(F.collect_list(F.struct("at", "n", "place")).alias("runs"))
+
+    def parts(text: bytes, at: int, n: int, place: int) -> tuple[np.ndarray, ...]:
+        letters, power, inverse = powers(BLOCK + window)
+        data = np.frombuffer(text, np.uint8, n + window - 1, at)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[data] * power[: len(data)])])
+        places = place - np.arange(n)
+        first = np.flatnonzero(np.concatenate([[True], places[1:] // size != places[:-1] // size]))
+        sizes = np.diff(np.append(first, n))
+        nearest = places[first] // size * size  # the part's smallest distance, were it whole
+        common = hashes(sums, inverse, window - size + 1, first + places[first] - nearest)
+        digit = common + nearest.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        ends = [hashes(sums, inverse, window, s).view(np.int64) for s in (first, first + sizes - 1)]
+        return at + first, sizes.astype(np.int32), digit.view(np.int64), places[first].astype(np.int32), *ends
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for key, found, data in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2)):
-                text, out = data.as_py(), []
-                at, n, digit, place = (c.to_numpy() for c in found.values.flatten())
-                letters, power, inverse = powers(BLOCK + window)
-                for a, count, d, p in zip(at.tolist(), n.tolist(), digit.tolist(), place.tolist()):
-                    part = np.frombuffer(text, np.uint8, count + window - 1, a)
-                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[part] * power[: len(part)])])
-                    h = hashes(sums, inverse, window).view(np.int64)
-                    places = p - np.arange(count)
-                    first = np.flatnonzero(np.concatenate([[True], places[1:] // size != places[:-1] // size]))
-                    sizes = np.diff(np.append(first, count))
-                    out.append((a + first, sizes, np.full(len(first), d), places[first], h[first], h[first + sizes - 1]))
-                at, n, digit, place, head, tail = map(np.concatenate, zip(*out))
-                yield batch([np.full(len(at), key), at, n.astype(np.int32), digit, place.astype(np.int32), head, tail], [c.split()[0] for c in RUNS.split(", ")])
-
-    return listed.join(texts.select("key", "data").dropDuplicates(["key"]), "key").select("key", "runs", "data").mapInArrow(find, RUNS)
+                text = data.as_py()
+                columns = zip(*(parts(text, *run) for run in zip(*(c.to_pylist() for c in found.values.flatten()))))
+                columns = [np.concatenate(c) for c in columns]
+                yield batch([np.full(len(columns[0]), key), *columns], COLUMNS)
+
+    return listed.join(texts.select("key", "data"), "key").select("key", "runs", "data").mapInArrow(find, RUNS)
 
 
 def sort_pass(found: DataFrame, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
@@ -159,9 +177,9 @@ def sort_pass(found: DataFrame, folder: str, name: str) -> tuple[DataFrame, Data
     alone, several = groups.filter("members = 1"), groups.filter("members > 1")
     repeated = found.join(several.select(same), same).select("key", "at", "n")
     needed = several.join(alone.select("digit").distinct(), "digit", "left_semi")
-    anchors_of_two = needed.select("digit").union(alone.groupBy("digit").agg(F.count("*").alias("c")).filter("c > 1").select("digit")).distinct()
-    rest = alone.join(anchors_of_two, "digit", "left_semi").select(*alone.columns).union(needed.select(*alone.columns))
-    return repeated, rest.select("one.key", "one.at", "n", "digit", "place")
+    contested = needed.select("digit").union(alone.groupBy("digit").agg(F.count("*").alias("c")).filter("c > 1").select("digit")).distinct()
+    rest = alone.join(contested, "digit", "left_semi").select(*alone.columns).union(needed.select(*alone.columns))
+    return repeated, rest.select("one.key", "one.at", "n", "place")
 
 
 def without_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,7 +196,9 @@ def without_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
     found = table(anchors(source, window), folder, "anchors")
     shared = found.groupBy("digit").agg(F.count("*").alias("n")).filter("n > 1").select("digit")
     wanted = found.join(shared, "digit").groupBy("key").agg(F.collect_set("digit").alias("digits"))
-    texts = table(source.select("key", "data").join(wanted, "key"), folder, "texts")
+    texts = source.select("key", "data").join(wanted, "key").groupBy("key").agg(
+        F.first("data").alias("data"), F.first("digits").alias("digits"), F.count("*").alias("rows_alike"))
+    texts = table(texts, folder, "texts")
 
     current = table(shared_runs(texts, window), folder, "runs")
     repeated, rest = sort_pass(current, folder, "runs")
@@ -202,5 +222,5 @@ def without_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
                 spans = pa.array([[{"start": a, "end": b} for a, b in zip(begin.tolist(), end.tolist())]], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
                 yield pa.RecordBatch.from_arrays([pa.array([key.as_py()]), spans, pa.array([kept], pa.binary())], names=["key", "spans", "kept"])
 
-    joined = covered.join(texts.select("key", "data").dropDuplicates(["key"]), "key").select("key", "runs", "data")
+    joined = covered.join(texts.select("key", "data"), "key").select("key", "runs", "data")
     return joined.mapInArrow(cut, "key bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
