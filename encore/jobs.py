@@ -32,6 +32,8 @@ CHUNK_SIZE = 500
 DEV_USER_LIMIT = 100
 SAMPLE_ROWS = 10
 DEV_SNAPSHOT_LIMIT = 50
+#: Raw responses are kept for the loads since then.
+RESPONSES_SINCE = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 SHOWS_MARK = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
@@ -325,6 +327,24 @@ def attendance_fetch_load(spark: SparkSession, root: str) -> DataFrame:
     return store.read("user_attendance")
 
 
+def sweep_state(spark: SparkSession, root: str) -> DataFrame:
+    """The state row from which the next attendance sweep run starts."""
+    return sweeps.next_run_state(read_table(spark, root, "sweep_log"))
+
+
+def attendance_response_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance as it stood before the last loads, with their raw responses applied to it.
+
+    Users whose fetch failed or returned nothing keep their rows.
+    """
+    store = _store(spark, "responses")
+    rows = attendance.with_numeric_uid(read_table(spark, root, "user_attendance")).where(F.col("loaded_at") < F.lit(RESPONSES_SINCE))
+    store.replace("user_attendance", attendance.current_attendance(rows))
+    store.replace("user_attendance", responses.apply_responses(store.read("user_attendance"), read_table(spark, root, "load_responses")))
+    columns = ["uid", "showid", *[c for c in rows.columns if c not in ("uid", "showid", "loaded_at")], "loaded_at"]
+    return store.read("user_attendance").select(*columns)
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every landed table."""
     parts = [read_table(spark, root, t).agg(F.count(F.lit(1)).alias("row_count"))

@@ -119,9 +119,9 @@ def attendance_changes(attendance: DataFrame) -> DataFrame:
     rows = with_numeric_uid(attendance).select("uid", "loaded_at", "showid", "showdate")
     fetches = rows.select("uid", "loaded_at").distinct()
     numbered = fetches.withColumn("_k", F.row_number().over(Window.partitionBy("uid").orderBy("loaded_at")))
-    numbered, small = joins.sized(numbered)
+    numbered = joins.materialize(numbered)
     present = (
-        joins.join_checked(rows, numbered, ["uid", "loaded_at"], "inner", small)
+        rows.join(numbered, ["uid", "loaded_at"])
         .repartition("uid", "showid")
         .dropDuplicates(["uid", "showid", "_k"])
     )
@@ -132,6 +132,6 @@ def attendance_changes(attendance: DataFrame) -> DataFrame:
     gone = marked.where(F.col("_next").isNull() | (F.col("_next") != F.col("_k") + 1)).select(
         "uid", "showid", "showdate", (F.col("_k") + 1).alias("_k"))
     later = numbered.select("uid", "_k", F.col("loaded_at"))
-    removed = joins.join_checked(gone, later, ["uid", "_k"], "inner", small).select(
+    removed = gone.join(later, ["uid", "_k"]).select(
         "uid", "loaded_at", "showid", F.lit("removed").alias("change"), "showdate")
     return added.unionByName(removed)

@@ -1,8 +1,8 @@
 """Join helpers with an explicit size check before broadcasting.
 
-A side is broadcast only after it has been materialised and counted.  Beyond
-the row limit the join falls back to a shuffle join, which AQE can still turn
-into a broadcast at run time or split when a key is skewed.
+Only sides that the calendar bounds, one row per date, are broadcast, and only after they
+have been materialised and counted.  Every other join is left to Spark, which broadcasts by
+size in bytes and splits skewed keys at run time.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from encore.session import checkpoint_dir
 
-# Small lookup sides (date dimensions, eras) stay far below this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Ten thousand years have fewer dates than this.
+DEFAULT_BROADCAST_ROWS = 4_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -67,20 +67,15 @@ def replace_groups(
 ) -> DataFrame:
     """Replace each batch group's target rows with its newest batch rows.
 
-    A group absent from the batch keeps its rows.  ``refreshed`` optionally
-    lists group keys that were fetched and returned nothing; their stale rows
-    are deleted too.  A batch group whose newest load is older than the
-    target's keeps the target rows.
+    ``target`` holds one load per group.  A group absent from the batch keeps its
+    rows; one whose newest load in the batch is older than the target's keeps them
+    too; rows of the same load add up, so a load may arrive in several batches.
+    ``refreshed`` optionally lists group keys that were fetched: those that brought
+    no rows lose their stale ones.
     """
-    incoming = latest_group_rows(batch.select(*target.columns), group, order, row_keys)
-    target_age = target.groupBy(*group).agg(F.max(order).alias("_target_at"))
-    batch_age = incoming.groupBy(*group).agg(F.max(order).alias("_batch_at"))
-    winners = batch_age.join(target_age, group, "left").where(
-        F.col("_target_at").isNull() | (F.col("_batch_at") >= F.col("_target_at"))
-    ).select(*group)
-    kept_new = incoming.join(winners, group, "left_semi")
-    gone = winners
-    if refreshed is not None:
-        gone = gone.unionByName(refreshed.select(*group)).distinct()
-    kept_old = target.join(gone, group, "left_anti")
-    return kept_old.unionByName(kept_new)
+    incoming = batch.select(*target.columns)
+    merged = latest_group_rows(target.unionByName(incoming), group, order, row_keys)
+    if refreshed is None:
+        return merged
+    silent = refreshed.select(*group).join(incoming.select(*group), group, "left_anti")
+    return merged.join(silent, group, "left_anti")

@@ -252,8 +252,7 @@ def performance_with_song_stats(report: DataFrame, stats: DataFrame) -> DataFram
     of the id) is kept as ``song_names`` next to the performance's own name.
     """
     side = stats.withColumnRenamed("song", "song_names")
-    side, small = joins.sized(side)
-    out = joins.join_checked(report, side, "song_id", "inner", small)
+    out = report.join(side, "song_id")
     return out.select(*report.columns, *[c for c in side.columns if c != "song_id"])
 
 

@@ -48,3 +48,20 @@ def resume_state(log: DataFrame) -> dict:
     wm = row["watermark_uid"]
     return {"sweep_started_at": row["sweep_started_at"], "watermark": -1 if wm is None else int(wm),
             "chunks_completed": int(row["chunks"]), "last_sweep_completed_at": last_done}
+
+
+def next_run_state(log: DataFrame) -> DataFrame:
+    """The one row from which the next sweep run starts, also for an empty log.
+
+    The newest sweep is resumed if it has a watermark and no completed chunk; otherwise a
+    fresh one starts (NULL start, watermark -1, no chunks).  The time of the last completed
+    sweep is carried over in both cases.
+    """
+    status = sweep_status(log)
+    state = status.agg(F.max_by(F.struct("sweep_started_at", "watermark_uid", F.col("chunks").alias("chunks_completed"), "completed"), "sweep_started_at").alias("s"),
+                       F.max("completed_at").alias("last_sweep_completed_at"))
+    is_open = F.coalesce(~F.col("s.completed") & F.col("s.watermark_uid").isNotNull(), F.lit(False))
+    return state.select(F.when(is_open, F.col("s.sweep_started_at")).alias("sweep_started_at"),
+                        F.when(is_open, F.col("s.watermark_uid")).otherwise(-1).cast("bigint").alias("watermark_uid"),
+                        F.when(is_open, F.col("s.chunks_completed")).otherwise(0).cast("bigint").alias("chunks_completed"),
+                        "last_sweep_completed_at")

@@ -4,7 +4,7 @@ Order and gating:
 
 1. raw key checks (unique and not null on artists.id, shows.showid,
    venues.venueid, setlists.uniqueid)
-2. staging models as views; ``stage_artists.artist_id`` checked when the raw
+2. staging models as views, each when the raw checks of its table passed; ``stage_artists.artist_id`` checked when the raw
    artists checks passed
 3. ``date_gap`` (table) and ``song_last_played`` (view) from valid setlist
    rows, when the raw setlists checks passed
@@ -70,7 +70,10 @@ def build_models(spark: SparkSession, root: str, store: Store, eras: DataFrame,
         ok[r[0]] = ok.get(r[0], True) and r[4]
 
     for name, (table, spec) in staging.STAGE_SPECS.items():
-        sinks.publish_view(staging.apply_spec(raw[table], spec), name)
+        if ok.get(table, True):
+            sinks.publish_view(staging.apply_spec(raw[table], spec), name)
+        else:
+            spark.catalog.dropTempView(name)  # an earlier build's view would hide the failure
 
     if ok["artists"]:
         staged = spark.table("stage_artists")

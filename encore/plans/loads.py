@@ -16,7 +16,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,7 +80,17 @@ class Store:
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def edit_time(column: str) -> Column:
+    """The text time in ``column``, read as UTC whatever the session's time zone."""
+    return F.try_to_timestamp(F.concat(F.col(column), F.lit(" Z")), F.lit("yyyy-MM-dd HH:mm:ss X"))
+
+
+def as_utc(time: dt.datetime) -> dt.datetime:
+    """A time without a zone is taken as UTC."""
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
 def snapshot_load(spark: SparkSession, root: str, store: Store, tables: list[str] | None = None,
@@ -96,9 +106,8 @@ def snapshot_load(spark: SparkSession, root: str, store: Store, tables: list[str
     tables = tables or concert.CATALOGUE_TABLES
     for t in tables:
         check_readable(spark, root, t)
-    for t in tables:
-        df = read_table(spark, root, t)
-        store.replace(t, df.limit(limit) if limit else df)
+    landed = {t: read_table(spark, root, t) for t in tables}
+    sinks.replace_tables({store.name(t): (df.limit(limit) if limit else df, store.folder(t)) for t, df in landed.items()})
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
              for t in tables]
     out = parts[0]
@@ -109,8 +118,7 @@ def snapshot_load(spark: SparkSession, root: str, store: Store, tables: list[str
 
 def edited_after(shows: DataFrame, mark: dt.datetime, column: str = "updated_at") -> DataFrame:
     """Rows whose text edit time, read as UTC, is strictly later than ``mark``."""
-    edited = F.try_to_timestamp(F.col(column), F.lit("yyyy-MM-dd HH:mm:ss"))
-    return shows.where(edited > F.lit(mark))
+    return shows.where(edit_time(column) > F.lit(as_utc(mark)))
 
 
 def cursor_refresh(store: Store, source: DataFrame, table: str, key: str, mark: dt.datetime,
@@ -124,12 +132,13 @@ def cursor_refresh(store: Store, source: DataFrame, table: str, key: str, mark:
     """
     selected = materialize(edited_after(source, mark, column))
     target = store.read_or_empty(table, source)
-    t = target.withColumn("_at", F.try_to_timestamp(F.col(column), F.lit("yyyy-MM-dd HH:mm:ss")))
-    s = selected.withColumn("_at", F.try_to_timestamp(F.col(column), F.lit("yyyy-MM-dd HH:mm:ss")))
+    t = target.withColumn("_at", edit_time(column))
+    s = selected.withColumn("_at", edit_time(column))
     merged = merge.upsert(t, s, [key], "_at").drop("_at")
     store.replace(table, merged)
-    newest = selected.agg(F.max(F.try_to_timestamp(F.col(column), F.lit("yyyy-MM-dd HH:mm:ss")))).first()[0]
-    store.store_cursor(cursor, (newest or mark).isoformat(sep=" "), now or utc_now())
+    newest = selected.agg(F.unix_seconds(F.max(edit_time(column)))).first()[0]
+    reached = as_utc(mark) if newest is None else dt.datetime.fromtimestamp(newest, dt.timezone.utc)
+    store.store_cursor(cursor, reached.replace(tzinfo=None).isoformat(sep=" "), now or utc_now())
     return selected
 
 

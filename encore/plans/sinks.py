@@ -31,25 +31,43 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str, location: str) -> str:
-    """Atomically replace catalog table ``table`` with the rows of ``df``.
+    """Atomically replace catalog table ``table`` with the rows of ``df``; returns the folder."""
+    folder = write_snapshot(df, location)
+    point_table(df.sparkSession, table, folder)
+    return folder
 
-    The snapshot is written to ``<location>/<uuid>``; only after that job has
-    committed is the table created or re-pointed there.  Returns the folder.
-    """
-    spark = df.sparkSession
+
+def write_snapshot(df: DataFrame, location: str) -> str:
+    """Write ``df`` to a new folder ``<location>/<uuid>``, which no table reads yet."""
     folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def point_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Let ``table`` read the snapshot in ``folder``, creating it if needed.
+
+    A table whose columns differ from the snapshot's is defined anew; its files stay.
+    """
+    fields = [(f.name, f.dataType) for f in spark.read.parquet(folder).schema]
+    if spark.catalog.tableExists(table) and [(f.name, f.dataType) for f in spark.table(table).schema] != fields:
+        spark.sql(f"DROP TABLE {_quote(table)}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(table)
     else:
         spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{folder}'")
-    return folder
 
 
-def replace_path(df: DataFrame, path: str) -> None:
-    """Replace the Parquet folder ``path`` with ``df`` (Spark's overwrite)."""
-    df.write.mode("overwrite").parquet(path)
+def replace_tables(tables: dict[str, tuple[DataFrame, str]]) -> None:
+    """Replace several tables, given as (rows, location) by name, together.
+
+    All snapshots are written before the first table is re-pointed, so a failed write
+    leaves every table as it was.
+    """
+    written = {name: (df.sparkSession, write_snapshot(df, location)) for name, (df, location) in tables.items()}
+    for name, (spark, folder) in written.items():
+        point_table(spark, name, folder)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -99,8 +117,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
     Returns ``(table_name, row_count)`` counted from the published copies.
     """
     ensure_database(spark, database, location)
-    for name, df in tables.items():
-        replace_table(df, f"{database}.{name}", f"{location.rstrip('/')}/{name}")
+    replace_tables({f"{database}.{name}": (df, f"{location.rstrip('/')}/{name}") for name, df in tables.items()})
     parts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n in tables]
     out = parts[0]

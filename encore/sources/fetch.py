@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.sources.responses import data_list
+
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("uid", T.StringType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -74,10 +76,8 @@ def fetch_responses(keys: DataFrame, fetch: Callable[[str], tuple[int, str]], ke
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for k in pdf[key].astype(str):
-                rows.extend(attempts_for(k, fetch, max_attempts, factor, base_delay))
-            yield pd.DataFrame(rows, columns=schema.fieldNames())
+            for k in pdf[key].astype(str):  # one key's responses are held at a time
+                yield pd.DataFrame(attempts_for(k, fetch, max_attempts, factor, base_delay), columns=schema.fieldNames())
 
     requests = keys.select(F.col(key).cast("string").alias(key)).repartition(concurrency)
     return requests.mapInPandas(run, schema)
@@ -112,19 +112,16 @@ def snapshot_records(responses: DataFrame, endpoint: str, record_schema: T.Struc
     array; a failed snapshot yields no rows, so the caller must not replace
     the table (``check_snapshot`` raises for that case).
     """
-    envelope = T.StructType([T.StructField("data", T.ArrayType(record_schema))])
-    text = F.trim(F.col("body"))
-    data = F.when(text.startswith("{") & text.endswith("}"), F.from_json("body", envelope).getField("data"))
-    good = (responses.where(F.col("endpoint") == endpoint)
-            .withColumn("data", data).where((F.col("status_code") == 200) & F.col("data").isNotNull()))
+    good = (responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
+            .withColumn("data", data_list(F.col("body"), record_schema.fieldNames())).where(F.col("data").isNotNull()))
     final = good.orderBy(F.col("requested_at").desc(), F.col("attempt").desc()).limit(1)
-    return final.select(F.inline("data"))
+    return final.select(F.inline("data")).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in record_schema.fields])
 
 
 def check_snapshot(responses: DataFrame, endpoint: str) -> None:
     """Raise unless the endpoint has a good response (never replace a table by a failure)."""
-    ok = responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200)).limit(1).count()
-    if not ok:
+    whole = data_list(F.col("body"), ["id"]).isNotNull()
+    if responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200) & whole).isEmpty():
         raise RuntimeError(f"snapshot of {endpoint} failed; target left unchanged")
 
 

@@ -3,36 +3,38 @@
 Each landed row is one HTTP attempt: ``(response_id, uid, requested_at,
 attempt, status_code, body)``.  A response is *good* when its status is 200
 and its body is one complete JSON object whose member ``data`` is an array.
-Bodies are parsed once with ``from_json`` under an explicit record schema;
-every field is read as text, so ``1`` and ``"1"`` both give ``'1'`` and
+White space around the object does not matter.  Bodies are parsed once, and
+every record field is read as text, so ``1`` and ``"1"`` both give ``'1'`` and
 escaped and raw Unicode give the same text.  A failed fetch never looks like
-an empty one: an error object, an HTML page or a cut-off body parses to a
-NULL ``data``, while an empty history is an empty array.
+an empty one: an error object, an HTML page or a cut-off body gives a NULL
+``data``, while an empty history is an empty array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from encore import concert
 
-RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in concert.ATTENDANCE_FIELDS])
-ENVELOPE_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(RECORD_SCHEMA))])
 
+def data_list(body: Column, fields: list[str]) -> Column:
+    """The records of a complete response body, each field as text; NULL for any other body.
 
-def parse_envelopes(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``data`` (the parsed record list or NULL) and ``is_good``.
-
-    ``from_json`` ignores text after the first JSON value, so the body must
-    also begin with ``{`` and end with ``}`` to count as one complete object.
+    The parser stops after the first JSON value.  Set into a list before a zero, a body
+    that is one whole object is followed by that zero and by nothing else.
     """
-    text = F.trim(F.col(body))
-    whole_object = text.startswith("{") & text.endswith("}")
-    data = F.when(whole_object, F.from_json(F.col(body), ENVELOPE_SCHEMA).getField("data"))
-    good = (F.col("status_code") == 200) & data.isNotNull()
-    return responses.withColumn("data", data).withColumn("is_good", F.coalesce(good, F.lit(False)))
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == "0") & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    records = F.when(alone, F.try_variant_get(whole, "$[0].data", "array<variant>"))
+    return F.transform(records, lambda r: F.struct(*[F.try_variant_get(r, f"$.{f}", "string").alias(f) for f in fields]))
+
+
+def parse_envelopes(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``data`` (the parsed record list or NULL) and ``is_good``."""
+    good = (F.col("status_code") == 200) & F.col("data").isNotNull()
+    parsed = responses.withColumn("data", data_list(F.col(body), concert.ATTENDANCE_FIELDS))
+    return parsed.withColumn("is_good", F.coalesce(good, F.lit(False)))
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:
@@ -98,6 +100,25 @@ def fanout_records(responses: DataFrame, with_time: bool = False) -> DataFrame:
                        *(["fetched_at"] if with_time else []))
 
 
+def apply_responses(target: DataFrame, responses: DataFrame) -> DataFrame:
+    """``target`` after each user's last good response with records replaced that user's rows.
+
+    ``responses`` has ``fetch_id``, ``uid``, ``loaded_at``, ``attempt``, ``status_code`` and
+    ``body``; ``target`` has numeric ``uid``, the record fields and ``loaded_at``.  Users whose
+    fetches failed or returned nothing keep their rows.  Of records that repeat a ``showid``
+    the last one counts.
+    """
+    parsed = parse_envelopes(responses).where(F.col("is_good") & (F.size("data") > 0))
+    order = F.struct("loaded_at", "attempt", "fetch_id")
+    final = parsed.groupBy(F.col("uid").try_cast("bigint").alias("uid")).agg(
+        F.max_by(F.struct("loaded_at", "data"), order).alias("_final")).where("uid IS NOT NULL")
+    records = final.select("uid", "_final.loaded_at", F.posexplode("_final.data").alias("_place", "_rec"))
+    records = records.groupBy("uid", F.col("_rec.showid").alias("showid")).agg(F.max_by(F.struct("loaded_at", "_rec"), "_place").alias("_last"))
+    names = [c for c in target.columns if c not in ("uid", "showid", "loaded_at")]
+    fresh = records.select("uid", "showid", F.col("_last.loaded_at").alias("loaded_at"), *[F.col(f"_last._rec.{c}").alias(c) for c in names])
+    return target.join(final, "uid", "left_anti").unionByName(fresh)
+
+
 def fetched_attendance(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attendance rows delivered by the fan-out and the uids whose fetch came back empty.
 

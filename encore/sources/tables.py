@@ -38,6 +38,14 @@ LANDED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("status_code", T.IntegerType()),
         T.StructField("body", T.StringType()),
     ]),
+    "load_responses": T.StructType([
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("uid", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "sweep_log": T.StructType([
         T.StructField("sweep_started_at", T.TimestampType()),
         T.StructField("chunk_start_uid", T.LongType()),

@@ -2,11 +2,10 @@
 
 Landed files are read as a file stream under an explicit schema.  Each
 micro-batch is merged into a Parquet target that is partitioned by a hash
-bucket of the key: only the buckets a batch touches are read, merged,
-checkpointed (to cut the lineage from the files about to be replaced) and
-overwritten with dynamic partition overwrite.  A batch never makes a bucket
-empty (every merged key brings rows), so overwriting touched buckets is
-enough.
+bucket of the key: only the buckets a batch touches are read, merged and
+written, to a folder of their own.  Then one append to a small log switches
+readers to it, so a failure before that leaves the target as it was.  A batch
+never makes a bucket empty, as every merged key brings rows.
 
 Progress is kept in the stream's checkpoint location, so a restart
 reprocesses nothing; and because a merge keeps the newer of target and
@@ -15,51 +14,61 @@ batch rows, replaying a batch after a failure changes nothing either.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.operators import attendance, merge
-from encore.operators.joins import materialize
 
 BUCKET = "_bucket"
+#: Says which folder holds which bucket; the highest version counts.
+LOG = "_current"
+LOG_SCHEMA = "bucket int, folder string, version bigint"
 
 
 def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def _read_buckets(spark: SparkSession, target: str, schema: StructType, touched: list[int]) -> DataFrame | None:
+def _current_folders(spark: SparkSession, target: str) -> tuple[dict[int, str], int]:
+    """The folder that holds each bucket now, and the number of the last committed batch."""
     try:
-        current = spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        return None
-    return current.where(F.col(BUCKET).isin(touched))
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/{LOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}, 0
+    rows = log.groupBy("bucket").agg(F.max("version").alias("version"), F.max_by("folder", "version").alias("folder")).collect()
+    return {r["bucket"]: r["folder"] for r in rows}, max((r["version"] for r in rows), default=0)
 
 
-def _overwrite_buckets(df: DataFrame, target: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+def _read_buckets(spark: SparkSession, folders: dict[int, str], schema: StructType) -> DataFrame:
+    paths = [f"{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def merge_batch(batch: DataFrame, target: str, key: str, buckets: int,
                 combine) -> None:
-    """Merge one micro-batch into ``target`` by rewriting only the touched buckets."""
+    """Merge one micro-batch into ``target`` by writing only the touched buckets anew."""
     spark = batch.sparkSession
-    incoming = _bucketed(batch, key, buckets)
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    touched = {r[0] for r in _bucketed(batch, key, buckets).select(BUCKET).distinct().collect()}
     if not touched:
         return
-    current = _read_buckets(spark, target, incoming.schema, touched)
-    base = incoming.limit(0) if current is None else current.select(*incoming.columns)
-    merged = materialize(combine(base, incoming))
-    _overwrite_buckets(merged, target)
+    folders, version = _current_folders(spark, target)
+    base = _read_buckets(spark, {b: f for b, f in folders.items() if b in touched}, batch.schema)
+    folder = f"{target}/{uuid.uuid4().hex}"
+    merged = _bucketed(combine(base, batch), key, buckets)
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    switched = spark.createDataFrame([(b, folder, version + 1) for b in sorted(touched)], LOG_SCHEMA)
+    switched.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The merged target without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The merged target, from the current folder of every bucket."""
+    return _read_buckets(spark, _current_folders(spark, target)[0], schema)
 
 
 def _run(source: DataFrame, target: str, checkpoint: str, key: str, buckets: int, combine) -> None:
@@ -84,7 +93,7 @@ def users_stream_upsert(spark: SparkSession, source_path: str, schema: StructTyp
         return merge.upsert(current, incoming, ["uid"], "loaded_at")
 
     _run(stream, target, checkpoint, "uid", buckets, combine)
-    return read_target(spark, target)
+    return read_target(spark, target, stream.schema)
 
 
 def attendance_stream_merge(spark: SparkSession, source_path: str, schema: StructType, target: str,
@@ -100,4 +109,4 @@ def attendance_stream_merge(spark: SparkSession, source_path: str, schema: Struc
         return merge.replace_groups(current, incoming, ["uid"], "loaded_at", ["showid"])
 
     _run(stream, target, checkpoint, "uid", buckets, combine)
-    return read_target(spark, target)
+    return read_target(spark, target, stream.schema)
