@@ -125,3 +125,8 @@ def strict_cast(c: str | Column, sql_type: str, name: str | None = None) -> Colu
     if sql_type == "date":
         return strict_date(c, name)
     raise ValueError(f"no strict cast to {sql_type}")
+
+
+def utc_day(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

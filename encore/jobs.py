@@ -34,6 +34,9 @@ SAMPLE_ROWS = 10
 DEV_SNAPSHOT_LIMIT = 50
 #: Raw responses are kept for the loads since then.
 RESPONSES_SINCE = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+#: What had landed when the first of two daily loads ran.
+FIRST_LOAD_UNTIL = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+FETCHED_SNAPSHOTS = ["artists", "songs", "venues"]
 SHOWS_MARK = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
@@ -133,6 +136,11 @@ def performance_gaps(spark: SparkSession, root: str) -> DataFrame:
     return setlist.performance_gaps(_valid(spark, root))
 
 
+def song_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Which song follows which within a set: how often, in what share of cases and when last."""
+    return setlist.song_transitions(_valid(spark, root))
+
+
 def one_big_table(spark: SparkSession, root: str) -> DataFrame:
     """Every reported performance beside its song's play and slot statistics."""
     valid = _valid(spark, root)
@@ -165,6 +173,12 @@ def show_attendance_counts(spark: SparkSession, root: str) -> DataFrame:
     return attendance.show_attendance_counts(read_table(spark, root, "shows"), _current(spark, root))
 
 
+def show_attendance_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Known attendees of each show beside how many users were synced since it."""
+    return attendance.show_attendance_coverage(read_table(spark, root, "shows"), _current(spark, root),
+                                               read_table(spark, root, "users"), read_table(spark, root, "sweep_log"))
+
+
 def user_song_seen_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per user and song: performances and shows seen, and when last."""
     return attendance.user_song_seen_counts(_valid(spark, root), _current(spark, root))
@@ -327,6 +341,19 @@ def attendance_fetch_load(spark: SparkSession, root: str) -> DataFrame:
     return store.read("user_attendance")
 
 
+def child_table_split(spark: SparkSession, root: str) -> DataFrame:
+    """The lists nested in landed responses as child tables, a folder for each."""
+    folder = work_dir(spark, "children")
+    responses.child_rows(_responses(spark, root), "user_attendance").write.partitionBy("child_table").parquet(folder)
+    schema = "child_table string, response_id bigint, list_index int, column_name string, value string"
+    return spark.read.schema(schema).parquet(folder).select("child_table", "response_id", "list_index", "column_name", "value")
+
+
+def snapshot_fetch_load(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue tables after the last day on which every snapshot arrived complete, cell by cell."""
+    return loads.fetched_snapshot_load(_store(spark, "fetched_catalogue"), read_table(spark, root, "snapshot_responses"), FETCHED_SNAPSHOTS)
+
+
 def sweep_state(spark: SparkSession, root: str) -> DataFrame:
     """The state row from which the next attendance sweep run starts."""
     return sweeps.next_run_state(read_table(spark, root, "sweep_log"))
@@ -386,6 +413,23 @@ def user_daily_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.daily_user_load(store, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"))
 
 
+def user_load_continued(spark: SparkSession, root: str) -> DataFrame:
+    """Two daily user loads on one target: attendance after both, with the run that loaded it.
+
+    The first sees what had landed by ``FIRST_LOAD_UNTIL``; the second continues from the
+    stored cursor, so it loads newer accounts only.
+    """
+    store = _store(spark, "continued_users")
+    users, rows = read_table(spark, root, "users"), read_table(spark, root, "user_attendance")
+    landed = F.col("loaded_at") < F.lit(FIRST_LOAD_UNTIL)
+    loads.daily_user_load(store, users.where(landed), rows.where(landed))
+    reached = store.load_cursor("daily_uid")
+    loads.daily_user_load(store, users, rows)
+    run = F.when(F.col("uid") <= F.lit(reached).cast("bigint"), 1).otherwise(2)
+    fields = [c for c in rows.columns if c not in ("uid", "showid")]
+    return store.read("user_attendance").select("uid", "showid", run.alias("run"), *fields)
+
+
 def user_full_resync(spark: SparkSession, root: str) -> DataFrame:
     """Every user's attendance refetched and replaced in one run."""
     store = _store(spark, "full_resync")

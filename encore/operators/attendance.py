@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import concert
-from encore.functions.casts import strict_int
+from encore.functions.casts import strict_int, utc_day
 from encore.operators import joins
 from encore.operators.merge import latest_group_rows
 
@@ -135,3 +135,23 @@ def attendance_changes(attendance: DataFrame) -> DataFrame:
     removed = gone.join(later, ["uid", "_k"]).select(
         "uid", "loaded_at", "showid", F.lit("removed").alias("change"), "showdate")
     return added.unionByName(removed)
+
+
+def show_attendance_coverage(shows: DataFrame, current: DataFrame, users: DataFrame, sweep_log: DataFrame) -> DataFrame:
+    """Attendees of each show beside the users synced since it, all users and the last full sync.
+
+    Users are first counted by the UTC day of their last sync.  The window then runs over
+    days, of which there are no more than the calendar has, not over users or shows.
+    """
+    counted = show_attendance_counts(shows, current).select("showid", "show_date", "attendees")
+    synced = with_numeric_uid(users).groupBy("uid").agg(F.max("loaded_at").alias("at"))
+    per_day = synced.groupBy(utc_day("at").alias("show_date")).agg(F.count(F.lit(1)).alias("n"))
+    days = per_day.unionByName(counted.select("show_date", F.lit(0).cast("bigint").alias("n")).distinct())
+    days = days.where("show_date IS NOT NULL").groupBy("show_date").agg(F.sum("n").alias("n"))
+    later = Window.orderBy(F.col("show_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    since = days.select("show_date", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("users_synced_since"))
+    totals = per_day.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("users_total"))
+    full = sweep_log.agg(F.max(F.when(F.col("sweep_completed"), F.col("recorded_at"))).alias("last_full_synced_at"))
+    # Both are one row by construction.
+    return counted.join(since, "show_date", "left").join(F.broadcast(totals)).join(F.broadcast(full)).select(
+        "showid", "show_date", "attendees", "users_synced_since", "users_total", "last_full_synced_at")

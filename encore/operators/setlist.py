@@ -276,3 +276,21 @@ def performance_gaps(valid: DataFrame) -> DataFrame:
     )
     out = rows.join(per_date, ["song_id", "show_date"], "inner")
     return out.select("unique_id", "show_id", "show_date", "song_id", "song", "previous_date", "shows_since_previous")
+
+
+def song_transitions(valid: DataFrame) -> DataFrame:
+    """How often each song directly follows another within a set, its share and the last date.
+
+    A pair is two valid rows of one show and set at positions that differ by one; tied
+    positions give every such pair.  Rows of one song at one place are counted before the
+    join, so repeated rows do not multiply in it.
+    """
+    place = ["show_id", "_set", "position"]
+    rows = valid.dropna(subset=[*place, "song_id"])
+    played = rows.groupBy(*place, "song_id").agg(F.count(F.lit(1)).alias("n"), F.max("show_date").alias("date"))
+    following = played.select("show_id", "_set", (F.col("position") - 1).alias("position"), F.col("song_id").alias("next_song_id"),
+                              F.col("n").alias("next_n"), F.col("date").alias("next_date"))
+    pairs = played.join(following, place).groupBy("song_id", "next_song_id").agg(
+        F.sum(F.col("n") * F.col("next_n")).alias("times"), F.max(F.greatest("date", "next_date")).alias("last_date"))
+    share = F.col("times") / F.sum("times").over(Window.partitionBy("song_id"))
+    return pairs.select("song_id", "next_song_id", "times", share.alias("share"), "last_date")

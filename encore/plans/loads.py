@@ -24,7 +24,8 @@ from encore import concert
 from encore.operators import attendance, keys, merge
 from encore.operators.joins import materialize
 from encore.plans import sinks
-from encore.sources.tables import check_readable, read_table
+from encore.sources.responses import last_complete_run, records_of
+from encore.sources.tables import check_readable, read_table, schema_of
 
 CURSOR_SCHEMA = T.StructType([
     T.StructField("cursor_name", T.StringType()),
@@ -67,7 +68,9 @@ class Store:
         path = self.folder("_cursors")
         try:
             log = self.spark.read.schema(CURSOR_SCHEMA).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = log.where(F.col("cursor_name") == cursor).orderBy(F.col("stored_at").desc()).limit(1).collect()
         return row[0]["mark"] if row else None
@@ -189,3 +192,19 @@ def full_resync(store: Store, users: DataFrame, attendance_rows: DataFrame) -> D
     """
     user_load(store, users, attendance_rows, keys.key_list(users))
     return store.read("user_attendance")
+
+
+def fetched_snapshot_load(store: Store, responses: DataFrame, tables: list[str]) -> DataFrame:
+    """Replace ``tables`` together from the last day on which each has a good response.
+
+    Records become text columns beside ``record_index``, their place in the response.  If no
+    day is complete, the tables stay as they are.  Returns one row per record and column.
+    """
+    final = last_complete_run(responses, tables)
+    rows = {t: records_of(responses, i, schema_of(t).fieldNames()) for t, i in final.items()}
+    sinks.replace_tables({store.name(t): (df, store.folder(t)) for t, df in rows.items()})
+    out = store.spark.createDataFrame([], "table_name string, record_index int, column_name string, value string")
+    for table in filter(store.exists, tables):
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in schema_of(table).fieldNames()])
+        out = out.unionByName(store.read(table).select(F.lit(table).alias("table_name"), "record_index", F.inline(cells)))
+    return out

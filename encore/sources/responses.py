@@ -16,17 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import concert
+from encore.functions.casts import utc_day
 
 
-def data_list(body: Column, fields: list[str]) -> Column:
-    """The records of a complete response body, each field as text; NULL for any other body.
+def whole_object(body: Column) -> Column:
+    """A body that is one complete JSON object, as a variant; NULL for any other body.
 
     The parser stops after the first JSON value.  Set into a list before a zero, a body
     that is one whole object is followed by that zero and by nothing else.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    alone = (F.try_variant_get(whole, "$[1]", "string") == "0") & F.try_variant_get(whole, "$[2]", "variant").isNull()
-    records = F.when(alone, F.try_variant_get(whole, "$[0].data", "array<variant>"))
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == "0") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def data_list(body: Column, fields: list[str]) -> Column:
+    """The records of a complete response body, each field as text; NULL for any other body."""
+    records = F.try_variant_get(whole_object(body), "$.data", "array<variant>")
     return F.transform(records, lambda r: F.struct(*[F.try_variant_get(r, f"$.{f}", "string").alias(f) for f in fields]))
 
 
@@ -134,3 +140,36 @@ def fetched_attendance(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     empty = fanout_outcomes(responses).where(F.col("outcome") == "empty").select("uid")
     return rows, empty
+
+
+def child_rows(responses: DataFrame, parent: str) -> DataFrame:
+    """Every list in the response bodies, one row per element and member.
+
+    ``child_table`` is ``parent``, two underscores and the list's name.  An element that is
+    no object has the one column ``value``.  Bodies that are not one complete object, and
+    empty lists, give no rows.
+    """
+    members = responses.select("response_id", F.explode(F.try_variant_get(whole_object(F.col("body")), "$", "map<string,variant>")).alias("name", "list"))
+    elements = members.select(F.concat(F.lit(f"{parent}__"), "name").alias("child_table"), "response_id",
+                              F.posexplode(F.try_variant_get("list", "$", "array<variant>")).alias("list_index", "element"))
+    columns = F.coalesce(F.try_variant_get("element", "$", "map<string,variant>"), F.create_map(F.lit("value"), "element"))
+    cells = elements.select("child_table", "response_id", "list_index", F.explode(columns).alias("column_name", "cell"))
+    return cells.select("child_table", "response_id", "list_index", "column_name", F.try_variant_get("cell", "$", "string").alias("value"))
+
+
+def last_complete_run(responses: DataFrame, resources: list[str]) -> dict[str, int]:
+    """The final good response of each resource in the last UTC day on which all have one.
+
+    Returns response ids by resource, or nothing when no day is complete.
+    """
+    good = responses.where(F.col("resource").isin(resources) & (F.col("status_code") == 200) & data_list(F.col("body"), ["id"]).isNotNull())
+    final = good.groupBy(utc_day("requested_at").alias("day"), "resource").agg(
+        F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id"))
+    days = final.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("resource", "response_id"))).alias("ids"))
+    return days.where(F.size("ids") == len(resources)).agg(F.max_by("ids", "day")).first()[0] or {}
+
+
+def records_of(responses: DataFrame, response_id: int, columns: list[str]) -> DataFrame:
+    """The records of one response with their positions in its list, as text columns."""
+    chosen = responses.where(F.col("response_id") == response_id)
+    return chosen.select(F.posexplode(data_list(F.col("body"), columns)).alias("record_index", "r")).select("record_index", "r.*")

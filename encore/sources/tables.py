@@ -46,6 +46,13 @@ LANDED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("status_code", T.IntegerType()),
         T.StructField("body", T.StringType()),
     ]),
+    "snapshot_responses": T.StructType([
+        T.StructField("response_id", T.LongType()),
+        T.StructField("resource", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "sweep_log": T.StructType([
         T.StructField("sweep_started_at", T.TimestampType()),
         T.StructField("chunk_start_uid", T.LongType()),
