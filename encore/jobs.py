@@ -3,7 +3,8 @@
 ``root`` is the folder that holds the landed tables (``<root>/<table>.parquet``).
 Each function reads what it needs, runs the operators and returns a DataFrame;
 jobs with side effects write under a fresh folder below the session's shared
-checkpoint folder unless a target is given.
+checkpoint folder.  Incremental jobs also take a ``store`` and then continue from
+the tables, cursors and sweep log in it.
 """
 
 from __future__ import annotations
@@ -399,17 +400,19 @@ def limited_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.snapshot_load(spark, root, _store(spark, "catalogue_dev"), limit=DEV_SNAPSHOT_LIMIT)
 
 
-def shows_cursor_refresh(spark: SparkSession, root: str) -> DataFrame:
+def shows_cursor_refresh(spark: SparkSession, root: str, store: loads.Store | None = None) -> DataFrame:
     """Shows edited after the stored mark, merged into the shows table by showid."""
-    store = _store(spark, "shows_refresh")
-    return loads.cursor_refresh(store, read_table(spark, root, "shows"), "shows", "showid", SHOWS_MARK,
-                                "shows_updated_at")
+    store = store or _store(spark, "shows_refresh")
+    stored = store.load_cursor("shows_updated_at")
+    mark = dt.datetime.fromisoformat(stored) if stored else SHOWS_MARK
+    return loads.cursor_refresh(store, read_table(spark, root, "shows"), "shows", "showid", mark, "shows_updated_at")
 
 
-def user_daily_load(spark: SparkSession, root: str) -> DataFrame:
+def user_daily_load(spark: SparkSession, root: str, store: loads.Store | None = None) -> DataFrame:
     """New users above the stored uid cursor: their fetched attendance."""
-    store = _store(spark, "daily_users")
-    store.store_cursor("daily_uid", str(DAILY_CURSOR), loads.utc_now())
+    if store is None:
+        store = _store(spark, "daily_users")
+        store.store_cursor("daily_uid", str(DAILY_CURSOR), loads.utc_now())
     return loads.daily_user_load(store, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"))
 
 
@@ -430,23 +433,23 @@ def user_load_continued(spark: SparkSession, root: str) -> DataFrame:
     return store.read("user_attendance").select("uid", "showid", run.alias("run"), *fields)
 
 
-def user_full_resync(spark: SparkSession, root: str) -> DataFrame:
+def user_full_resync(spark: SparkSession, root: str, store: loads.Store | None = None) -> DataFrame:
     """Every user's attendance refetched and replaced in one run."""
-    store = _store(spark, "full_resync")
+    store = store or _store(spark, "full_resync")
     return loads.full_resync(store, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"))
 
 
-def attendance_chunked_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """A full chunked attendance sweep from scratch: its log rows."""
-    result = sweeps_plan.run_sweep(spark, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"),
-                                   work_dir(spark, "sweep"), chunk_size=CHUNK_SIZE)
+def attendance_chunked_sweep(spark: SparkSession, root: str, store: loads.Store | None = None) -> DataFrame:
+    """A full chunked attendance sweep, from scratch or from where the one in ``store`` stopped: its log rows."""
+    result = sweeps_plan.run_sweep(store or _store(spark, "sweep"), read_table(spark, root, "users"),
+                                   read_table(spark, root, "user_attendance"), chunk_size=CHUNK_SIZE)
     return result.log_rows
 
 
 def attendance_sweep_resume(spark: SparkSession, root: str) -> DataFrame:
     """Resume the sweep recorded in the landed sweep log: the log rows appended."""
-    result = sweeps_plan.run_sweep(spark, read_table(spark, root, "users"), read_table(spark, root, "user_attendance"),
-                                   work_dir(spark, "sweep_resume"), chunk_size=CHUNK_SIZE,
+    result = sweeps_plan.run_sweep(_store(spark, "sweep_resume"), read_table(spark, root, "users"),
+                                   read_table(spark, root, "user_attendance"), chunk_size=CHUNK_SIZE,
                                    prior_log=read_table(spark, root, "sweep_log"))
     return result.log_rows
 

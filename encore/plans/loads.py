@@ -162,11 +162,12 @@ def user_load(store: Store, users: DataFrame, attendance_rows: DataFrame, wanted
     numeric_users = attendance.with_numeric_uid(users).join(wanted.select("uid"), "uid", "left_semi")
     fetched = materialize(_fetch_current(attendance_rows, wanted))
     user_target = store.read_or_empty("users", numeric_users)
-    store.replace("users", merge.upsert(user_target, numeric_users, ["uid"], "loaded_at"))
     att_target = store.read_or_empty("user_attendance", fetched)
     replaced = merge.replace_groups(att_target, fetched, ["uid"], "loaded_at", ["showid"],
                                     refreshed=wanted.select("uid") if refreshed else None)
-    store.replace("user_attendance", replaced)
+    upserted = merge.upsert(user_target, numeric_users, ["uid"], "loaded_at")
+    sinks.replace_tables({store.name("users"): (upserted, store.folder("users")),
+                          store.name("user_attendance"): (replaced, store.folder("user_attendance"))})
     return fetched
 
 

@@ -9,9 +9,11 @@ retried chunk is idempotent), and a third appends the wave's log rows, one
 per chunk.
 
 A log row is a chunk's commit marker.  The watermark of a sweep is the
-greatest ``chunk_end_uid`` logged under its start time, and readers take
-only chunk folders that have a log row, so data and watermark advance
-together and a killed run resumes after its last logged chunk.
+greatest ``chunk_end_uid`` logged under its start time, and only chunk
+folders that have a log row count, so data and watermark advance
+together and a killed run resumes after its last logged chunk.  When a run
+ends, its chunks are merged into the ``users`` and ``user_attendance`` tables
+that the daily load fills too; a run that was killed before leaves that to the next.
 
 Stopping follows the per-chunk rule: before each chunk, stop when
 ``max_chunks`` chunks ran or when elapsed time plus 1.5 times the last
@@ -38,10 +40,12 @@ from encore.operators import attendance, keys, merge
 from encore.operators.joins import materialize
 from encore.operators.sweeps import resume_state
 from encore.plans import sinks
+from encore.plans.loads import Store, utc_now
 from encore.sources.tables import LANDED_SCHEMAS
 
 LOG_SCHEMA = LANDED_SCHEMAS["sweep_log"]
-SWEEP_FORMAT = "%Y%m%dT%H%M%S%f"
+#: The cursor of chunks that were merged into the tables, apart from that of the daily load.
+MERGED = "swept_chunks"
 
 
 @dataclass
@@ -49,16 +53,15 @@ class SweepResult:
     log_rows: DataFrame          # the log rows this run appended
     completed: bool              # whether the sweep finished in this run
     watermark: int | None        # None once the sweep is complete
-
-
-def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    last_completed_at: dt.datetime | None = None  # of this sweep or an earlier one
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -97,31 +100,63 @@ def _chunk_of(bounds: list[tuple[int, int]]) -> Column:
     return expr.cast("bigint")
 
 
-def _write_chunks(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("chunk").parquet(path))
+def _write_chunks(df: DataFrame, sweep_at: dt.datetime, chunk: Column, path: str) -> None:
+    """Write rows to the folders of their sweep, named by its start in microseconds, and chunk."""
+    (df.withColumns({"sweep": F.unix_micros(F.lit(sweep_at)), "chunk": chunk})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("sweep", "chunk").parquet(path))
+
+
+def merge_chunks(store: Store) -> None:
+    """Merge the logged chunks that readers do not see yet into the tables of ``store``.
+
+    Users whose fetch returned nothing keep their rows.  Both tables switch together, and
+    merging a chunk again changes nothing.
+    """
+    spark = store.spark
+    recorded = F.unix_micros("recorded_at")
+    log = _read_log(spark, store.folder("_sweep/sweep_log")).where(recorded > int(store.load_cursor(MERGED) or 0))
+    last = log.agg(F.max(recorded)).first()[0]
+    if last is None:
+        return
+    logged = log.select(F.unix_micros("sweep_started_at").alias("sweep"), F.col("chunk_start_uid").alias("chunk")).dropna().distinct()
+
+    def swept(table: str) -> DataFrame:
+        fields = [f"{f.name} {'bigint' if f.name == 'uid' else f.dataType.simpleString()}" for f in LANDED_SCHEMAS[table]]
+        rows = spark.read.schema(", ".join([*fields, "sweep bigint", "chunk bigint"])).parquet(store.folder(f"_sweep/{table}"))
+        return rows.join(logged, ["sweep", "chunk"], "left_semi").drop("sweep", "chunk")
+
+    if not logged.isEmpty():
+        people, rows = swept("users"), swept("user_attendance")
+        sinks.replace_tables({
+            store.name("users"): (merge.upsert(store.read_or_empty("users", people), people, ["uid"], "loaded_at"), store.folder("users")),
+            store.name("user_attendance"): (merge.replace_groups(store.read_or_empty("user_attendance", rows), rows, ["uid"], "loaded_at", ["showid"]),
+                                            store.folder("user_attendance")),
+        })
+    store.store_cursor(MERGED, str(last), utc_now())
 
 
 def run_sweep(
-    spark: SparkSession,
+    store: Store,
     users: DataFrame,
     attendance_rows: DataFrame,
-    state_dir: str,
     chunk_size: int = 500,
     max_chunks: int = 0,
     time_budget_minutes: float = 100.0,
     prior_log: DataFrame | None = None,
     wave_limit: int = 32,
     clock: Callable[[], float] = time.monotonic,
-    now: Callable[[], dt.datetime] = _utc_now,
+    now: Callable[[], dt.datetime] = utc_now,
 ) -> SweepResult:
-    """Run (or resume) a chunked sweep whose log and data live under ``state_dir``.
+    """Run (or resume) a chunked sweep over all users, and merge its chunks into the tables of ``store``.
 
     ``prior_log`` adds log rows written elsewhere (for example a landed log)
     to the state the run resumes from.  Returns the log rows appended here.
     """
-    base = state_dir.rstrip("/")
+    spark = store.spark
+    base = store.folder("_sweep")
     log_path = f"{base}/sweep_log"
+    merge_chunks(store)
     started_run = clock()
     run_started_at = now()
     key_df = materialize(keys.key_list(users))
@@ -143,7 +178,7 @@ def run_sweep(
         sinks.append_rows(spark.createDataFrame([(sweep_at, None, None, 0, True, now())], LOG_SCHEMA)
                           .coalesce(1), log_path)
         appended = _read_log(spark, log_path).where(F.col("recorded_at") >= F.lit(run_started_at))
-        return SweepResult(appended, True, None)
+        return SweepResult(appended, True, None, run_started_at)
 
     source_path = f"{base}/_source/{int(time.time() * 1e6)}"
     # Only users not yet swept are written, so a resumed sweep rewrites only its tail.
@@ -153,11 +188,11 @@ def run_sweep(
      .write.parquet(source_path))
     source = spark.read.parquet(source_path)
     listed = attendance.with_numeric_uid(users)
-    sweep_dir = f"sweep={sweep_at.strftime(SWEEP_FORMAT)}"
 
     done = 0
     per_chunk: float | None = None
     completed = False
+    last_completed_at = state["last_sweep_completed_at"]
     while done < len(plan):
         k = wave_size(done, max_chunks, clock() - started_run, per_chunk, budget, wave_limit)
         if k == 0:
@@ -169,9 +204,9 @@ def run_sweep(
             raise RuntimeError(f"sweep watermark did not advance past {watermark}")
         chunk = _chunk_of([(a, b) for a, b, _, _ in wave])
         rows = attendance.current_attendance(source.where(F.col("uid").between(lo, hi)))
-        _write_chunks(rows.withColumn("chunk", chunk), f"{base}/user_attendance/{sweep_dir}")
+        _write_chunks(rows, sweep_at, chunk, f"{base}/user_attendance")
         people = merge.latest_per_key(listed.where(F.col("uid").between(lo, hi)), ["uid"], "loaded_at")
-        _write_chunks(people.withColumn("chunk", chunk), f"{base}/users/{sweep_dir}")
+        _write_chunks(people, sweep_at, chunk, f"{base}/users")
         stamp = now()
         entries = [(sweep_at, a, b, n, final, stamp) for a, b, n, final in wave]
         sinks.append_rows(spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1), log_path)
@@ -181,22 +216,8 @@ def run_sweep(
         if wave[-1][3]:
             completed = True
             watermark = None
+            last_completed_at = stamp
             break
+    merge_chunks(store)
     appended = _read_log(spark, log_path).where(F.col("recorded_at") >= F.lit(run_started_at))
-    return SweepResult(appended, completed, watermark)
-
-
-def chunk_rows(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """Every logged chunk's rows a sweep under ``state_dir`` wrote to ``table``.
-
-    ``table`` is ``users`` or ``user_attendance``.  Chunk folders without a log
-    row (a wave killed before its log append) are ignored.
-    """
-    base = state_dir.rstrip("/")
-    data = spark.read.parquet(f"{base}/{table}")
-    logged = _read_log(spark, f"{base}/sweep_log").where(F.col("chunk_start_uid").isNotNull()).select(
-        F.date_format("sweep_started_at", "yyyyMMdd'T'HHmmssSSSSSS").alias("sweep"),
-        F.col("chunk_start_uid").alias("chunk"),
-    ).distinct()
-    keyed = data.withColumn("sweep", F.col("sweep").cast("string")).withColumn("chunk", F.col("chunk").cast("bigint"))
-    return keyed.join(logged, ["sweep", "chunk"], "left_semi").drop("sweep", "chunk")
+    return SweepResult(appended, completed, watermark, last_completed_at)

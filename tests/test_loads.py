@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import keys, merge, sweeps
-from encore.plans import loads
-from encore.plans.sweep import chunk_rows, run_sweep, should_stop
+from encore.plans import loads, sweep
+from encore.plans.sweep import run_sweep, should_stop
 from encore.sources.tables import LANDED_SCHEMAS
 
 T0 = dt.datetime(2025, 1, 1)
@@ -27,6 +28,10 @@ def attendance_df(spark, rows):
     )
 
 
+def new_store(spark, folder):
+    return loads.Store(spark, f"test_{uuid.uuid4().hex}", folder)
+
+
 def test_keys_sort_numerically(spark):
     got = [r.uid for r in keys.sorted_keys(users_df(spark, ["10", "9", "2", "9"])).collect()]
     assert got == [2, 9, 10]
@@ -125,24 +130,26 @@ def _log(result):
 def test_sweep_chunks(spark, scratch):
     users = users_df(spark, ["1", "2", "9", "10", "11"])
     att = attendance_df(spark, [("1", "7", T0), ("11", "8", T0)])
-    res = run_sweep(spark, users, att, scratch, chunk_size=2)
+    store = new_store(spark, scratch)
+    res = run_sweep(store, users, att, chunk_size=2)
     assert _log(res) == [(1, 2, 2, False), (9, 10, 2, False), (11, 11, 1, True)]
     assert res.completed and res.watermark is None
-    got = sorted((r.uid, r.showid) for r in chunk_rows(spark, scratch, "user_attendance").collect())
+    got = sorted((r.uid, r.showid) for r in store.read("user_attendance").collect())
     assert got == [(1, "7"), (11, "8")]
 
 
 def test_sweep_exact_multiple(spark, scratch):
-    res = run_sweep(spark, users_df(spark, ["1", "2", "9", "10"]), attendance_df(spark, []), scratch, chunk_size=2)
+    res = run_sweep(new_store(spark, scratch), users_df(spark, ["1", "2", "9", "10"]), attendance_df(spark, []), chunk_size=2)
     assert _log(res) == [(1, 2, 2, False), (9, 10, 2, True)]
 
 
 def test_sweep_resume_matches_one_run(spark, scratch):
     users = users_df(spark, ["1", "2", "9", "10", "11"])
     att = attendance_df(spark, [("2", "7", T0), ("10", "8", T0)])
-    first = run_sweep(spark, users, att, scratch, chunk_size=2, max_chunks=1)
+    store = new_store(spark, scratch)
+    first = run_sweep(store, users, att, chunk_size=2, max_chunks=1)
     assert _log(first) == [(1, 2, 2, False)] and first.watermark == 2
-    rest = run_sweep(spark, users, att, scratch, chunk_size=2)
+    rest = run_sweep(store, users, att, chunk_size=2)
     assert _log(rest) == [(9, 10, 2, False), (11, 11, 1, True)]
     starts = {r.sweep_started_at for r in first.log_rows.collect()} | {r.sweep_started_at for r in rest.log_rows.collect()}
     assert len(starts) == 1
@@ -150,11 +157,11 @@ def test_sweep_resume_matches_one_run(spark, scratch):
 
 def test_sweep_nothing_left_and_no_keys(spark, scratch):
     log = spark.createDataFrame([(T0, 1, 10, 2, False, T0)], LANDED_SCHEMAS["sweep_log"])
-    res = run_sweep(spark, users_df(spark, ["1", "2"]), attendance_df(spark, []), scratch, chunk_size=2,
+    res = run_sweep(new_store(spark, scratch), users_df(spark, ["1", "2"]), attendance_df(spark, []), chunk_size=2,
                     prior_log=log)
     assert _log(res) == [(None, None, 0, True)]
     assert [r.sweep_started_at for r in res.log_rows.collect()] == [T0]
-    empty = run_sweep(spark, users_df(spark, []), attendance_df(spark, []), scratch + "/b", chunk_size=2)
+    empty = run_sweep(new_store(spark, scratch + "/b"), users_df(spark, []), attendance_df(spark, []), chunk_size=2)
     assert empty.log_rows.count() == 0
 
 
@@ -206,14 +213,43 @@ def test_sweep_laws_on_landed_tables(spark, scratch, sf0001):
     from encore.sources.tables import read_table
 
     users, att = read_table(spark, sf0001, "users"), read_table(spark, sf0001, "user_attendance")
-    whole = run_sweep(spark, users, att, f"{scratch}/whole", chunk_size=60)
-    part = run_sweep(spark, users, att, f"{scratch}/part", chunk_size=60, max_chunks=2, wave_limit=2)
-    rest = run_sweep(spark, users, att, f"{scratch}/part", chunk_size=60, wave_limit=3)
+    stores = [new_store(spark, f"{scratch}/{name}") for name in ("whole", "part")]
+    whole = run_sweep(stores[0], users, att, chunk_size=60)
+    part = run_sweep(stores[1], users, att, chunk_size=60, max_chunks=2, wave_limit=2)
+    rest = run_sweep(stores[1], users, att, chunk_size=60, wave_limit=3)
     assert _bounds(part.log_rows) + _bounds(rest.log_rows) == _bounds(whole.log_rows)
     assert rest.completed and not part.completed
     store = loads.Store(spark, "test_sweep_law_store", f"{scratch}/store")
     resync = loads.full_resync(store, users, att)
-    for folder in ("whole", "part"):
-        swept = chunk_rows(spark, f"{scratch}/{folder}", "user_attendance")
+    for target in stores:
+        swept = target.read("user_attendance")
         assert sorted(tuple(r) for r in swept.select(*resync.columns).collect()) == \
             sorted(tuple(r) for r in resync.collect())
+
+
+def test_sweep_updates_what_the_daily_load_filled(spark, scratch):
+    store = new_store(spark, scratch)
+    users = users_df(spark, ["1", "2", "3"])
+    loads.daily_user_load(store, users, attendance_df(spark, [("1", "10", T0), ("2", "11", T0)]))
+    later = attendance_df(spark, [("1", "12", T0 + dt.timedelta(days=1)), ("3", "13", T0)])
+    res = run_sweep(store, users, later, chunk_size=2)
+    # The fetch of user 2 brought nothing, so its rows stay.
+    assert sorted((r.uid, r.showid) for r in store.read("user_attendance").collect()) == [(1, "12"), (2, "11"), (3, "13")]
+    assert store.load_cursor("daily_uid") == "3" and res.last_completed_at is not None
+
+
+def test_killed_sweep_keeps_its_logged_chunks_in_any_time_zone(spark, scratch, monkeypatch):
+    store = new_store(spark, scratch)
+    users = users_df(spark, ["1", "2", "3"])
+    rows = attendance_df(spark, [("1", "10", T0), ("2", "11", T0), ("3", "12", T0)])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        with monkeypatch.context() as patch:
+            patch.setattr(sweep, "merge_chunks", lambda _: None)  # as if killed before the merge
+            run_sweep(store, users, rows, chunk_size=1, max_chunks=2)
+        assert not store.exists("user_attendance")
+        rest = run_sweep(store, users, rows.limit(0), chunk_size=1)
+        assert _log(rest) == [(3, 3, 1, True)]
+        assert sorted((r.uid, r.showid) for r in store.read("user_attendance").collect()) == [(1, "10"), (2, "11")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
