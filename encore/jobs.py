@@ -124,7 +124,7 @@ def song_slot_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_shows(spark: SparkSession, root: str) -> DataFrame:
     """Running order of the three newest valid dates."""
-    return setlist.recent_shows(_report(spark, root))
+    return setlist.recent_shows(_valid(spark, root))
 
 
 def song_name_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -167,9 +167,11 @@ def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("show_date").desc_nulls_last(), F.col("position").asc_nulls_last())
 
 
-def recent_shows(report: DataFrame, n: int = 3) -> DataFrame:
-    """Date, position and set of every reported row among the ``n`` newest dates."""
-    return sort_report(report.where(F.col("shows_ago") < n)).select("show_date", "position", "_set")
+def recent_shows(valid: DataFrame, n: int = 3) -> DataFrame:
+    """Date, position and set of every valid row with an id on the ``n`` newest valid dates."""
+    newest = valid.select("show_date").dropna().distinct().orderBy(F.col("show_date").desc()).limit(n)
+    rows = valid.where(F.col("unique_id").isNotNull()).join(F.broadcast(newest), "show_date")
+    return sort_report(rows).select("show_date", "position", "_set")
 
 
 def _names(col: str = "song"):
