@@ -203,15 +203,13 @@ def song_last_played(valid: DataFrame) -> DataFrame:
 def song_slot_stats(report: DataFrame) -> DataFrame:
     """Per song: overall figures and, for each slot, ever/last/first/count/gap.
 
-    ``report`` is the dated valid rows (``dated_rows``); only those with a song
-    id take part, and the slot flags are taken over exactly those rows.  Runs
-    as one aggregation.  Gap falls as date rises, so the gap at the newest
-    flagged date is the least flagged ``shows_ago``.
+    ``report`` is the dated valid rows (``dated_rows``).  The slot flags are taken
+    over all of them, so a row without a song id can open a set; only songs with
+    an id are reported.  Runs as one aggregation.  Gap falls as date rises, so the
+    gap at the newest flagged date is the least flagged ``shows_ago``.
     """
-    rows = report.where(F.col("song_id").isNotNull()).select(
-        "unique_id", "show_id", "song_id", "song", "_set", "position", "show_date", "shows_ago"
-    )
-    flagged = slot_flags(rows)
+    rows = report.select("unique_id", "show_id", "song_id", "song", "_set", "position", "show_date", "shows_ago")
+    flagged = slot_flags(rows).where(F.col("song_id").isNotNull())
     aggs = [
         _names().alias("song"),
         F.count(F.lit(1)).alias("times_played"),
@@ -249,9 +247,8 @@ def song_name_variants(valid: DataFrame) -> DataFrame:
 def performance_with_song_stats(report: DataFrame, stats: DataFrame) -> DataFrame:
     """Each reported performance beside its song's statistics (inner join on song id).
 
-    The statistics have one row per song, bounded by the song catalogue, and
-    are broadcast only after a counted size check.  Their ``song`` (all names
-    of the id) is kept as ``song_names`` next to the performance's own name.
+    The statistics have one row per song.  Their ``song`` (all names of the id)
+    is kept as ``song_names`` next to the performance's own name.
     """
     side = stats.withColumnRenamed("song", "song_names")
     out = report.join(side, "song_id")

@@ -110,6 +110,16 @@ def test_all_null_flags_give_null_count(spark):
     assert r.is_show_opener is None and r.show_opener_count is None
 
 
+def test_row_without_song_id_can_open_a_set(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, None, "x", "2", 4, D(2020, 1, 1), 0), (2, 1, 5, "y", "2", 5, D(2020, 1, 1), 0)],
+        "unique_id int, show_id int, song_id int, song string, _set string, position int, show_date date, "
+        "shows_ago bigint",
+    )
+    stats = setlist.song_slot_stats(rows).collect()
+    assert [(r.song_id, r.is_second_set_opener, r.second_set_opener_count) for r in stats] == [(5, False, 0)]
+
+
 def test_era_bounds_inclusive_and_holes(spark):
     dates = spark.createDataFrame([(D(2000, 12, 31),), (D(2001, 6, 1),), (D(2002, 12, 31),), (D(2030, 1, 1),)],
                                   "show_date date")
