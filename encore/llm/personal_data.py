@@ -41,27 +41,47 @@ GENERATORS = {
 }
 KINDS = [*PATTERNS, *GENERATORS]
 
+#: Matches of a text that are gone through together.
+BLOCK_MATCHES = 256
 CONTEXT_CHARS = 24
 SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|credential|auth|api.?key|access.?key|private.?key)[^a-z]*$"
 NUMBER_WORDS = r"(?i)(social security|ssn|passport|account|iban|phone|tel|mobile|card|tax id)( number| no)?[^a-z]*$"
 
 
-def matches(text: Column, pattern: str, needed: str | None = None) -> Column:
-    """Every match, in order: ``value``, ``before`` (the text since the last match), ``start``, ``end``."""
+def in_blocks(items: Column) -> Column:
+    """An array as an array of arrays, each of up to ``BLOCK_MATCHES`` items."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK_MATCHES))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(BLOCK_MATCHES)))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def matches(text: Column, pattern: str, accepted: Callable[[Column, Column], Column], needed: str | None = None) -> Column:
+    """``start`` and ``end`` of the matches, in order, whose value and context (what stands before) are accepted.
+
+    Matches are gone through in blocks, so that texts with very many of them do not copy
+    what was found so far for every one.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     found = F.zip_with(values, F.slice(F.split(text, pattern, -1), 1, F.size(values)),
-                       lambda v, b: F.struct(v.alias("value"), b.alias("before")))
-    kind = "array<struct<value:string,before:string,start:bigint,end:bigint>>"
-    empty = F.array().cast(kind)
+                       lambda v, b: F.struct(v.alias("value"), F.length(b).alias("gap"), F.substring(b, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")))
+    empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
     def add(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["before"])
+        start = state["at"] + m["gap"]
         end = start + F.length(m["value"])
-        one = F.struct(m["value"].alias("value"), F.substring(m["before"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+        more = F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end"))))
+        return F.struct(end.alias("at"), F.when(accepted(m["value"], m["before"]), more).otherwise(state["found"]).alias("found"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found")), add, lambda s: s["found"])
-    return F.when(text.contains(needed), spans).otherwise(empty) if needed else F.when(text.rlike("[0-9]"), spans).otherwise(empty)
+    def add_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("found")), add)
+        return once(inner, lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")))
+
+    spans = F.aggregate(once(found, in_blocks), F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found")), add_block, lambda s: s["found"])
+    return F.when(text.contains(needed) if needed else text.rlike("[0-9]"), spans).otherwise(empty)
 
 
 def digits(value: Column) -> Column:
@@ -180,17 +200,17 @@ def spans(text: Column, model: SpanModel) -> Column:
 
     Chosen spans may overlap others; those of fixed formats are always there.
     """
-    def of_kind(kind: str, found: Column, accepted: Callable[[Column], Column]) -> Column:
-        return F.transform(F.filter(found, accepted), lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    def of_kind(kind: str, found: Column) -> Column:
+        return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
-    def fixed(kind: str) -> Callable[[Column], Column]:
-        return lambda m: valid(kind, m["value"])
+    def fixed(kind: str) -> Callable[[Column, Column], Column]:
+        return lambda value, before: valid(kind, value)
 
-    def chosen(m: Column) -> Column:
-        return model.margin(features(m["value"], m["before"])) > model.threshold
+    def chosen(value: Column, before: Column) -> Column:
+        return model.margin(features(value, before)) > model.threshold
 
-    found = [of_kind(k, matches(text, p, NEEDED.get(k)), fixed(k)) for k, p in PATTERNS.items()]
-    found += [of_kind(k, matches(text, p), chosen) for k, p in GENERATORS.items()]
+    found = [of_kind(k, matches(text, p, fixed(k), NEEDED.get(k))) for k, p in PATTERNS.items()]
+    found += [of_kind(k, matches(text, p, chosen)) for k, p in GENERATORS.items()]
     return F.concat(*found)
 
 
@@ -214,12 +234,23 @@ def redacted(text: Column, found: Column) -> Column:
     """The text with every span, or several that overlap, replaced by the first one's kind in brackets."""
     by_start = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
-    def add(state: Column, s: Column) -> Column:
-        end = -s["back"]
-        plain = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(s["start"] - state["at"], F.lit(0)).cast("int"))
-        mark = F.when(s["start"] >= state["at"], F.concat(plain, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], end).alias("at"), F.concat(state["out"], mark).alias("out"))
+    def part(of: Column, begin: Column, end: Column) -> Column:
+        return F.substring(of, (begin + 1).cast("int"), F.greatest(end - begin, F.lit(0)).cast("int"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        begin = state["at"]
+        region = part(text, begin, F.array_max(F.transform(block, lambda s: -s["back"])))
+
+        def within(piece: Column) -> Column:
+            def add(inner: Column, s: Column) -> Column:
+                plain = part(piece, inner["at"] - begin, s["start"] - begin)
+                mark = F.when(s["start"] >= inner["at"], F.concat(plain, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+                return F.struct(F.greatest(inner["at"], -s["back"]).alias("at"), F.concat(inner["out"], mark).alias("out"))
+
+            return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("out")), add)
+
+        return once(once(region, within), lambda s: F.struct(s["at"].alias("at"), F.concat(state["out"], s["out"]).alias("out")))
 
     rest = lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(found) > 0, F.aggregate(by_start, start, add, rest)).otherwise(text)
+    return F.when(F.size(found) > 0, F.aggregate(once(by_start, in_blocks), start, add_block, rest)).otherwise(text)

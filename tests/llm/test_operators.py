@@ -172,6 +172,17 @@ def test_personal_data_spans_and_redaction(spark, odd):
     assert found[11].clean == found[11].text and found[4].clean is None
 
 
+def test_personal_data_in_texts_with_very_many_matches(spark, scratch):
+    line = "é {} 12, 345 a{}@mail.example; "  # made up for the test
+    text = "".join(line.format(i, i) for i in range(20_000))
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch}/many")
+    found = personal_data.find(spark.read.parquet(f"{scratch}/many"), personal_data.train(personal_data.examples(spark)))
+    row = found.select("spans", personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).first()
+    pattern = re.compile(r"a[0-9]+@mail\.example")
+    assert [(s.start, s.end) for s in row.spans] == [m.span() for m in pattern.finditer(text)]
+    assert row.clean == pattern.sub("[EMAIL]", text)
+
+
 def test_languages_on_held_out_texts(spark):
     sounds = {"aa": "aeiounrt", "bb": "xyzkwqvj", "cc": "bcdfglmp"}
     rng = random.Random(4)
