@@ -34,18 +34,31 @@ PATTERNS = {
 }
 #: What a text must contain for a pattern to be tried at all.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
-#: Runs of at least 12 characters with a digit, and at least 9 digits with single separators.
+#: Runs of at least 12 characters with a digit.
+LONG_RUN = r"(?=[A-Za-z/+_-]*+[0-9])[A-Za-z0-9/+_-]{12,}+"
+#: Numbers are at least 9 digits with single separators, 5 to 8 that stand alone, or an area code in brackets and what follows it.
 GENERATORS = {
-    "secret": r"(?:\G|(?<![A-Za-z0-9/+_-]))(?=[A-Za-z/+_-]*+[0-9])[A-Za-z0-9/+_-]{12,}+",
-    "number": r"[0-9](?:[\x20./-]?[0-9]){8,}+",
+    "secret": rf"(?:\G|(?<![A-Za-z0-9/+_-])){LONG_RUN}",
+    "number": r"(?<![0-9])(?:[0-9]{1,3}[\x20.-]?)?\([0-9]{1,5}\)[\x20./-]{0,3}[0-9](?:[\x20./-]?[0-9]){4,}+"
+              r"|[0-9](?:[\x20./-]?[0-9]){8,}+|(?<![A-Za-z0-9])[0-9](?:[\x20./-]?[0-9]){4,}+(?![A-Za-z0-9])",
 }
 KINDS = [*PATTERNS, *GENERATORS]
+#: Words that a password or key follows, and what may stand between them and its opening quote.
+CREDENTIAL = "(?:password|passwd|pwd|secret|token|credential|auth|api.?key|access.?key|private.?key)"
+ASSIGNS = r"[\"'\]>)]{0,2}(?:\s{1,8}is)?\s{0,8}(?:(?<=[\s>])|[=:]>?\s{0,8})"
+#: Secrets of any form after such a word: all in quotes, or else up to a space or the end of the sentence.
+CREDENTIAL_VALUE = (rf"(?i)(?<=[\s=:>\"'])(?<={CREDENTIAL}{ASSIGNS}[\"']?)"
+                    r"(?:(?<=\")(?:[^\"\\\n]|\\.)++(?=\")|(?<=')(?:[^'\\\n]|\\.)++(?=')|[^\s\"'=:](?:[^\s.,;]|[.,;]++(?=[^\s.,;\"']))*+)")
 
 #: Matches of a text that are gone through together.
 BLOCK_MATCHES = 256
 CONTEXT_CHARS = 24
-SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|credential|auth|api.?key|access.?key|private.?key)[^a-z]*$"
-NUMBER_WORDS = r"(?i)(social security|ssn|passport|account|iban|phone|tel|mobile|card|tax id)( number| no)?[^a-z]*$"
+SECRET_WORDS = rf"(?i){CREDENTIAL}( is)?[^a-z]*$"
+NUMBER_WORDS = r"(?i)(social security|ssn|passport|account|iban|phone|\btel|mobile|\bfax|\bcard|tax id)(\W+(number|no))?( is)?[^a-z]*$"
+#: Values that only say something about a credential.
+STOCK_WORDS = r"(?i)^(none|null|nil|true|false|yes|no|required|optional|missing|invalid|incorrect|expired|string|str|text|bool|int|the|an?|your|my|this|it)$"
+#: An area code in brackets; years and issue numbers are no area codes.
+AREA_CODE = r"^([0-9]{1,3}[\x20.-]?)?\(0[0-9]*\)|^(1[\x20.-]?)?\([0-9]{2,3}\)"
 
 
 def in_blocks(items: Column) -> Column:
@@ -59,10 +72,10 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def matches(text: Column, pattern: str, accepted: Callable[[Column, Column], Column], needed: str | None = None) -> Column:
+def matches(text: Column, pattern: str, accepted: Callable[[Column, Column], Column], possible: Column) -> Column:
     """``start`` and ``end`` of the matches, in order, whose value and context (what stands before) are accepted.
 
-    Matches are gone through in blocks, so that texts with very many of them do not copy
+    Texts without ``possible`` matches are not searched.  Matches are gone through in blocks, so that texts with very many of them do not copy
     what was found so far for every one.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -81,7 +94,7 @@ def matches(text: Column, pattern: str, accepted: Callable[[Column, Column], Col
         return once(inner, lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")))
 
     spans = F.aggregate(once(found, in_blocks), F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found")), add_block, lambda s: s["found"])
-    return F.when(text.contains(needed) if needed else text.rlike("[0-9]"), spans).otherwise(empty)
+    return F.when(possible, spans).otherwise(empty)
 
 
 def digits(value: Column) -> Column:
@@ -120,7 +133,10 @@ def features(value: Column, before: Column) -> dict[str, Column]:
         "separated": flag(value.rlike("[^0-9A-Za-z]")),
         "secret_word": flag(before.rlike(SECRET_WORDS)),
         "number_word": flag(before.rlike(NUMBER_WORDS)),
-        "assigned": flag(before.rlike("[=:][\\s\"']*$")),
+        "assigned": flag(before.rlike("[=:]>?[\\s\"']*$")),
+        "stock_word": flag(value.rlike(STOCK_WORDS)),
+        "call": flag(value.rlike(r"[(\[]\S*[)\]]$")),
+        "area_code": flag(value.rlike(AREA_CODE)),
     }
 
 
@@ -144,30 +160,34 @@ class SpanModel:
         return reduce(lambda a, b: a + b, [F.lit(w) * column(t) for t, w in zip(self.trees, self.weights)])
 
 
-#: Made-up lines around values that a rule fills in: {h} hexadecimal, {c} capitals and digits, {d} digits.
+#: Made-up lines around values that a rule fills in: {h} hexadecimal, {c} capitals and digits, {d} digits, {l} letters.
 EXAMPLES = {
     "secret": ['password={h:18}', 'token = "{h:40}"', "{c:20}", "api_key: {h:32}", "secret={c:24}", 'auth token "{c:28}"', "access key {c:20}",
-               "account number {d:11}", "passport {d:9}", "phone {d:10}", "ssn: {d:9}"],
+               "account number {d:11}", "passport {d:9}", "phone {d:10}", "ssn: {d:9}",
+               "password: {l:6}2", "password={c:8}&3", "password: {l:7}-horse-battery", 'pwd = "{l:9}"', "secret: {l:5}", "the password is {l:6}7", "password {l:5}42!",
+               "pwd: {d:4}", "({d:3}) 010-1234", "call ({d:3}) 010-1234", "phone: ({d:3}) 010-1234", "tel (0{d:3}) 12345", "tel {d:3}-0123", "phone: {d:7}", "tel. {d:5}"],
     "plain": ["commit {h:40}", "page {d:12}", "order {d:10}", "checksum {h:32}", "version {d:9}", "isbn {d:13}", "file-{d:12}", "in {d:14} steps",
-              "see chapter-{d:3}-of-the-book", "room-{d:2}-and-the-old-hall", "part {h:16}"],
+              "see chapter-{d:3}-of-the-book", "room-{d:2}-and-the-old-hall", "part {h:16}",
+              "the password {l:5}", "a secret {l:9}", "token {l:3}", "the password is {l:8}", "auth {l:6}-based", "token {d:1}", "password: {l:0}required", "token = {l:0}None",
+              "password = {l:6}()", "token: {l:0}string", "secret = {l:4}(name)", "{d:3}-0123", "on {d:4}-01-15", "in {d:5} steps", "{d:2}(3) 145-167", "(1{d:3}) 123-145"],
 }
 
 
 def examples(spark: SparkSession, each: int = 60) -> DataFrame:
     """``each`` rows of every made-up line: ``before``, ``value``, ``label`` and ``held_out``."""
-    rows = spark.range(each).repartition(1)
     out = []
     for label, lines in EXAMPLES.items():
         for number, line in enumerate(lines):
             head, kind, size, tail = re.match(r"(.*?)\{(.):(\d+)\}(.*)", line).groups()
             noise = F.sha2(F.concat_ws("/", F.lit(label), F.lit(number), "id"), 256)
-            filled = {"h": noise, "c": F.translate(F.upper(noise), "012345", "GKMQWZ"), "d": F.translate(noise, "abcdef", "012345")}[kind]
-            stem = re.search(r"[A-Za-z0-9/+_-]*-$", head)
+            filled = {"h": noise, "c": F.translate(F.upper(noise), "012345", "GKMQWZ"), "d": F.translate(noise, "abcdef", "012345"),
+                      "l": F.translate(noise, "0123456789", "ghijklmnop")}[kind]
+            stem = re.search(r"([A-Za-z0-9/+_-]*-|\([01]?)$", head)
             before = head[: stem.start()] if stem else head
             value = F.concat(F.lit(stem[0] if stem else ""), F.substring(filled, 1, int(size)), F.lit(tail.strip('"')))
-            out.append(rows.select(F.lit(before).alias("before"), value.alias("value"),
-                                   F.lit(float(label == "secret")).alias("label"), (F.col("id") % 4 == 0).alias("held_out")))
-    return reduce(DataFrame.union, out).coalesce(1)
+            out.append(F.struct(F.lit(before).alias("before"), value.alias("value"), F.lit(float(label == "secret")).alias("label")))
+    rows = spark.range(0, each, 1, 1).select((F.col("id") % 4 == 0).alias("held_out"), F.explode(F.array(*out)).alias("line"))
+    return rows.select("line.*", "held_out")
 
 
 def as_tuples(lines: list[str]):
@@ -189,7 +209,7 @@ def train(labelled: DataFrame, false_alarms: float = 0.01) -> SpanModel:
     model: GBTClassificationModel = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(table.filter("not held_out"))
     trees = [as_tuples(t.toDebugString.splitlines()[1:]) for t in model.trees]
     found = SpanModel(trees, list(model.treeWeights), 0.0)
-    held = rows.filter("held_out and label = 0").select(found.margin({n: F.col(n) for n in seen}).alias("m"))
+    held = table.filter("held_out and label = 0").select(found.margin({n: F.col(n) for n in seen}).alias("m"))
     limit = held.agg(F.percentile("m", F.lit(1 - false_alarms))).first()[0]
     table.unpersist()
     return SpanModel(found.trees, found.weights, max(0.0, limit))
@@ -207,10 +227,16 @@ def spans(text: Column, model: SpanModel) -> Column:
         return lambda value, before: valid(kind, value)
 
     def chosen(value: Column, before: Column) -> Column:
-        return model.margin(features(value, before)) > model.threshold
+        seen = features(value, before)
+        return once(F.struct(*[c.alias(n) for n, c in seen.items()]), lambda s: model.margin({n: s[n] for n in seen}) > model.threshold)
 
-    found = [of_kind(k, matches(text, p, fixed(k), NEEDED.get(k))) for k, p in PATTERNS.items()]
-    found += [of_kind(k, matches(text, p, chosen)) for k, p in GENERATORS.items()]
+    def chosen_once(value: Column, before: Column) -> Column:
+        return F.when(value.rlike(f"^{LONG_RUN}$"), False).otherwise(chosen(value, before))  # long runs have their own generator
+
+    numeric = text.rlike("[0-9]")
+    found = [of_kind(k, matches(text, p, fixed(k), text.contains(NEEDED[k]) if k in NEEDED else numeric)) for k, p in PATTERNS.items()]
+    found += [of_kind(k, matches(text, p, chosen, numeric)) for k, p in GENERATORS.items()]
+    found.append(of_kind("secret", matches(text, CREDENTIAL_VALUE, chosen_once, text.rlike(f"(?i){CREDENTIAL}"))))
     return F.concat(*found)
 
 

@@ -172,6 +172,21 @@ def test_personal_data_spans_and_redaction(spark, odd):
     assert found[11].clean == found[11].text and found[4].clean is None
 
 
+def cleaned(spark, texts):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = personal_data.find(docs, personal_data.train(personal_data.examples(spark)))
+    return [r.clean for r in found.orderBy("doc_id").select(personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()]
+
+
+def test_short_credentials_and_phone_numbers(spark):
+    clean = {  # credentials and numbers are made up for the test
+        "password: hunter2": "password: [SECRET]", "password=Tr0ub4dor&3": "password=[SECRET]", "password: correct-horse-battery": "password: [SECRET]",
+        '{"password": "two words", "n": "x"}': '{"password": "[SECRET]", "n": "x"}', "call (555) 010-1234 now": "call [NUMBER] now", "tel 555-0123": "tel [NUMBER]",
+    }
+    plain = ["the password reset page", "a secret garden", "password: required", "on 2024-01-15 there", "vol. 12(3) 145-167", "hotel 1234567"]
+    assert cleaned(spark, [*clean, *plain]) == [*clean.values(), *plain]
+
+
 def test_personal_data_in_texts_with_very_many_matches(spark, scratch):
     line = "é {} 12, 345 a{}@mail.example; "  # made up for the test
     text = "".join(line.format(i, i) for i in range(20_000))
