@@ -72,6 +72,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def ending(text: Column) -> Column:
+    """The last characters of a text, as many as count as context."""
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
 def matches(text: Column, pattern: str, accepted: Callable[[Column, Column], Column], possible: Column) -> Column:
     """``start`` and ``end`` of the matches, in order, whose value and context (what stands before) are accepted.
 
@@ -80,20 +85,23 @@ def matches(text: Column, pattern: str, accepted: Callable[[Column, Column], Col
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     found = F.zip_with(values, F.slice(F.split(text, pattern, -1), 1, F.size(values)),
-                       lambda v, b: F.struct(v.alias("value"), F.length(b).alias("gap"), F.substring(b, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")))
+                       lambda v, b: F.struct(v.alias("value"), F.length(b).alias("gap"), ending(b).alias("before"), ending(v).alias("ending")))
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("passed"), empty.alias("found"))
 
     def add(state: Column, m: Column) -> Column:
         start = state["at"] + m["gap"]
         end = start + F.length(m["value"])
         more = F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct(end.alias("at"), F.when(accepted(m["value"], m["before"]), more).otherwise(state["found"]).alias("found"))
+        return once(ending(F.concat(state["passed"], m["before"])), lambda before: F.struct(
+            end.alias("at"), ending(F.concat(before, m["ending"])).alias("passed"),
+            F.when(accepted(m["value"], before), more).otherwise(state["found"]).alias("found")))
 
     def add_block(state: Column, block: Column) -> Column:
-        inner = F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("found")), add)
-        return once(inner, lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")))
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), state["passed"].alias("passed"), empty.alias("found")), add)
+        return once(inner, lambda s: F.struct(s["at"].alias("at"), s["passed"].alias("passed"), F.concat(state["found"], s["found"]).alias("found")))
 
-    spans = F.aggregate(once(found, in_blocks), F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found")), add_block, lambda s: s["found"])
+    spans = F.aggregate(once(found, in_blocks), begin, add_block, lambda s: s["found"])
     return F.when(possible, spans).otherwise(empty)
 
 

@@ -187,6 +187,14 @@ def test_short_credentials_and_phone_numbers(spark):
     assert cleaned(spark, [*clean, *plain]) == [*clean.values(), *plain]
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    clean = {  # credentials and numbers are made up for the test
+        "my password is hunter2, ok": "my password is [SECRET], ok", "phone 0123456789, 0987654321": "phone [NUMBER], [NUMBER]",
+    }
+    assert cleaned(spark, clean) == list(clean.values())
+    assert cleaned(spark, ['OAUTH2_CLIENT_SECRET="0123456789abcdef01"'])[0].endswith('="[SECRET]"')
+
+
 def test_personal_data_in_texts_with_very_many_matches(spark, scratch):
     line = "é {} 12, 345 a{}@mail.example; "  # made up for the test
     text = "".join(line.format(i, i) for i in range(20_000))
