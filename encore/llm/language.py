@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NGRAM_SIZES = (2, 3, 4)
@@ -82,26 +82,41 @@ class LanguageFilter:
         return self.languages[best], float(share[best] / share.sum())
 
 
+def drawn(known: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """Distinct texts of each ``lang``: those with the ``per_language`` smallest hashes, or all if there are fewer."""
+    hashed = known.withColumn("hash", F.xxhash64("text", F.lit(seed)))
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[str, np.ndarray] = {}
+        for batch in batches:
+            langs = batch.column(0).dictionary_encode()
+            codes, hashes = langs.indices.to_numpy(), batch.column(1).to_numpy()
+            for code, lang in enumerate(langs.dictionary.to_pylist()):
+                least[lang] = np.union1d(least.get(lang, hashes[:0]), hashes[codes == code])[:per_language]
+        for lang, hashes in least.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(hashes), pa.string()), pa.array(hashes)], names=["lang", "hash"])
+
+    least = hashed.select("lang", "hash").mapInArrow(smallest, "lang string, hash bigint").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    last = least.withColumn("place", place).filter(F.col("place") <= per_language).groupBy("lang").agg(F.max("hash").alias("last"))
+    return hashed.join(F.broadcast(last), "lang").filter("hash <= last").select("lang", "text").distinct()
+
+
 def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 2_000,
           seed: int = 7, typical: float = 1.0) -> LanguageFilter:
-    """A filter from labelled texts: about ``per_language`` whole texts of each language, drawn by hash.
+    """A filter from labelled texts: up to ``per_language`` whole, distinct texts of each language, drawn by hash.
 
     An n-gram belongs to a language if it is at least ``typical`` times as frequent there as
     on average over the languages.  Rows without a text or a language are not used.  At most
     63 languages are told apart.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
     if len(languages) > 63:
         raise ValueError(f"{len(languages)} languages; the filter holds 63")
     masks = np.zeros(CELLS, np.uint64)
     if not languages:
         return LanguageFilter([], masks, np.zeros(0))
-    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) / 1e6
-    wanted = F.lit(False)
-    for lang, n in sizes.items():
-        wanted |= (F.col("lang") == lang) & (drawn < per_language / n)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +128,7 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
                     grams, n = np.unique(np.concatenate(found), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
-    counts = known.filter(wanted).mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    counts = drawn(known, per_language, seed).mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     found = counts.toArrow()
     code = np.searchsorted(languages, np.array(found["lang"].to_pylist(), dtype=object).astype(str)) if len(found) else np.zeros(0, int)
     gram, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy().astype(float)

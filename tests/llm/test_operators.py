@@ -217,6 +217,14 @@ def test_languages_on_held_out_texts(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und" and found[902].lang_pred == "bb"
 
 
+def test_languages_of_many_copies(spark):
+    rows = [("aa", "aeio unrt aeio")] * 3000 + [("bb", f"xyzk wqvj {'xyzkwqvj'[i % 8] * 3}") for i in range(3000)]
+    model = language.learn(spark.createDataFrame(rows, "lang string, text string"), per_language=1)
+    assert [model.predict(t)[0] for t in ("aeio unrt", "xyzk wqvj")] == ["aa", "bb"]
+    once = language.learn(spark.createDataFrame(sorted(set(rows)), "lang string, text string"), per_language=1)
+    assert (model.masks == once.masks).all()
+
+
 def test_url_rules_and_classifier(spark):
     urls = {"http://a.example.org/es/1": "block", "http://example.org/en/1#x": "block", "https://EXAMPLE.org/en/2": "allow", "http://w.com/fr/": "allow",
             "http://w.com/de/5?q": "block", "http://free-casino-slots.example.net/win": "block", "http://school.example.net/lessons": "allow", "nothing": None, None: None}
