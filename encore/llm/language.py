@@ -62,19 +62,22 @@ def cells(hashes: np.ndarray) -> list[np.ndarray]:
 @dataclass
 class LanguageFilter:
     languages: list[str]
-    masks: np.ndarray  #: one cell each, a bit per language
+    masks: np.ndarray  #: rows of cells with a bit per language; each row holds as many languages as its words have bits
     by_chance: np.ndarray  #: per language, the share of unknown n-grams that the filter lets through
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its share of the evidence; ``und`` without letters."""
         hits, total = np.zeros(len(self.languages)), 0
+        bits = np.iinfo(self.masks.dtype).bits
         for grams in ngrams(text):
             first, *others = cells(grams)
-            mask = self.masks[first]
-            for other in others:
-                mask &= self.masks[other]
             total += len(grams)
-            hits += [np.count_nonzero(mask & mask.dtype.type(1 << i)) for i in range(len(self.languages))]
+            for row, masks in enumerate(self.masks):
+                mask = masks[first]
+                for other in others:
+                    mask &= masks[other]
+                part = slice(row * bits, (row + 1) * bits)
+                hits[part] += [np.count_nonzero(mask & mask.dtype.type(1 << i)) for i in range(len(hits[part]))]
         if not total or not self.languages:
             return UNKNOWN, 0.0
         share = np.maximum((hits / total - self.by_chance) / (1 - self.by_chance), 1e-9)
@@ -107,14 +110,11 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     """A filter from labelled texts: up to ``per_language`` whole, distinct texts of each language, drawn by hash.
 
     An n-gram belongs to a language if it is at least ``typical`` times as frequent there as
-    on average over the languages.  Rows without a text or a language are not used.  At most
-    63 languages are told apart.
+    on average over the languages.  Rows without a text or a language are not used.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     languages = sorted(r.lang for r in known.select("lang").distinct().collect())
-    if len(languages) > 63:
-        raise ValueError(f"{len(languages)} languages; the filter holds 63")
-    masks = np.zeros(CELLS, np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), CELLS), np.uint64)
     if not languages:
         return LanguageFilter([], masks, np.zeros(0))
 
@@ -137,9 +137,9 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     mean = np.bincount(inverse, share)[inverse] / len(languages) if len(found) else share
     member = share >= typical * mean
     for cell in cells(gram[member]):
-        np.bitwise_or.at(masks, cell, np.uint64(1) << code[member].astype(np.uint64))
-    filled = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(languages))]) / CELLS
-    smallest = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
+        np.bitwise_or.at(masks, (code[member] // 64, cell), np.uint64(1) << (code[member] % 64).astype(np.uint64))
+    filled = np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(languages))]) / CELLS
+    smallest = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= np.iinfo(t).bits), np.uint64)
     return LanguageFilter(languages, masks.astype(smallest), filled**LOOKUPS)
 
 

@@ -225,6 +225,12 @@ def test_languages_of_many_copies(spark):
     assert (model.masks == once.masks).all()
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    words = {f"l{i:03}": "".join(chr(0x4E00 + 10 * i + k) for k in range(8)) for i in range(130)}
+    model = language.learn(spark.createDataFrame(list(words.items()), "lang string, text string"))
+    assert {lang: model.predict(text)[0] for lang, text in words.items()} == {lang: lang for lang in words}
+
+
 def test_url_rules_and_classifier(spark):
     urls = {"http://a.example.org/es/1": "block", "http://example.org/en/1#x": "block", "https://EXAMPLE.org/en/2": "allow", "http://w.com/fr/": "allow",
             "http://w.com/de/5?q": "block", "http://free-casino-slots.example.net/win": "block", "http://school.example.net/lessons": "allow", "nothing": None, None: None}
