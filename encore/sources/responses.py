@@ -3,8 +3,8 @@
 Each landed row is one HTTP attempt: ``(response_id, uid, requested_at,
 attempt, status_code, body)``.  A response is *good* when its status is 200
 and its body is one complete JSON object whose member ``data`` is an array.
-White space around the object does not matter.  Bodies are parsed once, and
-every record field is read as text, so ``1`` and ``"1"`` both give ``'1'`` and
+White space around the object does not matter.  A body is parsed once, below
+any filter on what it holds, and every record field is read as text, so ``1`` and ``"1"`` both give ``'1'`` and
 escaped and raw Unicode give the same text.  A failed fetch never looks like
 an empty one: an error object, an HTML page or a cut-off body gives a NULL
 ``data``, while an empty history is an empty array.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore import concert
 from encore.functions.casts import utc_day
+from encore.functions.columns import once
 
 
 def whole_object(body: Column) -> Column:
@@ -25,9 +26,11 @@ def whole_object(body: Column) -> Column:
     The parser stops after the first JSON value.  Set into a list before a zero, a body
     that is one whole object is followed by that zero and by nothing else.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    alone = (F.try_variant_get(listed, "$[1]", "string") == "0") & F.try_variant_get(listed, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    def first(listed: Column) -> Column:
+        alone = (F.try_variant_get(listed, "$[1]", "string") == "0") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+    return once(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), first)
 
 
 def data_list(body: Column, fields: list[str]) -> Column:
@@ -43,6 +46,17 @@ def parse_envelopes(responses: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("is_good", F.coalesce(good, F.lit(False)))
 
 
+def unnested(responses: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` beside ``record_index`` and ``_rec`` for every record of the good responses.
+
+    Responses without records leave an empty row behind, which goes after the bodies have
+    been parsed; a filter on the list itself would parse them a second time.
+    """
+    data = F.when(F.col("status_code") == 200, data_list(F.col("body"), concert.ATTENDANCE_FIELDS))
+    rows = responses.withColumn("data", data).select(*columns, F.posexplode_outer("data").alias("record_index", "_rec"))
+    return rows.where("record_index IS NOT NULL")
+
+
 def bad_responses(responses: DataFrame) -> DataFrame:
     """Responses that cannot deliver records, with the reason ``status`` or ``body``."""
     parsed = parse_envelopes(responses)
@@ -52,12 +66,7 @@ def bad_responses(responses: DataFrame) -> DataFrame:
 
 def envelope_unnest(responses: DataFrame) -> DataFrame:
     """One row per record of every good response, stamped with request uid and index."""
-    parsed = parse_envelopes(responses).where("is_good")
-    rows = parsed.select(
-        "response_id",
-        F.col("uid").try_cast("bigint").alias("request_uid"),
-        F.posexplode("data").alias("record_index", "_rec"),
-    )
+    rows = unnested(responses, "response_id", F.col("uid").try_cast("bigint").alias("request_uid"))
     return rows.select("response_id", "request_uid", "record_index",
                        *[F.col(f"_rec.{f}").alias(f) for f in concert.ATTENDANCE_FIELDS])
 
@@ -92,15 +101,13 @@ def fanout_records(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """The records of each requested uid's final good response.
 
     The final response ids come from the same aggregation as the outcomes and
-    are joined back to the parsed responses by their unique id.  With
+    are joined back to the responses by their unique id.  With
     ``with_time`` the response's ``requested_at`` is kept as ``fetched_at``.
     """
-    parsed = parse_envelopes(responses)
-    finals = _final_pick(parsed).where(F.col("_final").isNotNull()).select(
+    finals = _final_pick(parse_envelopes(responses)).where(F.col("_final").isNotNull()).select(
         F.col("_final.response_id").alias("response_id"), F.col("uid").alias("request_uid"))
-    chosen = parsed.join(finals, "response_id", "inner")
     extra = [F.col("requested_at").alias("fetched_at")] if with_time else []
-    rows = chosen.select("request_uid", *extra, F.posexplode("data").alias("record_index", "_rec"))
+    rows = unnested(responses.join(finals, "response_id", "inner"), "request_uid", *extra)
     return rows.select("request_uid", "record_index",
                        *[F.col(f"_rec.{f}").alias(f) for f in concert.ATTENDANCE_FIELDS],
                        *(["fetched_at"] if with_time else []))

@@ -44,3 +44,8 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("reviews" not in s and "setlistnotes" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(artist_name), EqualTo(artist_name,Quill Harbor)" in text
+
+
+def test_response_bodies_are_parsed_once(spark, sf0001):
+    plan = jobs.envelope_unnest(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
