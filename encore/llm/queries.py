@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, exact_copies, language, packing, personal_data, quality, repeats, simhash, token_counts, url_filter
+from encore.llm import bpe, exact_copies, infill, language, packing, personal_data, phrases, quality, repeats, simhash, token_counts, token_files, url_filter
 from encore.llm.encoders import tokenizer_path
+from encore.session import work_dir
 from encore.sources.tables import table_path
 
 #: Documents end with this id when they are packed.
@@ -104,3 +105,23 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     zero = F.lit(0).cast("long")
     return whole.join(cut, "key", "left").select("doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"),
                                                  F.coalesce("n_spans", zero).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def document_infills(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut and turned into a fill-in-the-middle text, with digests of that text and of the one restored from it."""
+    found = infill.transform(documents(spark, root))
+    restored = infill.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language that occur far more often than their parts would meet by chance."""
+    return phrases.collocations(documents(spark, root), least=100, top=2000)
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written to binary token files and read back: where each begins, its length and a checksum."""
+    folder = work_dir(spark, "token-files")
+    token_files.write(documents(spark, root), folder, tokenizer_path("word_bpe_49k.json"), END_ID)
+    found = token_files.read(token_files.index(spark, folder), folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

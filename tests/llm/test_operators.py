@@ -258,7 +258,8 @@ def test_pipeline_stages_take_odd_rows(spark, scratch, rows):
 
 
 @pytest.mark.parametrize("query", [queries.document_copies, queries.document_quality, queries.document_token_counts, queries.document_repeats,
-                                   queries.document_near_copies, queries.document_personal_data, queries.document_byte_pairs, queries.document_languages])
+                                   queries.document_near_copies, queries.document_personal_data, queries.document_byte_pairs, queries.document_languages,
+                                   queries.document_infills, queries.document_token_files])
 def test_queries_return_every_document(spark, sf0001, query):
     docs = queries.documents(spark, sf0001).count()
     rows = query(spark, sf0001)
