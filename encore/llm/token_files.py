@@ -4,11 +4,12 @@ A file is a row of records, and a record is one document's sequence in a frame::
 
     length of the sequence    8 bytes, unsigned
     checksum of the length    4 bytes
-    sequence                  1 or 0 (4 bytes; whether the document has an id), its id
-                              (8 bytes, signed), then 4 bytes, unsigned, for each token id
+    sequence                  1 or 0 (2 bytes; whether the document has an id), bytes per
+                              token id (2 bytes), the document's id (8 bytes, signed), then
+                              the token ids, unsigned
     checksum of the sequence  4 bytes
 
-All numbers are little-endian.  Checksums are CRC-32 values, rotated and shifted by a constant
+All numbers are little-endian.  Token ids take two bytes each where all of a document's fit.  Checksums are CRC-32 values, rotated and shifted by a constant
 so that data that holds checksums itself is not mistaken for a frame.
 
 Where each record begins stands in an index apart from the files.  It is a Parquet table, so
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.encoders import encoder
 
-HEAD, CHECK, DOCUMENT = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<Iq")
+HEAD, CHECK, DOCUMENT = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<HHq")
 #: Neighbouring records are fetched together up to about this many bytes.
 READ_BYTES = 8 << 20
 #: Rows per Arrow batch that a task gives back.
@@ -51,20 +52,24 @@ def checksum(data: bytes) -> int:
 
 
 def framed(doc: int | None, ids: bytes) -> bytes:
-    """The record of one document."""
-    sequence = DOCUMENT.pack(doc is not None, doc or 0) + ids
+    """The record of one document, with its token ids given in four bytes each."""
+    numbers = np.frombuffer(ids, "<u4")
+    if not len(numbers) or numbers.max() < 1 << 16:
+        numbers = numbers.astype("<u2")
+    sequence = DOCUMENT.pack(doc is not None, numbers.itemsize, doc or 0) + numbers.tobytes()
     length = struct.pack("<Q", len(sequence))
     return b"".join([length, CHECK.pack(checksum(length)), sequence, CHECK.pack(checksum(sequence))])
 
 
 def unframed(record: bytes) -> tuple[int | None, bytes]:
-    """Document id and token ids of a record; raises ``ValueError`` if it is damaged."""
+    """Document id and token ids (four bytes each) of a record; raises ``ValueError`` if it is damaged."""
     length, length_check = HEAD.unpack_from(record)
     sequence = record[HEAD.size : -CHECK.size]
     if length_check != checksum(record[:8]) or length != len(sequence) or CHECK.unpack(record[-CHECK.size :])[0] != checksum(sequence):
         raise ValueError("damaged record: lengths or checksums do not agree")
-    known, doc = DOCUMENT.unpack_from(sequence)
-    return doc if known else None, sequence[DOCUMENT.size :]
+    known, width, doc = DOCUMENT.unpack_from(sequence)
+    ids = np.frombuffer(sequence, f"<u{width}", offset=DOCUMENT.size).astype("<u4")
+    return doc if known else None, ids.tobytes()
 
 
 def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:

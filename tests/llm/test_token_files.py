@@ -16,7 +16,9 @@ NAME = "word_bpe_49k.json"
 
 def test_frames():
     record = token_files.framed(-5, b"\1\0\0\0")
-    assert struct.unpack_from("<Q", record)[0] == 16 and len(record) == 8 + 4 + 16 + 4
+    assert struct.unpack_from("<Q", record)[0] == 14 and len(record) == 8 + 4 + 14 + 4
+    large = struct.pack("<3I", 1, 65_536, 7)
+    assert token_files.unframed(token_files.framed(2, large)) == (2, large)
     assert token_files.unframed(record) == (-5, b"\1\0\0\0") and token_files.unframed(token_files.framed(None, b"")) == (None, b"")
     for i in range(len(record)):
         damaged = bytearray(record)
