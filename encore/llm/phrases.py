@@ -3,8 +3,8 @@
 Counts of word sequences are kept in weighted automata: a state stands for a sequence, its
 arcs for the words that can follow, its weight for how often the sequence occurs.
 
-1. Words are counted alone.  A phrase can only be frequent if all its words are, and a bit
-   set of fixed size remembers the frequent ones (some others pass; they only cost time).
+1. Words and pairs of neighbours are counted.  A phrase can only be frequent if all pairs in
+   it are, and a bit set of fixed size remembers those (some others pass; they only cost time).
 2. Each task builds the automaton of a block of texts, state by state, and writes the
    sequences that end in it, with what they weigh.
 3. Those are sorted and dealt out by ranges.  A task walks through its range in order and
@@ -30,9 +30,10 @@ from encore.session import work_dir
 LONGEST = 5
 #: Bytes of text whose automaton is built in one go.
 BLOCK_BYTES = 8 << 20
-#: Bits of the set of frequent words.
+#: Bits of the set of frequent pairs of words.
 BITS = 1 << 27
-SEED = 42
+#: The best phrases of a language are first found in so many parts of its phrases.
+PARTS = 64
 #: Stands between pieces of text; no UTF-8 text has this byte.
 STOP = b"\xff"
 #: Small letters for capital ones, one kind of space, and a stop for every sign that ends a piece.
@@ -60,63 +61,63 @@ def words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
                 rest, at = following, end
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``phrase`` (one word) and ``n``, its occurrences."""
+def pair_hashes(lang: str, numbers: np.ndarray, names: pa.Array) -> np.ndarray:
+    """A 64-bit hash for every two neighbouring words of a language; 0 if one of them is ``STOP``."""
+    import xxhash
+
+    seed = xxhash.xxh32_intdigest(lang)
+    word = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in names.to_pylist()), np.uint64, len(names))
+    word[pc.equal(names, STOP).to_numpy(zero_copy_only=False)] = 0
+    first, second = word[numbers[:-1]], word[numbers[1:]]
+    pair = (first ^ first >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + second
+    return np.where((first != 0) & (second != 0), pair, np.uint64(0))
+
+
+def counts(docs: DataFrame) -> DataFrame:
+    """``n`` occurrences of every word (``lang`` and ``phrase``) and of every pair of neighbours (``pair``, a hash)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, numbers, names, repeated, _ in words(batches):
-            n = np.bincount(numbers[repeated:], minlength=len(names))
+        for lang, numbers, names, earlier, _ in words(batches):
+            n = np.bincount(numbers[earlier:], minlength=len(names))
             use = (n > 0) & ~pc.equal(names, STOP).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * int(use.sum()), pa.string()), names.filter(pa.array(use)), pa.array(n[use], pa.int64())], names=["lang", "phrase", "n"])
+            pairs, times = np.unique(pair_hashes(lang, numbers[max(0, earlier - 1) :], names), return_counts=True)
+            pairs, times = pairs[pairs != 0], times[pairs != 0]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * int(use.sum()) + [None] * len(pairs), pa.string()),
+                                              pa.concat_arrays([names.filter(pa.array(use)), pa.nulls(len(pairs), pa.binary())]),
+                                              pa.concat_arrays([pa.nulls(int(use.sum()), pa.int64()), pa.array(pairs.view(np.int64))]),
+                                              pa.array(np.concatenate([n[use], times]), pa.int64())], names=["lang", "phrase", "pair", "n"])
 
-    counts = docs.mapInArrow(count, "lang string, phrase binary, n bigint")
-    return counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    found = docs.mapInArrow(count, "lang string, phrase binary, pair bigint, n bigint")
+    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "pair").agg(F.sum("n").alias("n"))
 
 
-def bit_set(frequent: DataFrame) -> np.ndarray:
-    """A set of ``BITS`` bits with one for every word, as 64-bit numbers; its size does not depend on ``frequent``."""
-    bit = F.pmod(F.xxhash64(F.concat("lang", F.lit("\t"), "phrase")), F.lit(BITS))
-    found = frequent.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow()
+def bit_set(pairs: DataFrame) -> np.ndarray:
+    """A set of ``BITS`` bits with one for every ``pair``, as 64-bit numbers; its size does not depend on ``pairs``."""
+    bit = F.col("pair").bitwiseAND(BITS - 1)
+    found = pairs.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(pair & 63))")).alias("bits")).toArrow()
     out = np.zeros(BITS // 64, np.int64)
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out.view(np.uint64)
 
 
-def passes(bits: np.ndarray, lang: str, names: pa.Array) -> np.ndarray:
-    """Which words are in the bit set."""
-    import xxhash
-
-    key = lang.encode() + b"\t"
-    at = np.fromiter((xxhash.xxh64_intdigest(key + w, SEED) % BITS for w in names.to_pylist()), np.int64, len(names))
-    return (bits[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool) & ~pc.equal(names, STOP).to_numpy(zero_copy_only=False)
-
-
-def automaton(numbers: np.ndarray, usable: np.ndarray, starts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def automaton(numbers: np.ndarray, follows: np.ndarray, starts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The sequences of 2 to ``LONGEST`` words that end in the automaton of a block, with their weights.
 
     States are made level by level, a level's states being the distinct pairs of a state
     before and a word after it.  A sequence starts at each of the first ``starts`` places, goes
-    on up to a word that is not ``usable``, and weighs one.  Returns rows of word numbers for
+    on as long as the next word ``follows``, and weighs one.  Returns rows of word numbers for
     each length.
     """
-    at = np.arange(starts)
-    at = at[usable[numbers[at]]]
-    state, path = numbers[at].astype(np.int64), np.arange(len(usable))[:, None]
-    for length in range(2, LONGEST + 2):
-        following = at + length - 1
-        inside = following < len(numbers)
-        more = np.zeros(len(at), bool)
-        if length <= LONGEST:
-            more[inside] = usable[numbers[following[inside]]]
-        if length > 2:
-            ends = np.bincount(state[~more], minlength=len(path))
-            yield path[ends > 0], ends[ends > 0]
-        if not more.any():
-            return
-        at = at[more]
-        arcs, state = np.unique(state[more] * len(usable) + numbers[at + length - 1], return_inverse=True)
-        path = np.concatenate([path[arcs // len(usable)], arcs[:, None] % len(usable)], axis=1)
+    size = int(numbers.max(initial=0)) + 1
+    at = np.flatnonzero(follows[:starts])
+    state, path = numbers[at].astype(np.int64), np.arange(size)[:, None]
+    for length in range(2, LONGEST + 1):
+        arcs, state = np.unique(state * size + numbers[at + length - 1], return_inverse=True)
+        path = np.concatenate([path[arcs // size], arcs[:, None] % size], axis=1)
+        more = follows[at + length - 1] if length < LONGEST else np.zeros(len(at), bool)
+        ends = np.bincount(state[~more], minlength=len(path))
+        yield path[ends > 0], ends[ends > 0]
+        at, state = at[more], state[more]
 
 
 def block_sequences(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -125,7 +126,10 @@ def block_sequences(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, numbers, names, _, later in words(batches):
-            for path, n in automaton(numbers, passes(shared.value, lang, names), len(numbers) - later):
+            pairs = pair_hashes(lang, numbers, names)
+            at = pairs & np.uint64(BITS - 1)
+            follows = np.append((shared.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool) & (pairs != 0), False)
+            for path, n in automaton(numbers, follows, len(numbers) - later):
                 parts = [names.take(pa.array(column)) for column in path.T]
                 joined = pc.binary_join_element_wise(*parts, b"", b" ")
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), joined, pa.array(n, pa.int64())], names=["lang", "words", "n"])
@@ -198,11 +202,12 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_col: s
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    single = saved(word_counts(texts), "words")
-    frequent = single.filter(F.col("n") >= least)
-    sequences = saved(block_sequences(texts, bit_set(frequent)), "sequences")
+    # Rare pairs are not needed again; all words are, for their total.
+    counted = saved(counts(texts).filter(F.col("pair").isNull() | (F.col("n") >= least)), "counts")
+    single = counted.filter("pair IS NULL").select("lang", "phrase", "n")
+    sequences = saved(block_sequences(texts, bit_set(counted.filter("pair IS NOT NULL"))), "sequences")
     found = saved(united(sequences, least), "phrases").withColumnRenamed("n", "a")
-    parts = found.select("lang", "phrase", "a").union(frequent)
+    parts = found.select("lang", "phrase", "a").union(single.filter(F.col("n") >= least))
 
     # A longer phrase that occurs as often as a part of it has an only one word longer part that does, too.
     words = F.split("phrase", " ")
@@ -217,8 +222,10 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_col: s
     exact = [F.col(c).cast("decimal(18,0)").alias(c) for c in ("a", "n", "l", "r")]  # products are exact up to 38 digits
     scored = cuts.select("lang", "phrase", "k", *exact).withColumn("score", F.expr("(1000 * a * n) div (l * r)"))
     worst = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    ranked = worst.withColumn("rank", place).filter(F.col("rank") <= top)
+    ranked = worst.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", place).filter(F.col("rank") <= top)
     numbers = {"rank": "rank", "a": "a", "l": "cut.l", "r": "cut.r", "n": "n", "score": "cut.score"}
     columns = {name: F.col(c).cast("bigint").alias(name) for name, c in numbers.items()}
     return ranked.select("lang", columns.pop("rank"), "phrase", *columns.values())
