@@ -33,7 +33,7 @@ PART_WINDOWS = (16, 1)
 #: Windows whose hashes are held at once.
 BLOCK = 1 << 20
 
-RUNS = "key bigint, at bigint, n int, digit bigint, place int, head bigint, tail bigint"
+RUNS = "key binary, at bigint, n int, digit bigint, place int, head bigint, tail bigint"
 COLUMNS = [c.split()[0] for c in RUNS.split(", ")]
 
 
@@ -93,9 +93,10 @@ def runs(data: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``key`` (the same for repeated rows), ``id`` and the text as ``data``."""
+    """``key`` (128 bits, the same for repeated rows), ``id`` and the text as ``data``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.xxhash64(F.col(id_col), text).alias("key"), F.col(id_col).alias("id"), text.cast("binary").alias("data"))
+    digest = F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("\n"), text))
+    return docs.select(F.unhex(digest).alias("key"), F.col(id_col).alias("id"), text.cast("binary").alias("data"))
 
 
 def table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -104,8 +105,9 @@ def table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+def batch(key: pa.Scalar, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """Rows of one text: its ``key`` beside the ``columns``."""
+    return pa.RecordBatch.from_arrays([pa.repeat(key, len(columns[0])), *(pa.array(c) for c in columns)], names=names)
 
 
 def anchors(source: DataFrame, window: int) -> DataFrame:
@@ -113,11 +115,11 @@ def anchors(source: DataFrame, window: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for key, data in zip(rows.column(0).to_pylist(), rows.column(1)):
+            for key, data in zip(rows.column(0), rows.column(1)):
                 for _, _, digit, *_ in runs(data.as_py(), window):
-                    yield batch([np.full(len(digit), key), digit], ["key", "digit"])
+                    yield batch(key, [digit], ["key", "digit"])
 
-    return source.filter(F.octet_length("data") >= window).select("key", "data").mapInArrow(find, "key bigint, digit bigint")
+    return source.filter(F.octet_length("data") >= window).select("key", "data").mapInArrow(find, "key binary, digit bigint")
 
 
 def shared_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -125,12 +127,12 @@ def shared_runs(texts: DataFrame, window: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for key, digits, data, rows_alike in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2), rows.column(3).to_pylist()):
+            for key, digits, data, rows_alike in zip(rows.column(0), rows.column(1), rows.column(2), rows.column(3).to_pylist()):
                 wanted = digits.values.to_numpy()
                 for at, n, digit, place, hashed in runs(data.as_py(), window):
                     use = np.isin(digit, wanted)
                     at, n = at[use], n[use]
-                    found = batch([np.full(len(at), key), at, n.astype(np.int32), digit[use], place[use].astype(np.int32),
+                    found = batch(key, [at, n.astype(np.int32), digit[use], place[use].astype(np.int32),
                                    hashed(at), hashed(at + n - 1)], COLUMNS)
                     yield from [found] * min(rows_alike, 2)  # a repeated row is enough to repeat its strings
 
@@ -160,11 +162,11 @@ def parted_runs(open_runs: DataFrame, texts: DataFrame, window: int, size: int)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for key, found, data in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2)):
+            for key, found, data in zip(rows.column(0), rows.column(1), rows.column(2)):
                 text = data.as_py()
                 columns = zip(*(parts(text, *run) for run in zip(*(c.to_pylist() for c in found.values.flatten()))))
                 columns = [np.concatenate(c) for c in columns]
-                yield batch([np.full(len(columns[0]), key), *columns], COLUMNS)
+                yield batch(key, columns, COLUMNS)
 
     return listed.join(texts.select("key", "data"), "key").select("key", "runs", "data").mapInArrow(find, RUNS)
 
@@ -194,7 +196,8 @@ def without_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
     folder = work_dir(docs.sparkSession, "repeats")
     source = keyed(docs, id_col, text_col)
     found = table(anchors(source, window), folder, "anchors")
-    shared = found.groupBy("digit").agg(F.count("*").alias("n")).filter("n > 1").select("digit")
+    # As a table of its own, it meets the anchors in a join whose crowded keys Spark splits.
+    shared = table(found.groupBy("digit").agg(F.count("*").alias("n")).filter("n > 1").select("digit"), folder, "shared")
     wanted = found.join(shared, "digit").groupBy("key").agg(F.collect_set("digit").alias("digits"))
     texts = source.select("key", "data").join(wanted, "key").groupBy("key").agg(
         F.first("data").alias("data"), F.first("digits").alias("digits"), F.count("*").alias("rows_alike"))
@@ -223,4 +226,4 @@ def without_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([pa.array([key.as_py()]), spans, pa.array([kept], pa.binary())], names=["key", "spans", "kept"])
 
     joined = covered.join(texts.select("key", "data"), "key").select("key", "runs", "data")
-    return joined.mapInArrow(cut, "key bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    return joined.mapInArrow(cut, "key binary, spans array<struct<start:bigint,end:bigint>>, kept binary")
