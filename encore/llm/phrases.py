@@ -29,7 +29,7 @@ from encore.session import work_dir
 #: Words in the longest phrase.
 LONGEST = 5
 #: Bytes of text whose automaton is built in one go.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Bits of the set of frequent pairs of words.
 BITS = 1 << 27
 #: The best phrases of a language are first found in so many parts of its phrases.
@@ -40,25 +40,37 @@ STOP = b"\xff"
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + STOP * 10)
 
 
+def blocks(texts: pa.Array) -> Iterator[bytes]:
+    """The texts one after another, each with ``STOP`` after it, in blocks that end once they have ``BLOCK_BYTES``."""
+    held, size = [], 0
+    for text in texts:
+        held += [text.as_py(), STOP]
+        size += len(held[-2])
+        if size >= BLOCK_BYTES:
+            yield b"".join(held)
+            held, size = [], 0
+    yield b"".join(held)
+
+
 def words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, int, int]]:
     """Language, word numbers and the words they stand for, block by block; ``STOP`` is a word here.
 
-    Blocks overlap by ``LONGEST - 1`` words.  The last numbers say how many words at the
+    Blocks of one text overlap by ``LONGEST - 1`` words.  The last numbers say how many words at the
     beginning are from the block before, and how many at the end are in the next one, too.
     """
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column(1).filter(pc.equal(langs.indices, code)).to_pylist()
-            data = STOP.join([*texts, b""]).translate(LETTERS).replace(STOP, b" \xff ")
-            at, rest = 0, []
-            while at < len(data):
-                end = data.find(b" ", at + BLOCK_BYTES)
-                end = len(data) if end < 0 else end
-                found = pa.array([*rest, *data[at:end].split()], pa.binary()).dictionary_encode()
-                following = found[-LONGEST + 1 :].to_pylist() if end < len(data) else []
-                yield lang, found.indices.to_numpy(), found.dictionary, len(rest), len(following)
-                rest, at = following, end
+            for block in blocks(batch.column(1).filter(pc.equal(langs.indices, code))):
+                data = block.translate(LETTERS).replace(STOP, b" \xff ")
+                at, rest = 0, []
+                while at < len(data):
+                    end = data.find(b" ", at + 2 * BLOCK_BYTES)
+                    end = len(data) if end < 0 else end
+                    found = pa.array([*rest, *data[at:end].split()], pa.binary()).dictionary_encode()
+                    following = found[-LONGEST + 1 :].to_pylist() if end < len(data) else []
+                    yield lang, found.indices.to_numpy(), found.dictionary, len(rest), len(following)
+                    rest, at = following, end
 
 
 def pair_hashes(lang: str, numbers: np.ndarray, names: pa.Array) -> np.ndarray:
