@@ -20,6 +20,7 @@ from encore.operators import attendance, keys, merge, quality, setlist, staging,
 from encore.operators.joins import materialize
 from encore.plans import build, loads, sinks
 from encore.plans import sweep as sweeps_plan
+from encore.plans.keyed import Change
 from encore.session import work_dir
 from encore.sources import eras as era_sources
 from encore.sources import responses
@@ -338,7 +339,7 @@ def attendance_fetch_load(spark: SparkSession, root: str) -> DataFrame:
     """
     rows, _ = responses.fetched_attendance(_responses(spark, root))
     store = _store(spark, "fetch_load")
-    store.replace("user_attendance", merge.replace_groups(rows.limit(0), rows, ["uid"], "loaded_at", ["showid"]))
+    store.keyed.merge({"user_attendance": loads.attendance_change(materialize(rows))})
     return store.read("user_attendance")
 
 
@@ -367,8 +368,8 @@ def attendance_response_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     store = _store(spark, "responses")
     rows = attendance.with_numeric_uid(read_table(spark, root, "user_attendance")).where(F.col("loaded_at") < F.lit(RESPONSES_SINCE))
-    store.replace("user_attendance", attendance.current_attendance(rows))
-    store.replace("user_attendance", responses.apply_responses(store.read("user_attendance"), read_table(spark, root, "load_responses")))
+    store.keyed.merge({"user_attendance": loads.attendance_change(materialize(attendance.current_attendance(rows)))})
+    store.keyed.merge({"user_attendance": Change(read_table(spark, root, "load_responses"), "uid", responses.apply_responses, spread="showid")})
     columns = ["uid", "showid", *[c for c in rows.columns if c not in ("uid", "showid", "loaded_at")], "loaded_at"]
     return store.read("user_attendance").select(*columns)
 

@@ -31,25 +31,6 @@ def sweep_status(log: DataFrame) -> DataFrame:
     return per_sweep.withColumn("last_full_sync_at", F.max("completed_at").over(running))
 
 
-def resume_state(log: DataFrame) -> dict:
-    """Where the next sweep run starts, from the log.
-
-    Returns ``sweep_started_at`` (None for a fresh sweep), ``watermark``
-    (-1 for a fresh sweep), ``chunks_completed`` and ``last_sweep_completed_at``.
-    Only the newest sweep's summary and one timestamp reach the driver.
-    """
-    status = sweep_status(log)
-    newest = status.orderBy(F.col("sweep_started_at").desc()).limit(1).collect()
-    last_done = status.agg(F.max("completed_at")).first()[0]
-    if not newest or newest[0]["completed"]:
-        return {"sweep_started_at": None, "watermark": -1, "chunks_completed": 0,
-                "last_sweep_completed_at": last_done}
-    row = newest[0]
-    wm = row["watermark_uid"]
-    return {"sweep_started_at": row["sweep_started_at"], "watermark": -1 if wm is None else int(wm),
-            "chunks_completed": int(row["chunks"]), "last_sweep_completed_at": last_done}
-
-
 def next_run_state(log: DataFrame) -> DataFrame:
     """The one row from which the next sweep run starts, also for an empty log.
 

@@ -1,8 +1,9 @@
 """Load plans: catalogue snapshots, cursor refreshes and user/attendance loads.
 
-A load reads landed rows, selects what is new, merges it into catalog tables
-and only then stores its cursor, so a failed run never advances a mark past
-rows it did not commit.  Cursors live in their own append-only table, apart
+A snapshot replaces a whole catalog table.  Other loads select what is new among the
+landed rows and merge it into keyed tables (``encore.plans.keyed``), where it costs
+what it changes; only then they store their cursor, so a failed run never advances a mark
+past rows it did not commit.  Cursors live in their own append-only table, apart
 from the sweep log, so a sweep never moves the daily cursor.
 
 In these plans the "fetch" of a user's attendance history is its current
@@ -24,6 +25,7 @@ from encore import concert
 from encore.operators import attendance, keys, merge
 from encore.operators.joins import materialize
 from encore.plans import sinks
+from encore.plans.keyed import Change, KeyedTables
 from encore.sources.responses import last_complete_run, records_of
 from encore.sources.tables import check_readable, read_table, schema_of
 
@@ -36,7 +38,10 @@ CURSOR_SCHEMA = T.StructType([
 
 @dataclass
 class Store:
-    """Where a load keeps its tables: a catalog database over a folder."""
+    """Where loads keep their tables: a catalog database over a folder, and keyed tables in it.
+
+    A later session that is given the same folder finds the keyed tables again.
+    """
 
     spark: SparkSession
     database: str
@@ -44,6 +49,7 @@ class Store:
 
     def __post_init__(self):
         sinks.ensure_database(self.spark, self.database, self.location)
+        self.keyed = KeyedTables(self.spark, self.folder("_keyed"))
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -52,17 +58,14 @@ class Store:
         return f"{self.location.rstrip('/')}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        return self.keyed.exists(table) or self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        return self.keyed.read(table) if self.keyed.exists(table) else self.spark.table(self.name(table))
 
     def replace(self, table: str, df: DataFrame) -> None:
         sinks.replace_table(df, self.name(table), self.folder(table))
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        return self.read(table) if self.exists(table) else like.limit(0)
-
     # Cursors: an append-only log of stored marks; the newest row is current.
     def load_cursor(self, cursor: str) -> str | None:
         path = self.folder("_cursors")
@@ -134,11 +137,12 @@ def cursor_refresh(store: Store, source: DataFrame, table: str, key: str, mark:
     the same rows into the same table and changes nothing.
     """
     selected = materialize(edited_after(source, mark, column))
-    target = store.read_or_empty(table, source)
-    t = target.withColumn("_at", edit_time(column))
-    s = selected.withColumn("_at", edit_time(column))
-    merged = merge.upsert(t, s, [key], "_at").drop("_at")
-    store.replace(table, merged)
+
+    def newest_edit(current: DataFrame, batch: DataFrame) -> DataFrame:
+        timed = [df.withColumn("_at", edit_time(column)) for df in (current, batch)]
+        return merge.upsert(*timed, [key], "_at").drop("_at")
+
+    store.keyed.merge({table: Change(selected, key, newest_edit)})
     newest = selected.agg(F.unix_seconds(F.max(edit_time(column)))).first()[0]
     reached = as_utc(mark) if newest is None else dt.datetime.fromtimestamp(newest, dt.timezone.utc)
     store.store_cursor(cursor, reached.replace(tzinfo=None).isoformat(sep=" "), now or utc_now())
@@ -151,23 +155,32 @@ def _fetch_current(attendance_rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return attendance.current_attendance(rows)
 
 
+def user_change(batch: DataFrame, within: tuple[int, int] | None = None) -> Change:
+    """Upsert users by uid, the newest listing winning."""
+    return Change(batch, "uid", lambda current, rows: merge.upsert(current, rows, ["uid"], "loaded_at"), within=within)
+
+
+def attendance_change(batch: DataFrame, refreshed: DataFrame | None = None, within: tuple[int, int] | None = None) -> Change:
+    """Replace the attendance of each user in ``batch`` by its newest fetch; ``refreshed`` users without one lose theirs."""
+
+    def replaced(current: DataFrame, rows: DataFrame) -> DataFrame:
+        return merge.replace_groups(current, rows, ["uid"], "loaded_at", ["showid"], refreshed=refreshed)
+
+    return Change(batch, "uid", replaced, spread="showid", also=refreshed, within=within)
+
+
 def user_load(store: Store, users: DataFrame, attendance_rows: DataFrame, wanted: DataFrame,
               refreshed: bool = False) -> DataFrame:
-    """Upsert the ``wanted`` users and replace their attendance groups.
+    """Upsert the ``wanted`` users and replace their attendance groups, both at once.
 
     Returns the fetched attendance (current attendance of the wanted uids).
     With ``refreshed`` the wanted uids that returned nothing lose their stale
     rows; by default such rows are kept.
     """
-    numeric_users = attendance.with_numeric_uid(users).join(wanted.select("uid"), "uid", "left_semi")
+    listed = attendance.with_numeric_uid(users).join(wanted.select("uid"), "uid", "left_semi")
     fetched = materialize(_fetch_current(attendance_rows, wanted))
-    user_target = store.read_or_empty("users", numeric_users)
-    att_target = store.read_or_empty("user_attendance", fetched)
-    replaced = merge.replace_groups(att_target, fetched, ["uid"], "loaded_at", ["showid"],
-                                    refreshed=wanted.select("uid") if refreshed else None)
-    upserted = merge.upsert(user_target, numeric_users, ["uid"], "loaded_at")
-    sinks.replace_tables({store.name("users"): (upserted, store.folder("users")),
-                          store.name("user_attendance"): (replaced, store.folder("user_attendance"))})
+    store.keyed.merge({"users": user_change(materialize(merge.latest_per_key(listed, ["uid"], "loaded_at"))),
+                       "user_attendance": attendance_change(fetched, refreshed=wanted.select("uid") if refreshed else None)})
     return fetched
 
 

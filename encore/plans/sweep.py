@@ -2,26 +2,20 @@
 
 The keys are listed once per invocation and the bounds of every remaining
 chunk come from one distributed pass (``keys.chunk_bounds``): only those
-bounds, one row per chunk, reach the driver.  Chunks are then written in
-waves: one job writes a wave's attendance and one its user rows, each chunk
-into its own ``chunk=<first uid>`` folder by dynamic partition overwrite (so a
-retried chunk is idempotent), and a third appends the wave's log rows, one
-per chunk.
-
-A log row is a chunk's commit marker.  The watermark of a sweep is the
-greatest ``chunk_end_uid`` logged under its start time, and only chunk
-folders that have a log row count, so data and watermark advance
-together and a killed run resumes after its last logged chunk.  When a run
-ends, its chunks are merged into the ``users`` and ``user_attendance`` tables
-that the daily load fills too; a run that was killed before leaves that to the next.
-
-Stopping follows the per-chunk rule: before each chunk, stop when
-``max_chunks`` chunks ran or when elapsed time plus 1.5 times the last
-chunk's time would exceed the budget.  The first wave is a single chunk, so
-the time of a chunk is known before any wave is sized.
+bounds, one row per chunk, reach the driver.  Each chunk is then one commit to the
+keyed tables that the daily load fills too: its users, their attendance and its log
+row become visible together, and only rows of its uid range are written.  When a run ends, the
+chunks' files are written into full ones.
+
+The watermark of a sweep is the greatest ``chunk_end_uid`` logged under its
+start time, so data and watermark advance together, and a killed run loses
+at most the chunk it was at.
+
+Before each chunk, a run stops when ``max_chunks`` chunks ran or when elapsed
+time plus 1.5 times the last chunk's time would exceed the budget.
 
 The attendance source is written once per run, range-partitioned and sorted
-by numeric uid, so each wave reads only the files and row groups of its uid
+by numeric uid, so each chunk reads only the files and row groups of its uid
 range.
 """
 
@@ -29,23 +23,22 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import attendance, keys, merge
 from encore.operators.joins import materialize
-from encore.operators.sweeps import resume_state
-from encore.plans import sinks
-from encore.plans.loads import Store, utc_now
+from encore.operators.sweeps import next_run_state
+from encore.plans.keyed import Change
+from encore.plans.loads import Store, attendance_change, user_change, utc_now
 from encore.sources.tables import LANDED_SCHEMAS
 
 LOG_SCHEMA = LANDED_SCHEMAS["sweep_log"]
-#: The cursor of chunks that were merged into the tables, apart from that of the daily load.
-MERGED = "swept_chunks"
+LOG, LOG_KEY = "sweep_log", "sweep_started_at"
 
 
 @dataclass
@@ -56,13 +49,17 @@ class SweepResult:
     last_completed_at: dt.datetime | None = None  # of this sweep or an earlier one
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LOG_SCHEMA)
+def sweep_log(store: Store) -> DataFrame:
+    """The log rows of all chunks that were committed to ``store``."""
+    if store.keyed.exists(LOG):
+        return store.keyed.read(LOG, LOG_KEY)
+    return store.spark.createDataFrame([], LOG_SCHEMA)
+
+
+def log_change(store: Store, row: tuple) -> Change:
+    """Add a row to the log; only the rows of its own sweep are written again."""
+    second = int(row[0].replace(tzinfo=row[0].tzinfo or dt.timezone.utc).timestamp())
+    return Change(store.spark.createDataFrame([row], LOG_SCHEMA), LOG_KEY, lambda log, rows: log.unionByName(rows), within=(second, second))
 
 
 def should_stop(chunks_done: int, max_chunks: int, elapsed: float, last_chunk: float | None,
@@ -79,63 +76,6 @@ def should_stop(chunks_done: int, max_chunks: int, elapsed: float, last_chunk: f
     return False
 
 
-def wave_size(chunks_done: int, max_chunks: int, elapsed: float, per_chunk: float | None,
-              budget_seconds: float, limit: int) -> int:
-    """How many chunks the next wave may hold under the per-chunk stopping rule."""
-    if per_chunk is None:
-        return 0 if should_stop(chunks_done, max_chunks, elapsed, None, budget_seconds) else 1
-    k = 0
-    while k < limit and not should_stop(chunks_done + k, max_chunks, elapsed + k * per_chunk, per_chunk,
-                                        budget_seconds):
-        k += 1
-    return k
-
-
-def _chunk_of(bounds: list[tuple[int, int]]) -> Column:
-    """The first uid of the chunk holding each row's uid (bounds are ascending)."""
-    expr = None
-    for lo, hi in bounds:
-        cond = F.col("uid").between(lo, hi)
-        expr = F.when(cond, F.lit(lo)) if expr is None else expr.when(cond, F.lit(lo))
-    return expr.cast("bigint")
-
-
-def _write_chunks(df: DataFrame, sweep_at: dt.datetime, chunk: Column, path: str) -> None:
-    """Write rows to the folders of their sweep, named by its start in microseconds, and chunk."""
-    (df.withColumns({"sweep": F.unix_micros(F.lit(sweep_at)), "chunk": chunk})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sweep", "chunk").parquet(path))
-
-
-def merge_chunks(store: Store) -> None:
-    """Merge the logged chunks that readers do not see yet into the tables of ``store``.
-
-    Users whose fetch returned nothing keep their rows.  Both tables switch together, and
-    merging a chunk again changes nothing.
-    """
-    spark = store.spark
-    recorded = F.unix_micros("recorded_at")
-    log = _read_log(spark, store.folder("_sweep/sweep_log")).where(recorded > int(store.load_cursor(MERGED) or 0))
-    last = log.agg(F.max(recorded)).first()[0]
-    if last is None:
-        return
-    logged = log.select(F.unix_micros("sweep_started_at").alias("sweep"), F.col("chunk_start_uid").alias("chunk")).dropna().distinct()
-
-    def swept(table: str) -> DataFrame:
-        fields = [f"{f.name} {'bigint' if f.name == 'uid' else f.dataType.simpleString()}" for f in LANDED_SCHEMAS[table]]
-        rows = spark.read.schema(", ".join([*fields, "sweep bigint", "chunk bigint"])).parquet(store.folder(f"_sweep/{table}"))
-        return rows.join(logged, ["sweep", "chunk"], "left_semi").drop("sweep", "chunk")
-
-    if not logged.isEmpty():
-        people, rows = swept("users"), swept("user_attendance")
-        sinks.replace_tables({
-            store.name("users"): (merge.upsert(store.read_or_empty("users", people), people, ["uid"], "loaded_at"), store.folder("users")),
-            store.name("user_attendance"): (merge.replace_groups(store.read_or_empty("user_attendance", rows), rows, ["uid"], "loaded_at", ["showid"]),
-                                            store.folder("user_attendance")),
-        })
-    store.store_cursor(MERGED, str(last), utc_now())
-
-
 def run_sweep(
     store: Store,
     users: DataFrame,
@@ -144,80 +84,59 @@ def run_sweep(
     max_chunks: int = 0,
     time_budget_minutes: float = 100.0,
     prior_log: DataFrame | None = None,
-    wave_limit: int = 32,
     clock: Callable[[], float] = time.monotonic,
     now: Callable[[], dt.datetime] = utc_now,
 ) -> SweepResult:
-    """Run (or resume) a chunked sweep over all users, and merge its chunks into the tables of ``store``.
+    """Run (or resume) a chunked sweep over all users into the tables of ``store``.
 
     ``prior_log`` adds log rows written elsewhere (for example a landed log)
     to the state the run resumes from.  Returns the log rows appended here.
     """
     spark = store.spark
-    base = store.folder("_sweep")
-    log_path = f"{base}/sweep_log"
-    merge_chunks(store)
-    started_run = clock()
-    run_started_at = now()
+    started_run, run_started_at = clock(), now()
     key_df = materialize(keys.key_list(users))
     if key_df.isEmpty():
         return SweepResult(spark.createDataFrame([], LOG_SCHEMA), False, None)
 
-    log = _read_log(spark, log_path)
+    log = sweep_log(store)
     if prior_log is not None:
         log = prior_log.select(*LOG_SCHEMA.fieldNames()).unionByName(log)
-    state = resume_state(log)
-    sweep_at = state["sweep_started_at"] or now()
-    watermark = state["watermark"]
-    budget = time_budget_minutes * 60
+    # Times as microseconds, which no time zone of the session or of this process can shift.
+    state = next_run_state(log).select(F.unix_micros(LOG_KEY), "watermark_uid", F.unix_micros("last_sweep_completed_at")).first()
+    sweep_at, last_completed_at = (None if t is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=t) for t in (state[0], state[2]))
+    sweep_at, watermark = sweep_at or run_started_at, int(state[1])
 
     # One row per remaining chunk: bounded by the number of chunks.
     plan = [(int(r["chunk_start"]), int(r["chunk_end"]), int(r["keys"]), bool(r["is_final"]))
             for r in keys.chunk_bounds(key_df, watermark, chunk_size).orderBy("chunk").collect()]
+
+    def appended() -> DataFrame:
+        return sweep_log(store).where(F.unix_micros("recorded_at") >= F.unix_micros(F.lit(run_started_at)))
+
     if not plan:
-        sinks.append_rows(spark.createDataFrame([(sweep_at, None, None, 0, True, now())], LOG_SCHEMA)
-                          .coalesce(1), log_path)
-        appended = _read_log(spark, log_path).where(F.col("recorded_at") >= F.lit(run_started_at))
-        return SweepResult(appended, True, None, run_started_at)
+        store.keyed.merge({LOG: log_change(store, (sweep_at, None, None, 0, True, now()))})
+        return SweepResult(appended(), True, None, run_started_at)
 
-    source_path = f"{base}/_source/{int(time.time() * 1e6)}"
     # Only users not yet swept are written, so a resumed sweep rewrites only its tail.
-    (attendance.with_numeric_uid(attendance_rows)
-     .where(F.col("uid") > F.lit(-1 if watermark is None else watermark))
-     .repartitionByRange("uid").sortWithinPartitions("uid")
-     .write.parquet(source_path))
-    source = spark.read.parquet(source_path)
-    listed = attendance.with_numeric_uid(users)
-
-    done = 0
-    per_chunk: float | None = None
-    completed = False
-    last_completed_at = state["last_sweep_completed_at"]
-    while done < len(plan):
-        k = wave_size(done, max_chunks, clock() - started_run, per_chunk, budget, wave_limit)
-        if k == 0:
+    source_path = f"{store.folder('_sweep_source')}/{uuid.uuid4().hex}"
+    (attendance.with_numeric_uid(attendance_rows).where(F.col("uid") > F.lit(watermark))
+     .repartitionByRange("uid").sortWithinPartitions("uid").write.parquet(source_path))
+    source, listed = spark.read.parquet(source_path), attendance.with_numeric_uid(users)
+
+    completed, last_chunk = False, None
+    for done, (low, high, count, final) in enumerate(plan):
+        if should_stop(done, max_chunks, clock() - started_run, last_chunk, time_budget_minutes * 60):
             break
-        wave = plan[done:done + k]
-        t0 = clock()
-        lo, hi = wave[0][0], wave[-1][1]
-        if hi <= (watermark if watermark is not None else -1):
+        if high <= watermark:
             raise RuntimeError(f"sweep watermark did not advance past {watermark}")
-        chunk = _chunk_of([(a, b) for a, b, _, _ in wave])
-        rows = attendance.current_attendance(source.where(F.col("uid").between(lo, hi)))
-        _write_chunks(rows, sweep_at, chunk, f"{base}/user_attendance")
-        people = merge.latest_per_key(listed.where(F.col("uid").between(lo, hi)), ["uid"], "loaded_at")
-        _write_chunks(people, sweep_at, chunk, f"{base}/users")
-        stamp = now()
-        entries = [(sweep_at, a, b, n, final, stamp) for a, b, n, final in wave]
-        sinks.append_rows(spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1), log_path)
-        done += k
-        watermark = hi
-        per_chunk = (clock() - t0) / k
-        if wave[-1][3]:
-            completed = True
-            watermark = None
-            last_completed_at = stamp
-            break
-    merge_chunks(store)
-    appended = _read_log(spark, log_path).where(F.col("recorded_at") >= F.lit(run_started_at))
-    return SweepResult(appended, completed, watermark, last_completed_at)
+        began, stamp = clock(), now()
+        chunk = F.col("uid").between(low, high)
+        store.keyed.merge({
+            "users": user_change(merge.latest_per_key(listed.where(chunk), ["uid"], "loaded_at"), within=(low, high)),
+            "user_attendance": attendance_change(attendance.current_attendance(source.where(chunk)), within=(low, high)),
+            LOG: log_change(store, (sweep_at, low, high, count, final, stamp)),
+        })
+        watermark, completed, last_chunk = high, final, clock() - began
+        last_completed_at = stamp if final else last_completed_at
+    store.keyed.compact({"users": ("uid", None), "user_attendance": ("uid", "showid"), LOG: (LOG_KEY, None)})
+    return SweepResult(appended(), completed, None if completed else watermark, last_completed_at)

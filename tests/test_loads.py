@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import keys, merge, sweeps
 from encore.plans import loads, sweep
+from encore.plans.keyed import KeyedTables
 from encore.plans.sweep import run_sweep, should_stop
 from encore.sources.tables import LANDED_SCHEMAS
 
@@ -165,10 +166,10 @@ def test_sweep_nothing_left_and_no_keys(spark, scratch):
     assert empty.log_rows.count() == 0
 
 
-def test_resume_state_starts_fresh_after_completed_sweep(spark):
+def test_next_run_starts_fresh_after_completed_sweep(spark):
     log = spark.createDataFrame([(T0, 1, 10, 2, True, T0 + dt.timedelta(hours=1))], LANDED_SCHEMAS["sweep_log"])
-    state = sweeps.resume_state(log)
-    assert state["sweep_started_at"] is None and state["watermark"] == -1
+    state = sweeps.next_run_state(log).first()
+    assert state["sweep_started_at"] is None and state["watermark_uid"] == -1
     assert state["last_sweep_completed_at"] == T0 + dt.timedelta(hours=1)
 
 
@@ -215,8 +216,8 @@ def test_sweep_laws_on_landed_tables(spark, scratch, sf0001):
     users, att = read_table(spark, sf0001, "users"), read_table(spark, sf0001, "user_attendance")
     stores = [new_store(spark, f"{scratch}/{name}") for name in ("whole", "part")]
     whole = run_sweep(stores[0], users, att, chunk_size=60)
-    part = run_sweep(stores[1], users, att, chunk_size=60, max_chunks=2, wave_limit=2)
-    rest = run_sweep(stores[1], users, att, chunk_size=60, wave_limit=3)
+    part = run_sweep(stores[1], users, att, chunk_size=60, max_chunks=2)
+    rest = run_sweep(stores[1], users, att, chunk_size=60)
     assert _bounds(part.log_rows) + _bounds(rest.log_rows) == _bounds(whole.log_rows)
     assert rest.completed and not part.completed
     store = loads.Store(spark, "test_sweep_law_store", f"{scratch}/store")
@@ -238,18 +239,29 @@ def test_sweep_updates_what_the_daily_load_filled(spark, scratch):
     assert store.load_cursor("daily_uid") == "3" and res.last_completed_at is not None
 
 
-def test_killed_sweep_keeps_its_logged_chunks_in_any_time_zone(spark, scratch, monkeypatch):
+def test_killed_sweep_loses_only_the_open_chunk_in_any_time_zone(spark, scratch, monkeypatch):
     store = new_store(spark, scratch)
     users = users_df(spark, ["1", "2", "3"])
     rows = attendance_df(spark, [("1", "10", T0), ("2", "11", T0), ("3", "12", T0)])
+    merged, seen = KeyedTables.merge, []
+
+    def killed_at_the_third(tables, changes):
+        if len(seen) == 2:
+            raise InterruptedError
+        merged(tables, changes)
+        # Readers see each chunk with its log row as soon as it is done.
+        seen.append((store.read("user_attendance").count(), store.read("users").count(), sweep.sweep_log(store).count()))
+
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         with monkeypatch.context() as patch:
-            patch.setattr(sweep, "merge_chunks", lambda _: None)  # as if killed before the merge
-            run_sweep(store, users, rows, chunk_size=1, max_chunks=2)
-        assert not store.exists("user_attendance")
+            patch.setattr(KeyedTables, "merge", killed_at_the_third)
+            with pytest.raises(InterruptedError):
+                run_sweep(store, users, rows, chunk_size=1)
+        assert seen == [(1, 1, 1), (2, 2, 2)]
         rest = run_sweep(store, users, rows.limit(0), chunk_size=1)
         assert _log(rest) == [(3, 3, 1, True)]
+        assert len({r.sweep_started_at for r in sweep.sweep_log(store).collect()}) == 1
         assert sorted((r.uid, r.showid) for r in store.read("user_attendance").collect()) == [(1, "10"), (2, "11")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
