@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 FILE_ROWS = 2_000_000
 LOWEST = -(1 << 63)
 LIST_SCHEMA = "table string, path string, low bigint, high bigint, row_count bigint, partly boolean"
+LIST_TYPES = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,9 @@ class Change:
 
     ``spread`` names a column by which the rows of one crowded key are split over files.
     ``also`` has further keys whose rows may change.  ``within`` is a range that all keys of
-    the batch lie in and outside which nothing changes; without it, ``batch`` is read several times.
+    the batch lie in and outside which nothing changes; without it, ``batch`` is read several
+    times.  ``rows`` is about how many rows the range will have, to choose the number of files;
+    if it is not known, their bytes decide.
     """
 
     batch: DataFrame
@@ -67,6 +70,7 @@ class Change:
     spread: str | None = None
     also: DataFrame | None = None
     within: tuple[int, int] | None = None
+    rows: int | None = None
 
 
 def number(key: str) -> Column:
@@ -118,7 +122,8 @@ class KeyedTables:
         return version, sorted((Part(**r.asDict()) for r in rows), key=lambda p: (p.table, p.low, p.high))
 
     def _commit(self, version: int, parts: list[Part]) -> None:
-        rows = self.spark.createDataFrame([tuple(asdict(p).values()) for p in parts], LIST_SCHEMA)
+        columns = [pa.array([getattr(p, f.name) for p in parts], kind) for f, kind in zip(fields(Part), LIST_TYPES)]
+        rows = self.spark.createDataFrame(pa.table(columns, [f.name for f in fields(Part)]))
         rows.coalesce(1).write.parquet(f"{self.location}/_versions/version={version}")
 
     def _scan(self, parts: list[Part], key: str | None, like: DataFrame | None = None) -> DataFrame:
@@ -161,8 +166,8 @@ class KeyedTables:
 
     def _changed(self, table: str, parts: list[Part], change: Change) -> list[Part]:
         """The parts of ``table`` after a change."""
-        files = None
         if change.within:
+            files = None if change.rows is None else self._files(change.rows)
             low, high = change.within
             kept = [rest for p in parts for rest in p.without(low, high)]
             inside = [replace(p, low=max(low, p.low), high=min(high, p.high), partly=True) for p in parts if p.low <= high and p.high >= low]

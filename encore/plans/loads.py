@@ -155,18 +155,18 @@ def _fetch_current(attendance_rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return attendance.current_attendance(rows)
 
 
-def user_change(batch: DataFrame, within: tuple[int, int] | None = None) -> Change:
+def user_change(batch: DataFrame, **where) -> Change:
     """Upsert users by uid, the newest listing winning."""
-    return Change(batch, "uid", lambda current, rows: merge.upsert(current, rows, ["uid"], "loaded_at"), within=within)
+    return Change(batch, "uid", lambda current, rows: merge.upsert(current, rows, ["uid"], "loaded_at"), **where)
 
 
-def attendance_change(batch: DataFrame, refreshed: DataFrame | None = None, within: tuple[int, int] | None = None) -> Change:
+def attendance_change(batch: DataFrame, refreshed: DataFrame | None = None, **where) -> Change:
     """Replace the attendance of each user in ``batch`` by its newest fetch; ``refreshed`` users without one lose theirs."""
 
     def replaced(current: DataFrame, rows: DataFrame) -> DataFrame:
         return merge.replace_groups(current, rows, ["uid"], "loaded_at", ["showid"], refreshed=refreshed)
 
-    return Change(batch, "uid", replaced, spread="showid", also=refreshed, within=within)
+    return Change(batch, "uid", replaced, spread="showid", also=refreshed, **where)
 
 
 def user_load(store: Store, users: DataFrame, attendance_rows: DataFrame, wanted: DataFrame,

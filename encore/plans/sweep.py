@@ -59,7 +59,7 @@ def sweep_log(store: Store) -> DataFrame:
 def log_change(store: Store, row: tuple) -> Change:
     """Add a row to the log; only the rows of its own sweep are written again."""
     second = int(row[0].replace(tzinfo=row[0].tzinfo or dt.timezone.utc).timestamp())
-    return Change(store.spark.createDataFrame([row], LOG_SCHEMA), LOG_KEY, lambda log, rows: log.unionByName(rows), within=(second, second))
+    return Change(store.spark.createDataFrame([row], LOG_SCHEMA), LOG_KEY, lambda log, rows: log.unionByName(rows), within=(second, second), rows=1)
 
 
 def should_stop(chunks_done: int, max_chunks: int, elapsed: float, last_chunk: float | None,
@@ -130,10 +130,11 @@ def run_sweep(
         if high <= watermark:
             raise RuntimeError(f"sweep watermark did not advance past {watermark}")
         began, stamp = clock(), now()
-        chunk = F.col("uid").between(low, high)
+        chunk, where = F.col("uid").between(low, high), {"within": (low, high)}
+        fetched = source.where(chunk)
         store.keyed.merge({
-            "users": user_change(merge.latest_per_key(listed.where(chunk), ["uid"], "loaded_at"), within=(low, high)),
-            "user_attendance": attendance_change(attendance.current_attendance(source.where(chunk)), within=(low, high)),
+            "users": user_change(merge.latest_per_key(listed.where(chunk), ["uid"], "loaded_at"), **where, rows=count),
+            "user_attendance": attendance_change(attendance.current_attendance(fetched), **where, rows=fetched.count()),
             LOG: log_change(store, (sweep_at, low, high, count, final, stamp)),
         })
         watermark, completed, last_chunk = high, final, clock() - began

@@ -1,11 +1,9 @@
 """Streaming merges of landed batches with Structured Streaming.
 
 Landed files are read as a file stream under an explicit schema.  Each
-micro-batch is merged into a Parquet target that is partitioned by a hash
-bucket of the key: only the buckets a batch touches are read, merged and
-written, to a folder of their own.  Then one append to a small log switches
-readers to it, so a failure before that leaves the target as it was.  A batch
-never makes a bucket empty, as every merged key brings rows.
+micro-batch is merged into a keyed table (``encore.plans.keyed``): only the
+files that its users fall into are read, merged and written, files split as the
+target grows, and readers see a batch as a whole or not at all.
 
 Progress is kept in the stream's checkpoint location, so a restart
 reprocesses nothing; and because a merge keeps the newer of target and
@@ -14,99 +12,54 @@ batch rows, replaying a batch after a failure changes nothing either.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.operators import attendance, merge
+from encore.operators import attendance
+from encore.plans.keyed import FILE_ROWS, Change, KeyedTables
+from encore.plans.loads import attendance_change, user_change
 
-BUCKET = "_bucket"
-#: Says which folder holds which bucket; the highest version counts.
-LOG = "_current"
-LOG_SCHEMA = "bucket int, folder string, version bigint"
+TABLE = "merged"
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def _current_folders(spark: SparkSession, target: str) -> tuple[dict[int, str], int]:
-    """The folder that holds each bucket now, and the number of the last committed batch."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/{LOG}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}, 0
-    rows = log.groupBy("bucket").agg(F.max("version").alias("version"), F.max_by("folder", "version").alias("folder")).collect()
-    return {r["bucket"]: r["folder"] for r in rows}, max((r["version"] for r in rows), default=0)
-
-
-def _read_buckets(spark: SparkSession, folders: dict[int, str], schema: StructType) -> DataFrame:
-    paths = [f"{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def merge_batch(batch: DataFrame, target: str, key: str, buckets: int,
-                combine) -> None:
-    """Merge one micro-batch into ``target`` by writing only the touched buckets anew."""
-    spark = batch.sparkSession
-    touched = {r[0] for r in _bucketed(batch, key, buckets).select(BUCKET).distinct().collect()}
-    if not touched:
-        return
-    folders, version = _current_folders(spark, target)
-    base = _read_buckets(spark, {b: f for b, f in folders.items() if b in touched}, batch.schema)
-    folder = f"{target}/{uuid.uuid4().hex}"
-    merged = _bucketed(combine(base, batch), key, buckets)
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-    switched = spark.createDataFrame([(b, folder, version + 1) for b in sorted(touched)], LOG_SCHEMA)
-    switched.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
+def merge_batch(batch: DataFrame, target: str, change: Callable[[DataFrame], Change], file_rows: int = FILE_ROWS) -> None:
+    """Merge one micro-batch into the table in ``target`` by writing only the files it touches anew."""
+    if not batch.isEmpty():
+        KeyedTables(batch.sparkSession, target, file_rows).merge({TABLE: change(batch)})
 
 
 def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The merged target, from the current folder of every bucket."""
-    return _read_buckets(spark, _current_folders(spark, target)[0], schema)
-
-
-def _run(source: DataFrame, target: str, checkpoint: str, key: str, buckets: int, combine) -> None:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, target, key, buckets, combine)
-
-    query = (source.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    """The merged table in ``target``; before the first batch, no rows of ``schema``."""
+    tables = KeyedTables(spark, target)
+    return tables.read(TABLE) if tables.exists(TABLE) else spark.createDataFrame([], schema)
 
 
-def users_stream_upsert(spark: SparkSession, source_path: str, schema: StructType, target: str,
-                        checkpoint: str, buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert streamed user listings into ``target`` by numeric uid, newest listing winning."""
+def _run(spark: SparkSession, source_path: str, schema: StructType, target: str, checkpoint: str,
+         change: Callable[[DataFrame], Change], file_rows: int, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = attendance.with_numeric_uid(reader.parquet(source_path))
 
-    def combine(current: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merge.upsert(current, incoming, ["uid"], "loaded_at")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, target, change, file_rows)
 
-    _run(stream, target, checkpoint, "uid", buckets, combine)
+    query = (stream.writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return read_target(spark, target, stream.schema)
 
 
-def attendance_stream_merge(spark: SparkSession, source_path: str, schema: StructType, target: str,
-                            checkpoint: str, buckets: int = 64,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replace each streamed user's attendance rows by that user's newest fetch in the batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = attendance.with_numeric_uid(reader.parquet(source_path))
+def users_stream_upsert(spark: SparkSession, source_path: str, schema: StructType, target: str, checkpoint: str,
+                        file_rows: int = FILE_ROWS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert streamed user listings into ``target`` by numeric uid, newest listing winning."""
+    return _run(spark, source_path, schema, target, checkpoint, user_change, file_rows, max_files_per_trigger)
 
-    def combine(current: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merge.replace_groups(current, incoming, ["uid"], "loaded_at", ["showid"])
 
-    _run(stream, target, checkpoint, "uid", buckets, combine)
-    return read_target(spark, target, stream.schema)
+def attendance_stream_merge(spark: SparkSession, source_path: str, schema: StructType, target: str, checkpoint: str,
+                            file_rows: int = FILE_ROWS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replace each streamed user's attendance rows by that user's newest fetch in the batch."""
+    return _run(spark, source_path, schema, target, checkpoint, attendance_change, file_rows, max_files_per_trigger)

@@ -28,10 +28,10 @@ def test_attendance_stream_batches_and_restart(spark, scratch, sf0001):
      .repartition("_part").drop("_part").write.parquet(src))
     target, ckpt = f"{scratch}/target", f"{scratch}/ckpt"
     got = stream_merge.attendance_stream_merge(spark, src, schema_of("user_attendance"), target, ckpt,
-                                               buckets=4, max_files_per_trigger=1)
+                                               file_rows=500, max_files_per_trigger=1)
     expected = attendance.with_numeric_uid(attendance.current_attendance(landed))
     assert _rows(got) == _rows(expected.select(*got.columns))
-    again = stream_merge.attendance_stream_merge(spark, src, schema_of("user_attendance"), target, ckpt, buckets=4)
+    again = stream_merge.attendance_stream_merge(spark, src, schema_of("user_attendance"), target, ckpt, file_rows=500)
     assert _rows(again) == _rows(got)
 
 
@@ -40,7 +40,7 @@ def test_users_stream_upsert(spark, scratch, sf0001):
     src = f"{scratch}/landed"
     landed.repartition(3).write.parquet(src)
     got = stream_merge.users_stream_upsert(spark, src, schema_of("users"), f"{scratch}/t", f"{scratch}/c",
-                                           buckets=4, max_files_per_trigger=1)
+                                           file_rows=500, max_files_per_trigger=1)
     numeric = attendance.with_numeric_uid(landed)
     expected = merge.latest_per_key(numeric, ["uid"], "loaded_at")
     assert _rows(got) == _rows(expected.select(*got.columns))

@@ -8,6 +8,7 @@ import pytest
 
 from encore.operators import merge, sweeps
 from encore.plans import loads, sinks
+from encore.plans.keyed import Change
 from encore.sources import responses
 from encore.sources.tables import LANDED_SCHEMAS
 from encore.streaming import merge as stream_merge
@@ -28,19 +29,19 @@ def test_one_load_in_two_batches_adds_up(spark, scratch):
     first = spark.createDataFrame([(1, "a", NEW), (1, "b", NEW)], ROWS)
     second = spark.createDataFrame([(1, "c", NEW)], ROWS)
     for batch in (first, second, second):
-        stream_merge.merge_batch(batch, scratch, "uid", 4, combine)
+        stream_merge.merge_batch(batch, scratch, loads.attendance_change)
     assert shows(stream_merge.read_target(spark, scratch, first.schema)) == [(1, "a"), (1, "b"), (1, "c")]
 
 
 def test_a_batch_that_fails_leaves_the_target(spark, scratch):
     first = spark.createDataFrame([(1, "a", OLD)], ROWS)
-    stream_merge.merge_batch(first, scratch, "uid", 4, combine)
+    stream_merge.merge_batch(first, scratch, loads.attendance_change)
 
-    def broken(target, batch):
-        return combine(target, batch).selectExpr("uid", "raise_error('planted') AS showid", "loaded_at")
+    def broken(batch):
+        return Change(batch, "uid", lambda old, new: combine(old, new).selectExpr("uid", "raise_error('planted') AS showid", "loaded_at"))
 
     with pytest.raises(Exception, match="planted"):
-        stream_merge.merge_batch(spark.createDataFrame([(1, "b", NEW)], ROWS), scratch, "uid", 4, broken)
+        stream_merge.merge_batch(spark.createDataFrame([(1, "b", NEW)], ROWS), scratch, broken)
     assert shows(stream_merge.read_target(spark, scratch, first.schema)) == [(1, "a")]
 
 
