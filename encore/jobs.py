@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import concert
+from encore.functions.casts import utc_day
 from encore.operators import attendance, keys, merge, quality, setlist, staging, sweeps
 from encore.operators.joins import materialize
-from encore.plans import build, loads, sinks
+from encore.plans import build, loads, sinks, snapshots
 from encore.plans import sweep as sweeps_plan
 from encore.plans.keyed import Change
 from encore.session import work_dir
@@ -356,6 +358,17 @@ def snapshot_fetch_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.fetched_snapshot_load(_store(spark, "fetched_catalogue"), read_table(spark, root, "snapshot_responses"), FETCHED_SNAPSHOTS)
 
 
+def snapshot_request_load(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue requested once on each day of the landed answers, which stand in for the server: how every run ended."""
+    landed = read_table(spark, root, "snapshot_responses").withColumn("day", utc_day("requested_at"))
+    store, rows = _store(spark, "requested_catalogue"), []
+    for (day,) in landed.select("day").distinct().orderBy("day").collect():  # one run for each day
+        send = snapshots.replaying(landed.where(F.col("day") == F.lit(day)))
+        ended = snapshots.snapshot_request_load(store, FETCHED_SNAPSHOTS, send, store.folder(f"_answers/{day}"), sleep=lambda seconds: None)
+        rows += [(day, *astuple(arrival)) for arrival in ended]
+    return spark.createDataFrame(rows, "run_date date, table_name string, attempts bigint, response_id bigint, arrived boolean, row_count bigint")
+
+
 def sweep_state(spark: SparkSession, root: str) -> DataFrame:
     """The state row from which the next attendance sweep run starts."""
     return sweeps.next_run_state(read_table(spark, root, "sweep_log"))

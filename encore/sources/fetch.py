@@ -1,15 +1,13 @@
 """Fan-out fetch: one request per parent key, run as Spark tasks.
 
-Keys stay in a DataFrame.  ``fetch_responses`` repartitions them into
-``concurrency`` partitions (the cap on requests in flight) and calls a
-picklable ``fetch(key) -> (status_code, body)`` from ``mapInPandas``.  Status
+Keys stay in a DataFrame.  ``fetch_once`` deals them to as many tasks as requests may be
+in flight and calls a picklable ``fetch(key) -> (status_code, body)`` for each.  Status
 429 and 5xx are retried with exponential backoff; any other status, 200
 included, ends the request.  Every attempt becomes one landed row, so retries
 are auditable and a failed request is never mistaken for an empty history.
 
-Task retries and repeated actions would send requests again, so the caller
-lands the responses once (``land_responses``) and parses them from there
-with ``encore.sources.responses``.  Credentials belong in the fetch
+Answers are parsed from where they landed (``encore.sources.responses``), never from the
+requests, so no later action sends those again.  Credentials belong in the fetch
 function's environment, never in request columns that would be persisted.
 """
 
@@ -17,15 +15,18 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.sources.responses import data_list
-
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("uid", T.StringType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -35,6 +36,10 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
+#: A task lands its answers after so many keys.
+LAND_ANSWERS = 20
+
+
 def is_retryable(status: int) -> bool:
     return status == 429 or 500 <= status <= 599
 
@@ -64,82 +69,63 @@ def attempts_for(key: str, fetch: Callable[[str], tuple[int, str]], max_attempts
     return rows
 
 
-def _schema_for(key: str) -> T.StructType:
+def attempts_schema(key: str) -> T.StructType:
+    """The columns of an attempt, with the requested key in ``key``."""
     return T.StructType([T.StructField(key, T.StringType())] + RESPONSE_SCHEMA.fields[1:])
 
 
-def fetch_responses(keys: DataFrame, fetch: Callable[[str], tuple[int, str]], key: str = "uid",
-                    concurrency: int = 5, max_attempts: int = 10, factor: float = 2.0,
-                    base_delay: float = 1.0) -> DataFrame:
-    """One landed row per attempt for every key, fetched by ``concurrency`` tasks."""
-    schema = _schema_for(key)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for k in pdf[key].astype(str):  # one key's responses are held at a time
-                yield pd.DataFrame(attempts_for(k, fetch, max_attempts, factor, base_delay), columns=schema.fieldNames())
-
-    requests = keys.select(F.col(key).cast("string").alias(key)).repartition(concurrency)
-    return requests.mapInPandas(run, schema)
-
-
-def fetch_snapshots(spark, endpoints: list[str], fetch: Callable[[str, dict], tuple[int, str]],
-                    params: dict | None = None, limit: int | None = None, concurrency: int = 5,
-                    max_attempts: int = 10, factor: float = 2.0, base_delay: float = 1.0) -> DataFrame:
-    """One full, unpaginated snapshot request per configured endpoint.
-
-    Every request carries the shared ``params``; a development ``limit`` is
-    sent to the server as a request parameter, so it applies before any
-    cursor and before anything is landed.  Returns one row per attempt with
-    the endpoint name in ``endpoint``.
-    """
-    shared = dict(params or {})
-    if limit:
-        shared["limit"] = int(limit)
-
-    def call(endpoint: str) -> tuple[int, str]:
-        return fetch(endpoint, shared)
-
-    requests = spark.createDataFrame([(e,) for e in endpoints], "endpoint string")
-    return fetch_responses(requests, call, key="endpoint", concurrency=min(concurrency, max(1, len(endpoints))),
-                           max_attempts=max_attempts, factor=factor, base_delay=base_delay)
-
+def fetch_once(keys: DataFrame, fetch: Callable[[str], tuple[int, str]], folder: str, key: str = "uid", concurrency: int = 5,
+               max_attempts: int = 10, factor: float = 2.0, base_delay: float = 1.0) -> DataFrame:
+    """Fetch every key with ``concurrency`` tasks and land all attempts in ``folder``, which is the record of one load.
 
-def snapshot_records(responses: DataFrame, endpoint: str, record_schema: T.StructType) -> DataFrame:
-    """The records of an endpoint's final good snapshot response, as rows of ``record_schema``.
+    A task lands its answers as they come, and asks for no key that has landed.  So one that
+    runs again after a failure goes on where it stopped, and so does a load that is started
+    again with the same folder; what is lost are at most the last ``LAND_ANSWERS`` keys of each
+    task.  ``folder`` is one that pyarrow can open from every executor.
 
-    Good means status 200 and one complete JSON object whose ``data`` is an
-    array; a failed snapshot yields no rows, so the caller must not replace
-    the table (``check_snapshot`` raises for that case).
+    Returns the landed attempts with a ``response_id`` that depends on key, time and attempt.
     """
-    good = (responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
-            .withColumn("data", data_list(F.col("body"), record_schema.fieldNames())).where(F.col("data").isNotNull()))
-    final = good.orderBy(F.col("requested_at").desc(), F.col("attempt").desc()).limit(1)
-    return final.select(F.inline("data")).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in record_schema.fields])
-
-
-def check_snapshot(responses: DataFrame, endpoint: str) -> None:
-    """Raise unless the endpoint has a good response (never replace a table by a failure)."""
-    whole = data_list(F.col("body"), ["id"]).isNotNull()
-    if responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200) & whole).isEmpty():
-        raise RuntimeError(f"snapshot of {endpoint} failed; target left unchanged")
+    spark, schema = keys.sparkSession, attempts_schema(key)
+    columns = pa.schema([(key, pa.string()), ("requested_at", pa.timestamp("us", "UTC")), ("attempt", pa.int32()), ("status_code", pa.int32()), ("body", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(folder)
+        store.create_dir(base, recursive=True)
+        mine = f"task-{TaskContext.get().partitionId():06}-"
+        # Equal keys always go to the same task, so only its own files have what it landed before.
+        earlier = [f.path for f in store.get_file_info(fs.FileSelector(base)) if f.base_name.startswith(mine)]
+        landed = {k for path in earlier for k in pq.read_table(path, columns=[key], filesystem=store)[key].to_pylist()}
+        answers: list[tuple] = []
+
+        def land() -> None:
+            if answers:
+                name = f"{mine}{uuid.uuid4().hex}.parquet"
+                pq.write_table(pa.Table.from_pylist([dict(zip(columns.names, a)) for a in answers], columns), f"{base}/_{name}", filesystem=store)
+                store.move(f"{base}/_{name}", f"{base}/{name}")  # readers skip names with an underscore, so they see whole files
+                answers.clear()
+
+        waiting = 0
+        for batch in batches:
+            for k in batch.column(0).to_pylist():
+                if k not in landed:
+                    answers += attempts_for(k, fetch, max_attempts, factor, base_delay)
+                    waiting += 1
+                    if waiting % LAND_ANSWERS == 0:
+                        land()
+        land()
+        yield pa.RecordBatch.from_arrays([pa.array([waiting])], names=["fetched"])
+
+    wanted = keys.select(F.col(key).cast("string").alias(key)).dropna().distinct()
+    try:
+        wanted = wanted.join(spark.read.schema(schema).parquet(folder), key, "left_anti")
+    except AnalysisException as error:  # nothing has landed yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    wanted.repartition(concurrency, key).mapInArrow(run, "fetched bigint").write.format("noop").mode("overwrite").save()
+    return spark.read.schema(schema).parquet(folder).select(F.xxhash64(key, "requested_at", "attempt").alias("response_id"), *schema.fieldNames())
 
 
 def read_landed_payloads(spark, path: str) -> DataFrame:
     """Landed payload files, one row per file: ``(path, body)`` read as whole text."""
     return spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"),
                                                         F.col("value").alias("body"))
-
-
-def land_responses(responses: DataFrame, path: str) -> DataFrame:
-    """Append fetched attempts to the landing folder with a stable ``response_id``.
-
-    The id hashes the request key, time and attempt, so the same attempt
-    always gets the same id.  Returns the landed rows read back.
-    """
-    landed = responses.select(
-        F.xxhash64("uid", "requested_at", "attempt").alias("response_id"), "uid", "requested_at", "attempt",
-        "status_code", "body",
-    )
-    landed.write.mode("append").parquet(path)
-    return responses.sparkSession.read.parquet(path)

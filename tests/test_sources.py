@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def test_attempts_retry_only_429_and_5xx():
     assert len(c) == 10
 
 
-def test_fetch_responses_runs_as_tasks_and_lands(spark, scratch):
+def test_fetch_runs_as_tasks_and_lands(spark, scratch):
     body = json.dumps({"error": False, "data": [{"uid": "1", "showid": "9"}]})
     script = {"1": [(200, body)], "2": [(404, "{}")]}
 
@@ -99,12 +100,34 @@ def test_fetch_responses_runs_as_tasks_and_lands(spark, scratch):
         return script[key][0]
 
     keys_df = spark.createDataFrame([(1,), (2,)], "uid bigint")
-    got = fetch.fetch_responses(keys_df, fake, concurrency=2, base_delay=0.0)
-    landed = fetch.land_responses(got, f"{scratch}/responses")
+    landed = fetch.fetch_once(keys_df, fake, f"{scratch}/responses", concurrency=2, base_delay=0.0)
     outcomes = {r.uid: r.outcome for r in responses.fanout_outcomes(landed).collect()}
     assert outcomes == {1: "ok", 2: "failed"}
 
 
+def test_a_task_that_failed_does_not_repeat_landed_requests(spark, scratch):
+    os.mkdir(f"{scratch}/asked")
+    keys = spark.range(100).selectExpr("id AS uid")
+
+    def api(key):  # made up: notes each request, and is down for key 77 until told otherwise
+        if key == "77" and not os.path.exists(f"{scratch}/up"):
+            raise SystemExit("worker lost")
+        with open(f"{scratch}/asked/{key}", "a") as f:
+            f.write("x")
+        return 200, '{"data":[]}'
+
+    with pytest.raises(Exception):
+        fetch.fetch_once(keys, api, f"{scratch}/landed", concurrency=1)
+    landed = spark.read.parquet(f"{scratch}/landed").count()
+    assert landed and landed % fetch.LAND_ANSWERS == 0
+    open(f"{scratch}/up", "w").close()
+    assert fetch.fetch_once(keys, api, f"{scratch}/landed", concurrency=1).select("uid").distinct().count() == 100
+    asked = [os.path.getsize(f"{scratch}/asked/{k}") for k in range(100)]
+    assert asked.count(2) < fetch.LAND_ANSWERS and set(asked) <= {1, 2}
+    assert fetch.fetch_once(keys, api, f"{scratch}/landed", concurrency=3).count() == 100
+    assert sum(os.path.getsize(f"{scratch}/asked/{k}") for k in range(100)) == sum(asked)
+
+
 def test_backoff_doubles_and_caps():
     assert [fetch.backoff_seconds(i, 2.0, 1.0, 60.0) for i in range(1, 9)] == [1, 2, 4, 8, 16, 32, 60, 60]
 
@@ -137,32 +160,6 @@ def test_strict_cast_fails_the_job(spark):
     assert spark.range(1).select(casts.strict_int(F.lit(None).cast("string"), "x").alias("v")).first().v is None
 
 
-def test_snapshot_fetch_sends_limit_and_unnests(spark, scratch):
-    # A made-up API: each endpoint returns its first `limit` invented records.
-    catalogue = {"songs": [{"songid": str(i), "song": f"S{i}"} for i in range(7)],
-                 "venues": [{"venueid": "1", "venuename": "V"}]}
-
-    def api(endpoint, params):
-        rows = catalogue[endpoint][: params.get("limit")]
-        return 200, json.dumps({"error": False, "error_message": "", "data": rows})
-
-    got = fetch.fetch_snapshots(spark, ["songs", "venues"], api, params={"key": "x"}, limit=3, base_delay=0.0)
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("songid", T.StringType()), T.StructField("song", T.StringType())])
-    fetch.check_snapshot(got, "songs")
-    songs = fetch.snapshot_records(got, "songs", schema).collect()
-    assert [r.songid for r in songs] == ["0", "1", "2"]
-    landed = f"{scratch}/payloads"
-    got.where("endpoint = 'venues'").select("body").write.text(landed)
-    payloads = fetch.read_landed_payloads(spark, landed).collect()
-    assert any('"venuename": "V"' in p.body for p in payloads)
-
-
-def test_failed_snapshot_is_not_empty(spark):
-    def api(endpoint, params):
-        return 503, "<html>down</html>"
-
-    got = fetch.fetch_snapshots(spark, ["shows"], api, max_attempts=2, base_delay=0.0)
-    with pytest.raises(RuntimeError):
-        fetch.check_snapshot(got, "shows")
+def test_payload_files_are_read_whole(spark, scratch):
+    spark.createDataFrame([('{"data":\n[]}',)], "body string").write.text(f"{scratch}/payloads")
+    assert [p.body for p in fetch.read_landed_payloads(spark, f"{scratch}/payloads").collect()] == ['{"data":\n[]}\n']
