@@ -473,10 +473,9 @@ def model_build(spark: SparkSession, root: str) -> DataFrame:
     return build.build_models(spark, root, _store(spark, "models"), era_sources.inline_eras(spark))
 
 
-def attendee_export(spark: SparkSession, root: str) -> DataFrame:
-    """Every performance beside each attendee as one JSON object per row, in Parquet files."""
-    rows = attendee_setlists(spark, root)
-    return sinks.export_json_parquet(rows, work_dir(spark, "attendee_export"))
+def attendee_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every performance beside each attendee as one JSON object per row, in Parquet files that replace those in ``folder``."""
+    return sinks.export_json_parquet(attendee_setlists(spark, root), folder or work_dir(spark, "attendee_export"))
 
 
 def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -496,21 +495,10 @@ def write_replace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_append(spark: SparkSession, root: str) -> DataFrame:
-    """The sweep log appended batch by batch (one per sweep) to an empty table.
-
-    The log is a reference table (one row per committed chunk), so it is
-    cached for the sequence of appends; each append is its own write job and
-    never touches files already in the target.
-    """
-    log = read_table(spark, root, "sweep_log").cache()
-    try:
-        target = f"{work_dir(spark, 'append')}/sweep_log"
-        starts = [r[0] for r in log.select("sweep_started_at").distinct().orderBy("sweep_started_at").collect()]
-        for started in starts:
-            sinks.append_rows(log.where(F.col("sweep_started_at") == F.lit(started)).coalesce(1), target)
-    finally:
-        log.unpersist()
-    return spark.read.schema(schema_of("sweep_log")).parquet(target)
+    """The sweep log appended batch by batch (one per sweep) to an empty table."""
+    target = work_dir(spark, "append")
+    sinks.append_batches(read_table(spark, root, "sweep_log"), target, "sweep_started_at")
+    return sinks.read_batches(spark, target)
 
 
 def _stream_source(root: str, table: str) -> str:

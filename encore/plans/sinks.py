@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.session import work_dir
+
 EXPORT_FILE_BYTES = 100_000_000
 
 
@@ -75,6 +77,24 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_batches(df: DataFrame, path: str, order: str) -> None:
+    """Append the rows of ``df`` to ``path``, one batch for each value of ``order``, in a single write.
+
+    Then each batch gets a record, in ascending order, and from that moment on it is read.  So a write
+    that fails leaves no rows behind that a repeated one would add again.
+    """
+    load, batch = uuid.uuid4().hex, F.coalesce(F.col(order).cast("string"), F.lit("")).alias("batch")
+    df.select("*", F.lit(load).alias("load"), batch).repartition("batch").write.mode("append").partitionBy("load").parquet(f"{path}/rows")
+    done = df.groupBy(order).agg(F.count(F.lit(1)).alias("row_count")).orderBy(order).select(F.lit(load).alias("load"), batch, "row_count")
+    append_rows(done.coalesce(1), f"{path}/batches")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batches at ``path`` that have their record."""
+    done = spark.read.parquet(f"{path}/batches").select("load", "batch")
+    return spark.read.parquet(f"{path}/rows").join(done, ["load", "batch"], "left_semi").drop("load", "batch")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view (a model materialised as a view)."""
     df.createOrReplaceTempView(name)
@@ -87,27 +107,23 @@ def row_to_json(df: DataFrame, column: str = "json_data") -> DataFrame:
 
 
 def export_json_parquet(df: DataFrame, path: str, target_bytes: int = EXPORT_FILE_BYTES) -> DataFrame:
-    """Write ``df`` as one ``json_data`` column into Parquet files of about ``target_bytes``.
-
-    The rows are rebalanced by AQE with the advisory partition size set to
-    the target for this write, so each output partition, and so each file,
-    holds about ``target_bytes`` of shuffled JSON text; Parquet compression
-    makes the files somewhat smaller.  No sampling pass over the data is
-    needed.  A re-run overwrites the export folder.  Returns the exported
-    rows read back.
+    """Write ``df`` as one ``json_data`` column into Parquet files of ``target_bytes`` each; the last one may be smaller.
+
+    How well the rows compress is only known once they are written.  So they are first
+    written as they come; from there, neighbouring rows that take up ``target_bytes`` go to a
+    file together, which keeps their order and so their compression.  A re-run overwrites the
+    export folder.  Returns the exported rows read back.
     """
-    spark = df.sparkSession
-    rows = row_to_json(df).hint("rebalance")
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(int(target_bytes)))
-    try:
-        rows.write.mode("overwrite").parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    spark, staged = df.sparkSession, work_dir(df.sparkSession, "export")
+    row_to_json(df).write.parquet(staged)
+    rows = spark.read.parquet(staged).select("json_data", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+    sizes = rows.groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("row_count"))
+    earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = sizes.select("file_path", "row_count", F.coalesce(F.sum("file_size").over(earlier), F.lit(0)).alias("start"))
+    files = -(-(sizes.agg(F.sum("file_size")).first()[0] or 1) // target_bytes)
+    place = F.col("start") + F.col("file_size") * F.col("row_index") / F.col("row_count")
+    dealt = rows.join(starts, "file_path").select("json_data", F.floor(place / target_bytes).cast("int").alias("file"))
+    dealt.repartitionById(files, "file").select("json_data").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -51,7 +51,18 @@ def test_export_round_trip(spark, scratch, sf0001):
     out = sinks.export_json_parquet(rows, f"{scratch}/export", target_bytes=200_000)
     parsed = Counter(tuple(json.loads(r.json_data)[c] for c in rows.columns) for r in out.collect())
     assert parsed == _rows(rows)
-    files = [f for f in os.listdir(f"{scratch}/export") if f.endswith(".parquet")]
-    assert len(files) > 1
+    sizes = sorted(os.path.getsize(f"{scratch}/export/{f}") for f in os.listdir(f"{scratch}/export") if f.endswith(".parquet"))
+    assert len(sizes) > 1 and all(170_000 < size < 230_000 for size in sizes[1:])
     sample = json.loads(out.first().json_data)
     assert set(sample) == set(rows.columns)
+    assert sinks.export_json_parquet(rows.limit(3), f"{scratch}/export").count() == 3
+
+
+def test_batches_are_read_once_recorded(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b"), (None, "c")], "at int, name string")
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "append_rows", lambda *_: None)  # as if lost before the records were written
+        sinks.append_batches(rows, scratch, "at")
+    for _ in range(2):
+        sinks.append_batches(rows, scratch, "at")
+    assert _rows(sinks.read_batches(spark, scratch)) == _rows(rows.union(rows))
