@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore import concert
 from encore.functions.casts import utc_day
-from encore.operators import attendance, keys, merge, quality, setlist, staging, sweeps
+from encore.operators import attendance, keys, merge, outlook, quality, setlist, staging, sweeps
 from encore.operators.joins import materialize
 from encore.plans import build, loads, sinks, snapshots
 from encore.plans import sweep as sweeps_plan
@@ -41,6 +41,9 @@ RESPONSES_SINCE = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 #: What had landed when the first of two daily loads ran.
 FIRST_LOAD_UNTIL = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 FETCHED_SNAPSHOTS = ["artists", "songs", "venues"]
+#: Estimates use what was known before then, so that they can be held against what came after.
+REPOLL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+FORECAST_CUTOFF = dt.date(2020, 1, 1)
 SHOWS_MARK = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
@@ -198,6 +201,26 @@ def attendance_changes(spark: SparkSession, root: str) -> DataFrame:
     return attendance.attendance_changes(read_table(spark, root, "user_attendance"))
 
 
+def most_played_unseen(spark: SparkSession, root: str) -> DataFrame:
+    """For each user, the ten most played songs they have never seen live."""
+    return outlook.most_played_unseen(_valid(spark, root), read_table(spark, root, "user_attendance"))
+
+
+def show_attendance_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """How many attendees each show of the last year will have a year on."""
+    return outlook.show_attendance_estimate(read_table(spark, root, "shows"), read_table(spark, root, "user_attendance"))
+
+
+def repoll_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: when they were last synced, and how likely the next sync changes their history."""
+    return outlook.repoll_priority(read_table(spark, root, "users"), read_table(spark, root, "user_attendance"), REPOLL_CUTOFF)
+
+
+def next_show_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Which song opens the next show, its second set and its encore, with what probability."""
+    return outlook.next_show_forecast(_valid(spark, root), FORECAST_CUTOFF)
+
+
 # --- merges ----------------------------------------------------------------
 
 def _numeric_users(spark: SparkSession, root: str) -> DataFrame:
