@@ -127,6 +127,18 @@ def strict_cast(c: str | Column, sql_type: str, name: str | None = None) -> Colu
     raise ValueError(f"no strict cast to {sql_type}")
 
 
+def strict_sql(name: str, sql_type: str) -> str:
+    """``strict_cast`` of the column ``name`` as SQL text, for views that a catalog keeps."""
+    c = "`" + name.replace("`", "``") + "`"
+    value = {
+        "boolean": f"CASE WHEN lower({c}) IN ('1', 'true') THEN true WHEN lower({c}) IN ('0', 'false') THEN false END",
+        "date": f"CASE WHEN length({c}) = 10 AND substr({c}, 5, 1) = '-' AND substr({c}, 8, 1) = '-' AND substr({c}, 1, 1) BETWEEN '0' AND '9'"
+                f" AND substr({c}, 10, 1) BETWEEN '0' AND '9' THEN try_cast({c} AS date) END",
+    }.get(sql_type, f"try_cast({c} AS {sql_type})")
+    fail = f"raise_error(concat('cannot cast ', '{name}', ' to {sql_type}: ', {c}))"
+    return f"CASE WHEN {c} IS NOT NULL THEN coalesce({value}, CAST({fail} AS {sql_type})) END"
+
+
 def utc_day(c: str | Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.casts import strict_cast
+from encore.functions.casts import strict_cast, strict_sql
 
 Spec = list[tuple[str, str, str | None]]
 
@@ -125,6 +125,15 @@ def apply_spec(raw: DataFrame, spec: Spec) -> DataFrame:
     return raw.select(*[_column(o, r, t) for o, r, t in spec])
 
 
+def spec_sql(path: str, spec: Spec) -> str:
+    """``apply_spec`` over the Parquet table at ``path`` as a SQL query."""
+    def value(raw: str, typ: str | None) -> str:
+        return f"`{raw}`" if typ is None else "1" if typ == "const1" else strict_sql(raw, typ)
+
+    columns = ",\n  ".join(f"{value(raw, typ)} AS `{out}`" for out, raw, typ in spec)
+    return f"SELECT\n  {columns}\nFROM parquet.`{path}`"
+
+
 def cast_checks(spec: Spec) -> list[tuple[str, str]]:
     """The ``(raw column, type)`` pairs a spec casts."""
     return [(r, t) for _, r, t in spec if t not in (None, "const1")]

@@ -4,10 +4,9 @@ Order and gating:
 
 1. raw key checks (unique and not null on artists.id, shows.showid,
    venues.venueid, setlists.uniqueid)
-2. staging models as views, each when the raw checks of its table passed; ``stage_artists.artist_id`` checked when the raw
+2. staging models as catalog views, each when the raw checks of its table passed; ``stage_artists.artist_id`` checked when the raw
    artists checks passed
-3. ``date_gap`` (table) and ``song_last_played`` (view) from valid setlist
-   rows, when the raw setlists checks passed
+3. ``date_gap`` and ``song_last_played`` (tables) from valid setlist rows, when the raw setlists checks passed
 4. ``setlist_report`` (table) from the published ``date_gap``; its ``era`` is
    checked not null
 5. ``song_slot_stats`` (table) from the published report, when the era check
@@ -27,7 +26,7 @@ from encore.operators import quality, setlist, staging
 from encore.operators.quality import QualityGateError
 from encore.plans import sinks
 from encore.plans.loads import Store
-from encore.sources.tables import read_table
+from encore.sources.tables import read_table, table_path
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -71,12 +70,12 @@ def build_models(spark: SparkSession, root: str, store: Store, eras: DataFrame,
 
     for name, (table, spec) in staging.STAGE_SPECS.items():
         if ok.get(table, True):
-            sinks.publish_view(staging.apply_spec(raw[table], spec), name)
+            sinks.publish_view(spark, store.name(name), staging.spec_sql(table_path(root, table), spec))
         else:
-            spark.catalog.dropTempView(name)  # an earlier build's view would hide the failure
+            spark.sql(f"DROP VIEW IF EXISTS {store.name(name)}")  # an earlier build's view would hide the failure
 
     if ok["artists"]:
-        staged = spark.table("stage_artists")
+        staged = store.read("stage_artists")
         results += _collect(quality.check_results(staged, "stage_artists", "artist_id", ["unique", "not_null"],
                                                   "model"))
     else:
@@ -85,9 +84,9 @@ def build_models(spark: SparkSession, root: str, store: Store, eras: DataFrame,
 
     report_ok = False
     if ok["setlists"]:
-        valid = setlist.valid_rows(spark.table("stage_setlists"))
+        valid = setlist.valid_rows(store.read("stage_setlists"))
         store.replace("date_gap", setlist.date_gap(valid))
-        sinks.publish_view(setlist.song_last_played(valid), "song_last_played")
+        store.replace("song_last_played", setlist.song_last_played(valid))
         store.replace("setlist_report", setlist.setlist_report(valid, eras, store.read("date_gap")))
         era_check = _run(store.read("setlist_report"), "setlist_report", "era", "not_null")
         results.append(era_check)

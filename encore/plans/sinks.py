@@ -95,10 +95,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/rows").join(done, ["load", "batch"], "left_semi").drop("load", "batch")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a temporary view (a model materialised as a view)."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish ``query`` as the catalog view ``name``, which other sessions and later ones read too."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
 
 
 def row_to_json(df: DataFrame, column: str = "json_data") -> DataFrame:

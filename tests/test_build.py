@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from encore import concert, jobs
-from encore.operators import quality
+from encore.functions import casts
+from encore.operators import quality, staging
 from encore.operators.quality import QualityGateError
 from encore.plans import build
 from encore.plans.loads import Store
@@ -31,7 +33,23 @@ def test_clean_build_passes(spark, scratch, sf0001):
     checks = _by_check(out)
     assert len(checks) == 12 and all(p for _, p in checks.values())
     assert spark.table("build_clean.song_slot_stats").count() > 0
-    assert spark.table("stage_setlists").count() == read_table(spark, sf0001, "setlists").count()
+    other = spark.newSession()  # views are in the catalog, so any session reads them
+    for name, (table, spec) in staging.STAGE_SPECS.items():
+        view, staged = other.table(f"build_clean.{name}"), staging.apply_spec(read_table(other, sf0001, table), spec)
+        assert view.dtypes == staged.dtypes
+        assert sorted(map(str, view.collect())) == sorted(map(str, staged.collect()))
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint", "boolean", "date"])
+def test_casts_of_views_accept_the_same_texts(spark, kind):
+    texts = [None, "", " 7 ", "+7", "-0", "1.5", "1", "0", "TRUE", "False", "yes", "2147483648", "99999999999999999999", "2024-02-29", "2023-02-29",
+             "2024-2-9", "2024-02-29 ", " 2024-02-2", "20240229", "2024-02-29T00:00:00", "it's"]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string").withColumn("ok", casts.CAST_CHECKS[kind]("raw") | F.col("raw").isNull()).cache()
+    strict = F.expr(casts.strict_sql("raw", kind))
+    assert all(a == b for a, b in rows.where("ok").select(casts.strict_cast("raw", kind), strict).collect())
+    for bad in [r.raw for r in rows.where("not ok").collect()]:
+        with pytest.raises(SparkRuntimeException, match="cannot cast raw"):
+            spark.sql("SELECT :bad AS raw", {"bad": bad}).select(strict).collect()
 
 
 def test_duplicate_key_skips_dependents(spark, scratch, sf0001):
