@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 #: Texts sorted together, in bytes.
 GROUP_BYTES = 3_000_000
+#: Suffixes are compared all at once up to this many words, and one by one beyond.
+SHORT = 32
 
 FEATURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
             "repeated_words bigint, longest_repeat bigint")
@@ -35,43 +37,71 @@ class Limits:
     longest_run_percent: int = 25  #: of words in the longest one
 
 
-def longest_repeats(words: np.ndarray) -> np.ndarray:
-    """For each place, the length of the longest run from there that also starts elsewhere.
-
-    ``words`` are numbers, each document's own, with a number of its own after each document.
-    """
+def in_order(words: np.ndarray) -> np.ndarray:
+    """Where the suffixes of ``words`` start, in ascending order."""
     n = len(words)
     _, inverse, counts = np.unique(words, return_inverse=True, return_counts=True)
-    heads = np.cumsum(counts) - counts
-    ranks = [heads[inverse]]
-    active = np.flatnonzero(counts[inverse] > 1)
+    rank, active = (np.cumsum(counts) - counts)[inverse], np.flatnonzero(counts[inverse] > 1)
+    del inverse
     step = 1
     while len(active):  # the order by 2 * step words, from the order by step words
-        old = ranks[-1]
-        a, b = old[active], old[active + step]
+        a, b = rank[active], rank[active + step]
         order = np.argsort(a * n + b, kind="stable")
         a, b, place = a[order], b[order], np.arange(len(order))
         group = np.concatenate([[True], a[1:] != a[:-1]])
         part = group | np.concatenate([[True], b[1:] != b[:-1]])
         start = np.maximum.accumulate(np.where(part, place, 0))
-        new = old.copy()
-        new[active[order]] = a + start - np.maximum.accumulate(np.where(group, place, 0))
+        rank[active[order]] = a + start - np.maximum.accumulate(np.where(group, place, 0))
         alone = part & np.concatenate([part[1:], [True]])
         active = np.sort(active[order[~alone]])
-        ranks.append(new)
         step *= 2
     suffixes = np.empty(n, np.int64)
-    suffixes[ranks[-1]] = np.arange(n)
-    first, second = suffixes[:-1], suffixes[1:]
-    close = np.flatnonzero(ranks[0][first] == ranks[0][second])
-    first, second = first[close], second[close]
-    shared = np.zeros(len(close), np.int64)
-    for level in reversed(range(len(ranks))):
-        rank = ranks[level]
-        shared += (rank[np.minimum(first + shared, n - 1)] == rank[np.minimum(second + shared, n - 1)]) * (1 << level)
-    longest = np.zeros(n, np.int64)
-    np.maximum.at(longest, first, shared)
-    np.maximum.at(longest, second, shared)
+    suffixes[rank] = np.arange(n)
+    return suffixes
+
+
+def common_prefix(words: np.ndarray, i: int, j: int) -> int:
+    """How many words the suffixes at ``i`` and ``j`` share, compared in growing blocks."""
+    done, size = 0, 256
+    while True:
+        size = min(size, len(words) - max(i, j) - done)
+        differ = words[i + done : i + done + size] != words[j + done : j + done + size]
+        if differ.any():
+            return done + int(differ.argmax())
+        done, size = done + size, 2 * size
+
+
+def shared_words(words: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """For each place, how many words its suffix shares with the one before it in order.
+
+    Where the same word stands ahead of both suffixes, they share one word less than the pair
+    that starts with that word.  So words are only compared at the other places.
+    """
+    before = np.full(len(words), -1)
+    before[suffixes[1:]] = suffixes[:-1]
+    follows = before > 0
+    follows[0] = False
+    follows[1:] &= words[before[1:] - 1] == words[:-1]
+    heads = np.flatnonzero(~follows)
+    length, live = np.zeros(len(heads), np.int64), np.flatnonzero(before[heads] >= 0)
+    for n in range(SHORT):
+        live = live[words[heads[live] + n] == words[before[heads[live]] + n]]
+        length[live] += 1
+    for k in live:
+        length[k] = common_prefix(words, heads[k], before[heads[k]])
+    head = np.cumsum(~follows) - 1
+    return length[head] - (np.arange(len(words)) - heads[head])
+
+
+def longest_repeats(words: np.ndarray) -> np.ndarray:
+    """For each place, the length of the longest run from there that also starts elsewhere.
+
+    ``words`` are numbers, each document's own, with a number of its own after each document.
+    """
+    suffixes = in_order(words)
+    shared = shared_words(words, suffixes)
+    longest, first, second = shared.copy(), suffixes[:-1], suffixes[1:]
+    longest[first] = np.maximum(shared[first], shared[second])
     return longest
 
 
@@ -140,7 +170,7 @@ def judge(docs: DataFrame, text_col: str = "text", limits: Limits = Limits(), in
     verdicts, an empty table gives no rows, and every column of ``docs`` stays; ``into`` must
     be a name that ``docs`` does not have.
     """
-    if into in docs.columns:
+    if into.lower() in map(str.lower, docs.columns):
         raise ValueError(f"the table already has a column {into}")
     q = F.col(into)
     failed = (q.n_words < limits.least_words) | (100 * q.n_repeat_words > limits.repeat_percent * q.n_words)

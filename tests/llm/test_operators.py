@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -162,6 +163,19 @@ def test_longest_repeats_match_plain_search():
             assert found[i] == max(lengths, default=0)
 
 
+def test_long_runs_are_measured_in_little_memory():
+    passage = np.random.default_rng(4).permutation(5000)
+    found = quality.longest_repeats(np.concatenate([passage, [6000], passage, [7000]]))
+    assert found.tolist() == [*range(5000, 0, -1), 0, *range(5000, 0, -1), 0]
+    equal = np.append(np.zeros(1_000_000, np.int64), 1)
+    tracemalloc.start()
+    found = quality.longest_repeats(equal)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[:-2].tolist() == [999_999, *range(999_999, 1, -1)] and found[-1] == 0
+    assert peak < 150 * len(equal)
+
+
 def test_personal_data_spans_and_redaction(spark, odd):
     model = personal_data.train(personal_data.examples(spark))
     rows = personal_data.find(odd.drop("spans"), model).withColumn("clean", personal_data.redacted(F.col("text"), F.col("spans"))).collect()
