@@ -1,14 +1,15 @@
-"""Exact copies, found by merging runs of digests in rounds.
+"""Exact copies, found by merging sorted runs of digests in rounds.
 
 Each input partition first reduces its texts to one row per digest: a run.  Then runs meet
-in rounds, a fixed number of neighbours at a time, and a digest that several of them hold
-leaves one row with the identifier to keep and the number of copies.  A text that fills a
-third of the table therefore never sends more than one row per run to any task.
+in rounds, a fixed number of neighbours at a time.  They are merged in order of their
+digests, so rows of one digest follow each other, and the first of them stays with the
+identifier to keep and the number of copies.  A text that fills a third of the table
+therefore never sends more than one row per run to any task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Input partitions are numbered modulo this; ``FAN_IN`` runs meet in a round.
@@ -25,18 +26,20 @@ def digests(docs: DataFrame, id_col: str, text: Column) -> DataFrame:
 def merged_runs(rows: DataFrame, keep: str = "largest") -> DataFrame:
     """One row per distinct text: ``digest``, ``proof``, ``keep_id`` and ``group_size``.
 
-    Digests only meet if the second fingerprints agree too.
+    In every round digests only meet if the second fingerprints agree too.
     """
-    best = {"largest": F.max, "smallest": F.min}[keep]
-    run = rows.select("digest", "proof", (F.spark_partition_id() % RUNS).alias("run"),
-                      F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    best, first = {"largest": (F.max, F.desc_nulls_last), "smallest": (F.min, F.asc_nulls_last)}[keep]
+    run = (rows.groupBy((F.spark_partition_id() % RUNS).alias("run"), "digest", "proof")
+           .agg(best("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    merged = Window.partitionBy("run", "digest", "proof").orderBy(first("keep_id"), "group_size")
+    whole = merged.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = RUNS
-    while True:
-        run = run.groupBy("run", "digest", "proof").agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        if left == 1:
-            return run.drop("run")
+    while left > 1:
         run = run.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
+        run = run.select("run", "digest", "proof", "keep_id", F.sum("group_size").over(whole).alias("group_size"),
+                         F.row_number().over(merged).alias("place")).where("place = 1").drop("place")
         left = -(-left // FAN_IN)
+    return run.drop("run")
 
 
 def exact_copies(docs: DataFrame, keep: str = "largest", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

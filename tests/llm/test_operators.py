@@ -163,6 +163,14 @@ def test_longest_repeats_match_plain_search():
             assert found[i] == max(lengths, default=0)
 
 
+def test_result_names_clash_whatever_their_case(spark):
+    docs = spark.createDataFrame([(1, "a", "b", "c")], "doc_id long, text string, Quality string, Spans string")
+    with pytest.raises(ValueError, match="already has a column"):
+        quality.judge(docs)
+    with pytest.raises(ValueError, match="already has a column"):
+        personal_data.find(docs, None, into="spans")
+
+
 def test_long_runs_are_measured_in_little_memory():
     passage = np.random.default_rng(4).permutation(5000)
     found = quality.longest_repeats(np.concatenate([passage, [6000], passage, [7000]]))
