@@ -72,14 +72,19 @@ def show_attendance_counts(shows: DataFrame, current: DataFrame) -> DataFrame:
 def user_song_seen_counts(valid: DataFrame, current: DataFrame) -> DataFrame:
     """Per user and song: valid rows seen, distinct shows seen, last date seen.
 
-    Valid rows are first reduced to one row per (show, song) with a row count
-    and date, and attendance to one row per (user, show), so the join emits
-    one row per user, show and song rather than per performance.
+    Valid rows are first reduced to one row per show with its songs, their row
+    counts and the date, and attendance to one row per (user, show).  So what is
+    shuffled by user is one row per attended show, and songs are only spread out
+    where they are counted.  The join is a merge join: the shows of a long
+    history are too many for the driver to collect and broadcast, which Spark
+    would do on an estimate from compressed file sizes.
     """
     per_show_song = (
         valid.where(F.col("song_id").isNotNull())
         .groupBy("show_id", "song_id")
         .agg(F.count(F.lit(1)).alias("_rows"), F.max("show_date").alias("_date"))
+        .groupBy("show_id")
+        .agg(F.collect_list(F.struct("song_id", "_rows", "_date")).alias("_songs"))
     )
     seen = (
         with_numeric_uid(current)
@@ -87,7 +92,7 @@ def user_song_seen_counts(valid: DataFrame, current: DataFrame) -> DataFrame:
         .where(F.col("show_id").isNotNull())
         .distinct()
     )
-    joined = seen.join(per_show_song, "show_id", "inner")
+    joined = seen.join(per_show_song.hint("merge"), "show_id").repartition("uid").select("uid", F.inline("_songs"))
     return joined.groupBy("uid", "song_id").agg(
         F.sum("_rows").cast("bigint").alias("times_seen"),
         F.count(F.lit(1)).alias("shows_seen"),
