@@ -50,11 +50,12 @@ def latest_group_rows(batch: DataFrame, group: list[str], order: str, row_keys:
 
     The per-group maximum is a pre-aggregated ``groupBy`` joined back on the
     group key and the order value, which spreads a hot group's loads across
-    partitions (and AQE splits what remains skewed).
+    partitions.  Copies are dropped by the same columns and the row keys, so the
+    join's partitions serve for that too and whole rows are shuffled only once.
     """
     newest = batch.groupBy(*group).agg(F.max(order).alias(order))
     rows = batch.join(newest, [*group, order], "inner")
-    return rows.dropDuplicates([*group, *row_keys]).select(*batch.columns)
+    return rows.dropDuplicates([*group, order, *row_keys]).select(*batch.columns)
 
 
 def replace_groups(

@@ -21,6 +21,13 @@ def plan(capsys):
     return text
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_songs_of_all_shows_are_not_collected_on_the_driver(spark, plan):
     valid = spark.createDataFrame([(7, 1, dt.date(2020, 1, 1)), (7, 1, dt.date(2020, 1, 1)), (8, 1, dt.date(2021, 1, 1)), (8, None, None)],
                                   "show_id int, song_id int, show_date date")
@@ -28,3 +35,11 @@ def test_songs_of_all_shows_are_not_collected_on_the_driver(spark, plan):
     seen = attendance.user_song_seen_counts(valid, current)
     assert "Broadcast" not in plan(seen)
     assert sorted(tuple(r) for r in seen.collect()) == [(3, 1, 3, 2, dt.date(2021, 1, 1)), (4, 1, 1, 1, dt.date(2021, 1, 1))]
+
+
+def test_current_attendance_shuffles_whole_rows_once(spark, plan, no_broadcast):
+    rows = spark.createDataFrame([("1", "7", "a", T0), ("1", "7", "a", T0), ("2", "7", "b", T0)], "uid string, showid string, venue string, loaded_at timestamp")
+    current = attendance.current_attendance(rows)
+    # Two shuffles are of the users' newest loads, one is of the rows.
+    assert plan(current).count("Exchange hashpartitioning") == 3
+    assert sorted((r.uid, r.venue) for r in current.collect()) == [("1", "a"), ("2", "b")]
