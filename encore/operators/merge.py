@@ -15,7 +15,7 @@ holding a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,6 +58,32 @@ def latest_group_rows(batch: DataFrame, group: list[str], order: str, row_keys:
     return rows.dropDuplicates([*group, order, *row_keys]).select(*batch.columns)
 
 
+#: Where rows that are merged in one pass come from; WANTED rows only name a group.
+STORED, FETCHED, WANTED = 0, 1, 2
+
+
+def newest_together(rows: DataFrame, group: str, order: str, row_keys: list[str], origin: str,
+                    only_wanted: bool = False, refreshed: bool = False) -> DataFrame:
+    """Per group, the rows of its newest load, one per row key, in order of the keys.
+
+    ``origin`` tells where each row comes from.  With ``only_wanted``, fetched rows count in
+    groups that a WANTED row names; with ``refreshed``, such groups lose their stored rows if
+    none were fetched.  Where ``rows`` are partitioned by ``group`` already, all of this takes
+    one sort and no shuffle.
+    """
+    ordered = Window.partitionBy(group).orderBy(F.col(order).desc_nulls_last(), *row_keys, F.col(origin).desc())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if only_wanted:
+        named, fetched = F.max(F.col(origin) == WANTED).over(whole), F.max(F.col(origin) == FETCHED).over(whole)
+        counts = F.when(F.col(origin) == FETCHED, named).when(F.col(origin) == STORED, ~named | fetched if refreshed else F.lit(True))
+        rows = rows.withColumn("_counts", F.coalesce(counts, F.lit(False))).where("_counts").drop("_counts")
+    copy = F.lit(True)
+    for c in (order, *row_keys):
+        copy = copy & F.lag(F.struct(c)).over(ordered).eqNullSafe(F.struct(c))
+    marked = rows.withColumns({"_newest": F.max(order).over(whole), "_copy": copy})
+    return marked.where((F.col(order) == F.col("_newest")) & ~F.col("_copy")).drop("_newest", "_copy", origin)
+
+
 def replace_groups(
     target: DataFrame,
     batch: DataFrame,

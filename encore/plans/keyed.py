@@ -58,17 +58,20 @@ class Change:
     """Rows to merge into a table: ``combine(current, batch)`` gives the new rows of the keys in ``batch``.
 
     ``spread`` names a column by which the rows of one crowded key are split over files.
-    ``also`` has further keys whose rows may change.  ``within`` is a range that all keys of
-    the batch lie in and outside which nothing changes; without it, ``batch`` is read several
-    times.  ``rows`` is about how many rows the range will have, to choose the number of files;
-    if it is not known, their bytes decide.
+    ``settle`` is applied to what ``combine`` gives once the rows of each key lie together in
+    one partition, so that it needs no shuffle of its own; it keeps the rows in order of the key.
+    ``keys`` has the keys whose rows may change, if those are not all keys of the batch.
+    ``within`` is a range that all keys of the batch lie in and outside which nothing changes;
+    without it, ``batch`` is read several times.  ``rows`` is about how many rows the range will
+    have, to choose the number of files; if it is not known, their bytes decide.
     """
 
     batch: DataFrame
     key: str
     combine: Callable[[DataFrame, DataFrame], DataFrame]
     spread: str | None = None
-    also: DataFrame | None = None
+    settle: Callable[[DataFrame], DataFrame] | None = None
+    keys: DataFrame | None = None
     within: tuple[int, int] | None = None
     rows: int | None = None
 
@@ -151,11 +154,16 @@ class KeyedTables:
             raise ValueError(f"no table {table} in {self.location}")
         return self._scan(parts, key)
 
-    def _write(self, table: str, rows: DataFrame, key: str, spread: str | None, files: int | None) -> list[Part]:
+    def _write(self, table: str, rows: DataFrame, key: str, spread: str | None, files: int | None,
+               settle: Callable[[DataFrame], DataFrame] | None = None) -> list[Part]:
         """Write ``rows`` to so many files, or as many as their bytes need, and list them."""
         folder = f"{self.location}/{table}/{uuid.uuid4().hex}"
-        order = [number(key), *([F.col(spread)] if spread else [])]
-        rows.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order).write.parquet(folder)
+        if settle:  # by the plain column, which the partitions of a window by key match
+            rows = settle(rows.repartitionByRange(*([files] if files else []), F.col(key)))
+        else:
+            order = [number(key), *([F.col(spread)] if spread else [])]
+            rows = rows.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
+        rows.write.option("maxRecordsPerFile", 2 * self.file_rows).parquet(folder)
         place = number(key)
         found = self.spark.read.schema(rows.schema).parquet(folder).groupBy(F.col("_metadata.file_path").alias("path")).agg(
             F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("row_count")).collect()
@@ -172,14 +180,12 @@ class KeyedTables:
             kept = [rest for p in parts for rest in p.without(low, high)]
             inside = [replace(p, low=max(low, p.low), high=min(high, p.high), partly=True) for p in parts if p.low <= high and p.high >= low]
         else:
-            keys = change.batch.select(number(change.key).alias("key"))
-            if change.also is not None:
-                keys = keys.union(change.also.select(number(change.key)))
+            keys = (change.batch if change.keys is None else change.keys).select(number(change.key).alias("key"))
             hit = touched(parts, keys) if parts else set()
             kept, inside = [p for i, p in enumerate(parts) if i not in hit], [parts[i] for i in sorted(hit)]
             files = self._files(change.batch.count() + sum(p.row_count for p in inside))
         current = self._scan(inside, change.key, like=change.batch)
-        return kept + self._write(table, change.combine(current, change.batch), change.key, change.spread, files)
+        return kept + self._write(table, change.combine(current, change.batch), change.key, change.spread, files, change.settle)
 
     def merge(self, changes: dict[str, Change]) -> None:
         """Apply a change to each of the named tables; all become visible at once."""

@@ -149,39 +149,52 @@ def cursor_refresh(store: Store, source: DataFrame, table: str, key: str, mark:
     return selected
 
 
-def _fetch_current(attendance_rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Current attendance of the ``wanted`` uids (numeric), filtered before it is computed."""
-    rows = attendance.with_numeric_uid(attendance_rows).join(wanted.select("uid"), "uid", "left_semi")
-    return attendance.current_attendance(rows)
+def _newest_change(batch: DataFrame, row_keys: list[str], wanted: DataFrame | None, refreshed: bool, where: dict) -> Change:
+    def together(current: DataFrame, rows: DataFrame) -> DataFrame:
+        both = current.withColumn("_origin", F.lit(merge.STORED)).unionByName(
+            rows.select(*current.columns).withColumn("_origin", F.lit(merge.FETCHED)))
+        if wanted is None:
+            return both
+        return both.unionByName(wanted.select("uid", F.lit(merge.WANTED).alias("_origin")), allowMissingColumns=True)
 
+    def settled(rows: DataFrame) -> DataFrame:
+        return merge.newest_together(rows, "uid", "loaded_at", row_keys, "_origin", wanted is not None, refreshed)
 
-def user_change(batch: DataFrame, **where) -> Change:
-    """Upsert users by uid, the newest listing winning."""
-    return Change(batch, "uid", lambda current, rows: merge.upsert(current, rows, ["uid"], "loaded_at"), **where)
+    return Change(batch, "uid", together, settle=settled, keys=wanted, **where)
 
 
-def attendance_change(batch: DataFrame, refreshed: DataFrame | None = None, **where) -> Change:
-    """Replace the attendance of each user in ``batch`` by its newest fetch; ``refreshed`` users without one lose theirs."""
+def user_change(batch: DataFrame, wanted: DataFrame | None = None, **where) -> Change:
+    """Upsert users by uid, the newest listing winning; with ``wanted``, only those."""
+    return _newest_change(batch, [], wanted, False, where)
 
-    def replaced(current: DataFrame, rows: DataFrame) -> DataFrame:
-        return merge.replace_groups(current, rows, ["uid"], "loaded_at", ["showid"], refreshed=refreshed)
 
-    return Change(batch, "uid", replaced, spread="showid", also=refreshed, **where)
+def attendance_change(batch: DataFrame, wanted: DataFrame | None = None, refreshed: bool = False, **where) -> Change:
+    """Replace the attendance of each user in ``batch`` by its newest fetch, one row per show.
+
+    With ``wanted``, only that of those users; with ``refreshed``, those without a fetch lose theirs.
+    """
+    return _newest_change(batch, ["showid"], wanted, refreshed, where)
 
 
 def user_load(store: Store, users: DataFrame, attendance_rows: DataFrame, wanted: DataFrame,
-              refreshed: bool = False) -> DataFrame:
+              refreshed: bool = False) -> None:
     """Upsert the ``wanted`` users and replace their attendance groups, both at once.
 
-    Returns the fetched attendance (current attendance of the wanted uids).
     With ``refreshed`` the wanted uids that returned nothing lose their stale
     rows; by default such rows are kept.
     """
-    listed = attendance.with_numeric_uid(users).join(wanted.select("uid"), "uid", "left_semi")
-    fetched = materialize(_fetch_current(attendance_rows, wanted))
-    store.keyed.merge({"users": user_change(materialize(merge.latest_per_key(listed, ["uid"], "loaded_at"))),
-                       "user_attendance": attendance_change(fetched, refreshed=wanted.select("uid") if refreshed else None)})
-    return fetched
+    low, high = wanted.agg(F.min("uid"), F.max("uid")).first()
+    if low is None:
+        return
+    # Only the range is filtered here: which users are wanted is settled where their rows come together.
+    listed, fetched = (attendance.with_numeric_uid(df).where(F.col("uid").between(low, high)) for df in (users, attendance_rows))
+    store.keyed.merge({"users": user_change(listed, wanted), "user_attendance": attendance_change(fetched, wanted, refreshed)})
+
+
+def loaded_attendance(store: Store, attendance_rows: DataFrame) -> DataFrame:
+    """The attendance table of ``store``; before anything was loaded, no rows."""
+    like = attendance.with_numeric_uid(attendance_rows)
+    return store.read("user_attendance").select(*like.columns) if store.exists("user_attendance") else like.limit(0)
 
 
 def daily_user_load(store: Store, users: DataFrame, attendance_rows: DataFrame, now: dt.datetime | None = None,
@@ -189,14 +202,15 @@ def daily_user_load(store: Store, users: DataFrame, attendance_rows: DataFrame,
     """Load users above the stored uid cursor and advance the cursor after the writes.
 
     On a first run (no stored cursor) every uid ``>= 0`` counts unless
-    ``first_mark`` is given.  Existing users are not refetched.
+    ``first_mark`` is given.  Existing users are not refetched.  Returns the
+    attendance of the users beyond the cursor, as the table has it then.
     """
     stored = store.load_cursor(cursor)
     mark = int(stored) if stored is not None else first_mark
     selected = materialize(keys.cursor_filter(keys.key_list(users), mark))
-    fetched = user_load(store, users, attendance_rows, selected)
+    user_load(store, users, attendance_rows, selected.select("uid"))
     store.store_cursor(cursor, keys.next_mark(selected, mark), now or utc_now())
-    return fetched
+    return loaded_attendance(store, attendance_rows).where(F.col("uid") >= 0 if mark is None else F.col("uid") > mark)
 
 
 def full_resync(store: Store, users: DataFrame, attendance_rows: DataFrame) -> DataFrame:
@@ -204,8 +218,8 @@ def full_resync(store: Store, users: DataFrame, attendance_rows: DataFrame) -> D
 
     Returns the attendance table after the run.
     """
-    user_load(store, users, attendance_rows, keys.key_list(users))
-    return store.read("user_attendance")
+    user_load(store, users, attendance_rows, materialize(keys.key_list(users)))
+    return loaded_attendance(store, attendance_rows)
 
 
 def fetched_snapshot_load(store: Store, responses: DataFrame, tables: list[str]) -> DataFrame:

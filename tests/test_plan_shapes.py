@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from encore.operators import attendance
+from encore.operators import attendance, merge
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -43,3 +43,18 @@ def test_current_attendance_shuffles_whole_rows_once(spark, plan, no_broadcast):
     # Two shuffles are of the users' newest loads, one is of the rows.
     assert plan(current).count("Exchange hashpartitioning") == 3
     assert sorted((r.uid, r.venue) for r in current.collect()) == [("1", "a"), ("2", "b")]
+
+
+def test_rows_dealt_out_by_user_are_settled_without_another_shuffle(spark, plan):
+    later = T0 + dt.timedelta(days=1)
+    rows = spark.createDataFrame([
+        (1, "7", T0, 0), (1, "8", later, 1), (1, "8", later, 1),  # a newer fetch with a copy replaces the stored row
+        (2, "7", T0, 0), (2, "9", later, 1),  # not wanted: stays as stored
+        (3, "7", T0, 0),  # wanted, but nothing was fetched
+        (1, None, None, 2), (3, None, None, 2)], "uid long, showid string, loaded_at timestamp, origin int")
+    dealt = rows.repartitionByRange(3, "uid")
+    kept = merge.newest_together(dealt, "uid", "loaded_at", ["showid"], "origin", only_wanted=True)
+    assert plan(kept).count("Exchange") == 1 and plan(kept).count("Sort ") == 1
+    assert sorted((r.uid, r.showid) for r in kept.collect()) == [(1, "8"), (2, "7"), (3, "7")]
+    kept = merge.newest_together(dealt, "uid", "loaded_at", ["showid"], "origin", only_wanted=True, refreshed=True)
+    assert sorted((r.uid, r.showid) for r in kept.collect()) == [(1, "8"), (2, "7")]
