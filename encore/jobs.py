@@ -404,8 +404,9 @@ def attendance_response_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     store = _store(spark, "responses")
     rows = attendance.with_numeric_uid(read_table(spark, root, "user_attendance")).where(F.col("loaded_at") < F.lit(RESPONSES_SINCE))
-    store.keyed.merge({"user_attendance": loads.attendance_change(materialize(attendance.current_attendance(rows)))})
-    store.keyed.merge({"user_attendance": Change(read_table(spark, root, "load_responses"), "uid", responses.apply_responses, spread="showid")})
+    store.keyed.merge({"user_attendance": loads.attendance_change(rows)})
+    delivered = materialize(responses.delivered_histories(read_table(spark, root, "load_responses")))
+    store.keyed.merge({"user_attendance": Change(delivered, "uid", responses.with_histories, settle=responses.last_histories)})
     columns = ["uid", "showid", *[c for c in rows.columns if c not in ("uid", "showid", "loaded_at")], "loaded_at"]
     return store.read("user_attendance").select(*columns)
 

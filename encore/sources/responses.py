@@ -12,7 +12,7 @@ an empty one: an error object, an HTML page or a cut-off body gives a NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import concert
@@ -113,13 +113,11 @@ def fanout_records(responses: DataFrame, with_time: bool = False) -> DataFrame:
                        *(["fetched_at"] if with_time else []))
 
 
-def apply_responses(target: DataFrame, responses: DataFrame) -> DataFrame:
-    """``target`` after each user's last good response with records replaced that user's rows.
+def delivered_histories(responses: DataFrame) -> DataFrame:
+    """The records of each user's last good response that has any, as attendance rows.
 
     ``responses`` has ``fetch_id``, ``uid``, ``loaded_at``, ``attempt``, ``status_code`` and
-    ``body``; ``target`` has numeric ``uid``, the record fields and ``loaded_at``.  Users whose
-    fetches failed or returned nothing keep their rows.  Of records that repeat a ``showid``
-    the last one counts.
+    ``body``.  Of records that repeat a ``showid`` the last one counts.
     """
     parsed = parse_envelopes(responses).where(F.col("is_good") & (F.size("data") > 0))
     order = F.struct("loaded_at", "attempt", "fetch_id")
@@ -127,9 +125,19 @@ def apply_responses(target: DataFrame, responses: DataFrame) -> DataFrame:
         F.max_by(F.struct("loaded_at", "data"), order).alias("_final")).where("uid IS NOT NULL")
     records = final.select("uid", "_final.loaded_at", F.posexplode("_final.data").alias("_place", "_rec"))
     records = records.groupBy("uid", F.col("_rec.showid").alias("showid")).agg(F.max_by(F.struct("loaded_at", "_rec"), "_place").alias("_last"))
-    names = [c for c in target.columns if c not in ("uid", "showid", "loaded_at")]
-    fresh = records.select("uid", "showid", F.col("_last.loaded_at").alias("loaded_at"), *[F.col(f"_last._rec.{c}").alias(c) for c in names])
-    return target.join(final, "uid", "left_anti").unionByName(fresh)
+    names = [c for c in concert.ATTENDANCE_FIELDS if c not in ("uid", "showid")]
+    return records.select("uid", "showid", *[F.col(f"_last._rec.{c}").alias(c) for c in names], F.col("_last.loaded_at").alias("loaded_at"))
+
+
+def with_histories(target: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stored and delivered rows, of which ``last_histories`` keeps those that count."""
+    return target.withColumn("_delivered", F.lit(False)).unionByName(delivered.withColumn("_delivered", F.lit(True)))
+
+
+def last_histories(rows: DataFrame) -> DataFrame:
+    """Each user's delivered rows in place of the stored ones; users without any keep theirs."""
+    user = Window.partitionBy("uid").orderBy("uid", "showid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumn("_any", F.max("_delivered").over(user)).where("_delivered = _any").drop("_delivered", "_any")
 
 
 def fetched_attendance(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
