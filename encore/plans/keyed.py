@@ -12,6 +12,10 @@ cannot both add the same version; the later one fails and can be repeated.
 
 Where a load brings all keys of a range, the range is cut out of the files it lies in: their
 other rows stay where they are and are read past the gap.
+
+A run that commits many such ranges in order can write the rows of all of them first
+(``prepare``).  Each commit then only lists what it takes of them, and a few rows for a log fit
+into the list itself, so it writes one small file.
 """
 
 from __future__ import annotations
@@ -30,13 +34,18 @@ from pyspark.sql import functions as F
 #: Rows of a file; merges touch whole files, and a scan opens each one.
 FILE_ROWS = 2_000_000
 LOWEST = -(1 << 63)
-LIST_SCHEMA = "table string, path string, low bigint, high bigint, row_count bigint, partly boolean"
-LIST_TYPES = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+LIST_SCHEMA = "table string, path string, low bigint, high bigint, row_count bigint, partly boolean, listed string"
+LIST_TYPES = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.string()]
+#: So many rows are kept in the list itself before they go to a file.
+LISTED_ROWS = 200
 
 
 @dataclass(frozen=True)
 class Part:
-    """The rows of a file whose keys lie between ``low`` and ``high``; ``partly`` if it holds others, too."""
+    """The rows of a file whose keys lie between ``low`` and ``high``; ``partly`` if it holds others, too.
+
+    A part without a file has its rows in ``listed``: their schema, then one JSON object per line.
+    """
 
     table: str
     path: str
@@ -44,6 +53,7 @@ class Part:
     high: int
     row_count: int
     partly: bool = False
+    listed: str | None = None
 
     def without(self, low: int, high: int) -> list[Part]:
         """What is left of this part when a range of keys is cut out."""
@@ -76,6 +86,48 @@ class Change:
     rows: int | None = None
 
 
+@dataclass
+class Prepared:
+    """New rows of a range of keys, written but in no list yet.
+
+    They replace what ``version`` has in that range, and hold good as long as only they are added.
+    """
+
+    version: int
+    parts: dict[str, list[Part]]
+
+
+@dataclass
+class Take:
+    """Replace a table's rows between two keys by prepared ones."""
+
+    prepared: Prepared
+    low: int
+    high: int
+
+    def parts(self, table: str, current: list[Part]) -> list[Part]:
+        kept = [rest for p in current for rest in p.without(self.low, self.high)]
+        for whole in self.prepared.parts[table]:
+            low, high = max(whole.low, self.low), min(whole.high, self.high)
+            if low > high:
+                continue
+            for p in [p for p in kept if p.path == whole.path and p.high == low - 1]:  # what the range before took of this file
+                kept.remove(p)
+                low = p.low
+            kept.append(replace(whole, low=low, high=high, partly=(low, high) != (whole.low, whole.high)))
+        return kept
+
+
+@dataclass
+class Note:
+    """Add one row, given as a JSON object, to a small table under ``key``."""
+
+    schema: str
+    row: str
+    key: int
+    column: str
+
+
 def number(key: str) -> Column:
     """A key as a number; text that is none comes before all numbers."""
     return F.coalesce(F.col(key).try_cast("bigint"), F.lit(LOWEST))
@@ -105,6 +157,7 @@ class KeyedTables:
 
     def __init__(self, spark: SparkSession, location: str, file_rows: int = FILE_ROWS):
         self.spark, self.location, self.file_rows = spark, location.rstrip("/"), file_rows
+        self._own: tuple[int, list[Part]] = (0, [])  # as of this object's last commit
 
     def _lists(self) -> dict[int, str]:
         try:
@@ -128,11 +181,15 @@ class KeyedTables:
         columns = [pa.array([getattr(p, f.name) for p in parts], kind) for f, kind in zip(fields(Part), LIST_TYPES)]
         rows = self.spark.createDataFrame(pa.table(columns, [f.name for f in fields(Part)]))
         rows.coalesce(1).write.parquet(f"{self.location}/_versions/version={version}")
+        self._own = version, parts
 
     def _scan(self, parts: list[Part], key: str | None, like: DataFrame | None = None) -> DataFrame:
         """The rows of ``parts``; without any, no rows with the columns of ``like``."""
-        whole = [p.path for p in parts if not p.partly]
+        whole = [p.path for p in parts if not p.partly and p.listed is None]
         scans = [self.spark.read.parquet(*whole)] if whole else []
+        for schema, *rows in (p.listed.split("\n") for p in parts if p.listed is not None):
+            lines = self.spark.createDataFrame([(r,) for r in rows], "row string")
+            scans.append(lines.select(F.from_json("row", schema).alias("row")).select("row.*"))
         for p in (p for p in parts if p.partly):
             scan = self.spark.read.parquet(p.path)
             place = F.col(key) if dict(scan.dtypes)[key] == "bigint" and p.low > LOWEST else number(key)  # the plain column prunes the scan
@@ -187,13 +244,37 @@ class KeyedTables:
         current = self._scan(inside, change.key, like=change.batch)
         return kept + self._write(table, change.combine(current, change.batch), change.key, change.spread, files, change.settle)
 
-    def merge(self, changes: dict[str, Change]) -> None:
-        """Apply a change to each of the named tables; all become visible at once."""
+    def prepare(self, changes: dict[str, Change]) -> Prepared:
+        """Write the rows that changes ``within`` a range give, for ``merge`` to take range by range."""
         version, parts = self.current()
+        self._own = version, parts
+        before = {p.path for p in parts}
+        new = {table: self._changed(table, [p for p in parts if p.table == table], change) for table, change in changes.items()}
+        return Prepared(version, {table: [p for p in found if p.path not in before] for table, found in new.items()})
+
+    def _noted(self, table: str, parts: list[Part], note: Note) -> list[Part]:
+        """The parts of ``table`` with one more row in the list; when these are many, they go to a file."""
+        mine = [p for p in parts if p.listed is not None and p.low == note.key]
+        lines = [line for p in mine for line in p.listed.split("\n")[1:]] + [note.row]
+        new = [Part(table, "", note.key, note.key, len(lines), listed="\n".join([note.schema, *lines]))]
+        if len(lines) >= LISTED_ROWS:
+            new = self._write(table, self._scan(new, note.column), note.column, None, 1)
+        return [p for p in parts if p not in mine] + new
+
+    def merge(self, changes: dict[str, Change | Take | Note]) -> None:
+        """Apply a change to each of the named tables; all become visible at once."""
+        taken = [c.prepared for c in changes.values() if isinstance(c, Take)]
+        # Prepared rows fit one version only; if another was added since, the commit fails.
+        version, parts = self._own if taken and all(t.version == self._own[0] for t in taken) else self.current()
+        if any(t.version != version for t in taken):
+            raise RuntimeError(f"the tables in {self.location} changed after rows were prepared for them")
         for table, change in changes.items():
             mine = [p for p in parts if p.table == table]
-            parts = [p for p in parts if p.table != table] + self._changed(table, mine, change)
+            apply = {Take: lambda: change.parts(table, mine), Note: lambda: self._noted(table, mine, change)}
+            parts = [p for p in parts if p.table != table] + apply.get(type(change), lambda: self._changed(table, mine, change))()
         self._commit(version + 1, parts)
+        for t in taken:
+            t.version = version + 1
 
     def compact(self, tables: dict[str, tuple[str, str | None]]) -> None:
         """Write neighbouring parts with few rows, and those read only partly, into full files.
@@ -205,12 +286,12 @@ class KeyedTables:
         for table, (key, spread) in tables.items():
             groups: list[list[Part]] = [[]]
             for p in (p for p in parts if p.table == table):
-                if p.partly or 2 * p.row_count < self.file_rows:
+                if p.partly or p.listed is not None or 2 * p.row_count < self.file_rows:
                     groups[-1].append(p)
                 elif groups[-1]:
                     groups.append([])
             for small in groups:
-                if len(small) > 1 or any(p.partly for p in small):
+                if len(small) > 1 or any(p.partly or p.listed is not None for p in small):
                     new = self._write(table, self._scan(small, key), key, spread, self._files(sum(p.row_count for p in small)))
                     parts = [p for p in parts if p not in small] + new
         if parts is not before:

@@ -2,10 +2,11 @@
 
 The keys are listed once per invocation and the bounds of every remaining
 chunk come from one distributed pass (``keys.chunk_bounds``): only those
-bounds, one row per chunk, reach the driver.  Each chunk is then one commit to the
-keyed tables that the daily load fills too: its users, their attendance and its log
-row become visible together, and only rows of its uid range are written.  When a run ends, the
-chunks' files are written into full ones.
+bounds, one row per chunk, reach the driver.  The rows of all chunks that a run may
+get to are written first, in one pass over the source, to files by uid range that no reader
+sees.  Each chunk is then one commit to the keyed tables that the daily load fills too: its
+users, their attendance and its log row become visible together.  Such a commit writes one
+small file, so its time does not depend on the size of the tables.
 
 The watermark of a sweep is the greatest ``chunk_end_uid`` logged under its
 start time, so data and watermark advance together, and a killed run loses
@@ -13,27 +14,23 @@ at most the chunk it was at.
 
 Before each chunk, a run stops when ``max_chunks`` chunks ran or when elapsed
 time plus 1.5 times the last chunk's time would exceed the budget.
-
-The attendance source is written once per run, range-partitioned and sorted
-by numeric uid, so each chunk reads only the files and row groups of its uid
-range.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators import attendance, keys, merge
+from encore.operators import attendance, keys
 from encore.operators.joins import materialize
 from encore.operators.sweeps import next_run_state
-from encore.plans.keyed import Change
+from encore.plans.keyed import Note, Take
 from encore.plans.loads import Store, attendance_change, user_change, utc_now
 from encore.sources.tables import LANDED_SCHEMAS
 
@@ -56,10 +53,12 @@ def sweep_log(store: Store) -> DataFrame:
     return store.spark.createDataFrame([], LOG_SCHEMA)
 
 
-def log_change(store: Store, row: tuple) -> Change:
-    """Add a row to the log; only the rows of its own sweep are written again."""
-    second = int(row[0].replace(tzinfo=row[0].tzinfo or dt.timezone.utc).timestamp())
-    return Change(store.spark.createDataFrame([row], LOG_SCHEMA), LOG_KEY, lambda log, rows: log.unionByName(rows), within=(second, second), rows=1)
+def log_note(row: tuple) -> Note:
+    """Add a row to the log, under the second at which its sweep started."""
+    zoned = [v.replace(tzinfo=v.tzinfo or dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in row]
+    cells = {f.name: v.isoformat() if isinstance(v, dt.datetime) else v for f, v in zip(LOG_SCHEMA, zoned)}
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA)
+    return Note(schema, json.dumps(cells), int(zoned[0].timestamp()), LOG_KEY)
 
 
 def should_stop(chunks_done: int, max_chunks: int, elapsed: float, last_chunk: float | None,
@@ -114,14 +113,15 @@ def run_sweep(
         return sweep_log(store).where(F.unix_micros("recorded_at") >= F.unix_micros(F.lit(run_started_at)))
 
     if not plan:
-        store.keyed.merge({LOG: log_change(store, (sweep_at, None, None, 0, True, now()))})
+        store.keyed.merge({LOG: log_note((sweep_at, None, None, 0, True, now()))})
         return SweepResult(appended(), True, None, run_started_at)
 
-    # Only users not yet swept are written, so a resumed sweep rewrites only its tail.
-    source_path = f"{store.folder('_sweep_source')}/{uuid.uuid4().hex}"
-    (attendance.with_numeric_uid(attendance_rows).where(F.col("uid") > F.lit(watermark))
-     .repartitionByRange("uid").sortWithinPartitions("uid").write.parquet(source_path))
-    source, listed = spark.read.parquet(source_path), attendance.with_numeric_uid(users)
+    reach = plan[:max_chunks] if max_chunks else plan
+    first, last = watermark + 1, reach[-1][1]
+    listed, fetched = (attendance.with_numeric_uid(df).where(F.col("uid").between(first, last)) for df in (users, attendance_rows))
+    wanted = key_df.where(F.col("uid").between(first, last))
+    prepared = store.keyed.prepare({"users": user_change(listed, wanted, within=(first, last)),
+                                    "user_attendance": attendance_change(fetched, wanted, within=(first, last), rows=fetched.count())})
 
     completed, last_chunk = False, None
     for done, (low, high, count, final) in enumerate(plan):
@@ -130,14 +130,10 @@ def run_sweep(
         if high <= watermark:
             raise RuntimeError(f"sweep watermark did not advance past {watermark}")
         began, stamp = clock(), now()
-        chunk, where = F.col("uid").between(low, high), {"within": (low, high)}
-        fetched = source.where(chunk)
-        store.keyed.merge({
-            "users": user_change(merge.latest_per_key(listed.where(chunk), ["uid"], "loaded_at"), **where, rows=count),
-            "user_attendance": attendance_change(attendance.current_attendance(fetched), **where, rows=fetched.count()),
-            LOG: log_change(store, (sweep_at, low, high, count, final, stamp)),
-        })
+        rows = Take(prepared, watermark + 1, high)
+        store.keyed.merge({"users": rows, "user_attendance": rows, LOG: log_note((sweep_at, low, high, count, final, stamp))})
         watermark, completed, last_chunk = high, final, clock() - began
         last_completed_at = stamp if final else last_completed_at
-    store.keyed.compact({"users": ("uid", None), "user_attendance": ("uid", "showid"), LOG: (LOG_KEY, None)})
+    if any(p.partly for p in store.keyed.current()[1]):  # files of which a stopped run took only a part
+        store.keyed.compact({"users": ("uid", None), "user_attendance": ("uid", "showid"), LOG: (LOG_KEY, None)})
     return SweepResult(appended(), completed, None if completed else watermark, last_completed_at)

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from encore.operators import merge
-from encore.plans.keyed import Change, KeyedTables
+from encore.plans.keyed import Change, KeyedTables, Take
 
 ROWS = "uid long, showid string, at int"
 
@@ -81,3 +81,15 @@ def test_tables_change_together_or_not_at_all(spark, scratch):
     assert {r.at for r in seen.collect()} == {1} and {r[2] for r in found(tables)} == {2}
     with pytest.raises(ValueError, match="no table c"):
         tables.read("c")
+
+
+def test_prepared_rows_are_taken_range_by_range_and_refused_after_another_merge(spark, scratch):
+    tables = KeyedTables(spark, scratch)
+    tables.merge({"a": groups(rows(spark, range(10), 1))})
+    prepared = tables.prepare({"a": groups(rows(spark, range(6), 2, shows=1), within=(0, 5))})
+    tables.merge({"a": Take(prepared, 0, 2)})
+    assert found(tables) == sorted((u, str(s), 2 if u < 3 else 1) for u in range(10) for s in range(1 if u < 3 else 5))
+    KeyedTables(spark, scratch).merge({"a": groups(rows(spark, [4], 3))})
+    with pytest.raises(Exception, match="version=3"):
+        tables.merge({"a": Take(prepared, 3, 5)})
+    assert [r for r in found(tables) if r[0] == 4] == [(4, str(s), 3) for s in range(5)]

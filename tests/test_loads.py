@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -265,3 +266,13 @@ def test_killed_sweep_loses_only_the_open_chunk_in_any_time_zone(spark, scratch,
         assert sorted((r.uid, r.showid) for r in store.read("user_attendance").collect()) == [(1, "10"), (2, "11")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_chunks_are_committed_without_writing_their_rows_again(spark, scratch):
+    store = new_store(spark, scratch)
+    rows = attendance_df(spark, [("1", "10", T0), ("2", "11", T0), ("3", "12", T0)])
+    res = run_sweep(store, users_df(spark, ["1", "2", "3"]), rows, chunk_size=1)
+    assert _log(res) == [(1, 1, 1, False), (2, 2, 1, False), (3, 3, 1, True)]
+    assert store.keyed.current()[0] == 3  # a version for each chunk
+    assert [len(os.listdir(store.folder(f"_keyed/{t}"))) for t in ("users", "user_attendance")] == [1, 1]
+    assert not any(p.partly for p in store.keyed.current()[1])
