@@ -58,6 +58,18 @@ def test_export_round_trip(spark, scratch, sf0001):
     assert sinks.export_json_parquet(rows.limit(3), f"{scratch}/export").count() == 3
 
 
+def test_export_writes_its_text_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "work_dir", lambda *_: f"{scratch}/staged")
+    rows = spark.range(400_000).select(*[F.expr(f"string(xxhash64(id, {i}) % 50)").alias(f"column_{i}") for i in range(8)])
+    out = sinks.export_json_parquet(rows, f"{scratch}/export", target_bytes=2_000_000)
+    assert out.count() == 400_000
+
+    def size(folder):
+        return sum(os.path.getsize(f"{at}/{name}") for at, _, names in os.walk(folder) for name in names)
+
+    assert size(f"{scratch}/staged") < size(f"{scratch}/export") / 2
+
+
 def test_batches_are_read_once_recorded(spark, scratch, monkeypatch):
     rows = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b"), (None, "c")], "at int, name string")
     with monkeypatch.context() as patch:
