@@ -5,8 +5,8 @@ and row counts says which of them count.  A merge finds the files that its keys
 writes those anew and leaves all others in place.  A file that would grow beyond a set
 number of rows is split, so the cost of a merge does not grow with the table.
 
-Each change adds a new version of the list, a single small Parquet file for all tables of a
-location.  So the changes of a merge become visible together, readers see a whole version,
+Each change adds a new version of the list, a single small JSON file for all tables of a
+location, which takes no Spark job to write.  So the changes of a merge become visible together, readers see a whole version,
 and a merge that fails leaves nothing but files that are in no list.  Two merges at a time
 cannot both add the same version; the later one fails and can be repeated.
 
@@ -20,10 +20,11 @@ into the list itself, so it writes one small file.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ from pyspark.sql import functions as F
 FILE_ROWS = 2_000_000
 LOWEST = -(1 << 63)
 LIST_SCHEMA = "table string, path string, low bigint, high bigint, row_count bigint, partly boolean, listed string"
-LIST_TYPES = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.string()]
 #: So many rows are kept in the list itself before they go to a file.
 LISTED_ROWS = 200
 
@@ -161,12 +161,12 @@ class KeyedTables:
 
     def _lists(self) -> dict[int, str]:
         try:
-            files = self.spark.read.schema(LIST_SCHEMA).parquet(f"{self.location}/_versions").inputFiles()
+            files = self.spark.read.schema(LIST_SCHEMA).json(f"{self.location}/_versions").inputFiles()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        return {int(re.search(r"/version=(\d+)/", f)[1]): f for f in files}
+        return {int(re.search(r"/version=(\d+)\.json$", f)[1]): f for f in files}
 
     def current(self) -> tuple[int, list[Part]]:
         """The newest version and its parts, in order of keys."""
@@ -174,13 +174,23 @@ class KeyedTables:
         if not lists:
             return 0, []
         version = max(lists)
-        rows = self.spark.read.schema(LIST_SCHEMA).parquet(lists[version]).collect()  # one row per file
+        rows = self.spark.read.schema(LIST_SCHEMA).json(lists[version]).collect()  # one row per file
         return version, sorted((Part(**r.asDict()) for r in rows), key=lambda p: (p.table, p.low, p.high))
 
     def _commit(self, version: int, parts: list[Part]) -> None:
-        columns = [pa.array([getattr(p, f.name) for p in parts], kind) for f, kind in zip(fields(Part), LIST_TYPES)]
-        rows = self.spark.createDataFrame(pa.table(columns, [f.name for f in fields(Part)]))
-        rows.coalesce(1).write.parquet(f"{self.location}/_versions/version={version}")
+        """Add a version of the list: written under a hidden name, then renamed, so that readers see all of it or nothing."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        target = path(f"{self.location}/_versions/version={version}.json")
+        hidden = path(f"{self.location}/_versions/.{uuid.uuid4().hex}")
+        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        out = files.create(hidden, False)
+        try:
+            out.write(bytearray("\n".join(json.dumps(asdict(p)) for p in parts), "utf-8"))
+        finally:
+            out.close()
+        if files.exists(target) or not files.rename(hidden, target):
+            files.delete(hidden, False)
+            raise RuntimeError(f"another merge has added {target.toString()}")
         self._own = version, parts
 
     def _scan(self, parts: list[Part], key: str | None, like: DataFrame | None = None) -> DataFrame:

@@ -93,3 +93,14 @@ def test_prepared_rows_are_taken_range_by_range_and_refused_after_another_merge(
     with pytest.raises(Exception, match="version=3"):
         tables.merge({"a": Take(prepared, 3, 5)})
     assert [r for r in found(tables) if r[0] == 4] == [(4, str(s), 3) for s in range(5)]
+
+
+def test_prepared_rows_are_committed_without_a_spark_job(spark, scratch):
+    tables = KeyedTables(spark, scratch)
+    prepared = tables.prepare({"a": groups(rows(spark, range(6), 1), within=(0, 5))})
+    spark.sparkContext.setJobGroup("commits", "commits")
+    for user in range(6):
+        tables.merge({"a": Take(prepared, user, user)})
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("commits")
+    spark.sparkContext.setJobGroup("after", "after")
+    assert tables.current()[0] == 6 and found(tables) == sorted((u, str(s), 1) for u in range(6) for s in range(5))
