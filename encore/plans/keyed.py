@@ -32,8 +32,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows of a file; merges touch whole files, and a scan opens each one.
-FILE_ROWS = 2_000_000
+#: Rows of a file; merges touch whole files, and a scan opens each one.  A task sorts the rows of a
+#: file, so they must fit in its memory: text rows take up many times what they do in the file.
+FILE_ROWS = 500_000
 LOWEST = -(1 << 63)
 LIST_SCHEMA = "table string, path string, low bigint, high bigint, row_count bigint, partly boolean, listed string"
 #: So many rows are kept in the list itself before they go to a file.

@@ -104,3 +104,10 @@ def test_prepared_rows_are_committed_without_a_spark_job(spark, scratch):
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("commits")
     spark.sparkContext.setJobGroup("after", "after")
     assert tables.current()[0] == 6 and found(tables) == sorted((u, str(s), 1) for u in range(6) for s in range(5))
+
+
+def test_a_large_load_is_sorted_in_several_tasks(spark, scratch):
+    tables = KeyedTables(spark, scratch)
+    batch = spark.range(1_200_000).selectExpr("id AS uid", "'1' AS showid", "1 AS at")
+    tables.merge({"a": Change(batch, "uid", lambda old, new: new, settle=lambda df: df)})
+    assert len(files(tables)) >= 3 and max(p.row_count for p in tables.current()[1]) < 600_000
