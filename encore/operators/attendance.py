@@ -22,11 +22,22 @@ from encore.operators.merge import latest_group_rows
 
 RECORD_COLUMNS = ["uid", "showid", "username", "showdate", "venueid", "venue", "city", "state", "artist_name",
                   "loaded_at"]
+#: A task sorts about so many landed rows, few enough to stay in its memory.
+TASK_ROWS = 500_000
 
 
 def current_attendance(attendance: DataFrame) -> DataFrame:
-    """Per uid, its rows at its greatest ``loaded_at``, one per showid."""
-    return latest_group_rows(attendance, ["uid"], "loaded_at", ["showid"])
+    """Per uid, its rows at its greatest ``loaded_at``, one per showid.
+
+    The rows are counted first, so that more of them take more tasks, not larger ones: Spark
+    joins small partitions by their compressed size, and these rows are many times larger in memory.
+    """
+    spark, tasks = attendance.sparkSession, -(-attendance.count() // TASK_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        tasks = None
+    else:  # with fewer partitions than Spark's setting, the join would shuffle the rows again
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return latest_group_rows(attendance, ["uid"], "loaded_at", ["showid"], tasks)
 
 
 def with_numeric_uid(df: DataFrame) -> DataFrame:

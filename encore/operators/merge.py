@@ -45,16 +45,18 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], order: str) ->
     return kept_old.unionByName(winners)
 
 
-def latest_group_rows(batch: DataFrame, group: list[str], order: str, row_keys: list[str]) -> DataFrame:
+def latest_group_rows(batch: DataFrame, group: list[str], order: str, row_keys: list[str], tasks: int | None = None) -> DataFrame:
     """Per group, the batch rows at the group's greatest ``order``, one per row key.
 
     The per-group maximum is a pre-aggregated ``groupBy`` joined back on the
     group key and the order value, which spreads a hot group's loads across
     partitions.  Copies are dropped by the same columns and the row keys, so the
     join's partitions serve for that too and whole rows are shuffled only once.
+    ``tasks`` says over how many tasks; without it, Spark's settings decide.
     """
     newest = batch.groupBy(*group).agg(F.max(order).alias(order))
-    rows = batch.join(newest, [*group, order], "inner")
+    dealt = batch.repartition(tasks, *group, order) if tasks else batch
+    rows = dealt.join(newest, [*group, order], "inner")
     return rows.dropDuplicates([*group, order, *row_keys]).select(*batch.columns)
 
 

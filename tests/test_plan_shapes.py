@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import attendance, merge
 
@@ -45,6 +46,13 @@ def test_current_attendance_shuffles_whole_rows_once(spark, plan, no_broadcast):
     assert sorted((r.uid, r.venue) for r in current.collect()) == [("1", "a"), ("2", "b")]
 
 
+def test_more_attendance_takes_more_tasks(spark, plan, no_broadcast, monkeypatch):
+    monkeypatch.setattr(attendance, "TASK_ROWS", 10)
+    rows = spark.range(1000).select(F.expr("string(id % 100)").alias("uid"), F.expr("string(id)").alias("showid"), F.lit(T0).alias("loaded_at"))
+    current = attendance.current_attendance(rows)
+    assert "100), REPARTITION_BY_NUM" in plan(current) and current.count() == 1000
+
+
 def test_rows_dealt_out_by_user_are_settled_without_another_shuffle(spark, plan):
     later = T0 + dt.timedelta(days=1)
     rows = spark.createDataFrame([
