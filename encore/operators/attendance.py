@@ -19,6 +19,7 @@ from encore import concert
 from encore.functions.casts import strict_int, utc_day
 from encore.operators import joins
 from encore.operators.merge import latest_group_rows
+from encore.session import work_dir
 
 RECORD_COLUMNS = ["uid", "showid", "username", "showdate", "venueid", "venue", "city", "state", "artist_name",
                   "loaded_at"]
@@ -53,12 +54,18 @@ def attendee_setlists(setlists: DataFrame, current: DataFrame) -> DataFrame:
     broadcast the preserved side nor split the skewed one), it runs an inner
     join, which AQE splits on hot shows, plus the setlist rows whose key has
     no attendee, found by an anti join against the distinct attendance keys.
+    The inner join looks attendees up in a hash table of the performances, the
+    smaller side, so the whole attendance is not sorted and does not spill.  Both
+    parts read the attendance from one file, so it is shuffled by user only once.
     """
     keys = ["showid", "artist_name"]
     left = setlists.select("showid", "showdate", "songid", "position", "set", "tourname", "tourwhen",
                            "artist_name", "song")
     right = current.select("uid", "username", "showid", "venueid", "venue", "city", "state", "artist_name")
-    matched = left.join(right, keys, "inner")
+    folder = work_dir(right.sparkSession, "current")
+    right.write.parquet(folder)
+    right = right.sparkSession.read.schema(right.schema).parquet(folder)
+    matched = left.hint("shuffle_hash").join(right, keys, "inner")
     attended_keys = right.select(*keys).distinct()
     alone = left.join(attended_keys, keys, "left_anti")
     for c in ["uid", "username", "venueid", "venue", "city", "state"]:

@@ -53,6 +53,16 @@ def test_more_attendance_takes_more_tasks(spark, plan, no_broadcast, monkeypatch
     assert "100), REPARTITION_BY_NUM" in plan(current) and current.count() == 1000
 
 
+def test_attendees_are_joined_to_performances_without_sorting_them(spark, plan, no_broadcast):
+    names = ["showid", "showdate", "songid", "position", "set", "tourname", "tourwhen", "artist_name", "song"]
+    setlists = spark.createDataFrame([("7", *"abcdef", "x", "s"), ("7", *"abcdef", "x", "t"), ("8", *"abcdef", "x", "s")], names)
+    current = spark.createDataFrame([("1", "n", "7", "v", "w", "c", "s", "x"), ("2", "n", "7", "v", "w", "c", "s", "x")],
+                                    ["uid", "username", "showid", "venueid", "venue", "city", "state", "artist_name"])
+    found = attendance.attendee_setlists(setlists, current)
+    assert "ShuffledHashJoin" in plan(found)
+    assert sorted((r.showid, r.song, r.uid or "") for r in found.collect()) == [("7", "s", "1"), ("7", "s", "2"), ("7", "t", "1"), ("7", "t", "2"), ("8", "s", "")]
+
+
 def test_rows_dealt_out_by_user_are_settled_without_another_shuffle(spark, plan):
     later = T0 + dt.timedelta(days=1)
     rows = spark.createDataFrame([
