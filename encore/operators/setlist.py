@@ -73,27 +73,32 @@ def slot_flags(
     * encore: the encore label exactly
 
     The lowest position is a pre-aggregated ``groupBy`` joined back null-safe,
-    not a window: a window puts a whole hot (show, set) group into one task,
+    not a window: a window puts a whole hot show into one task,
     while the aggregate combines map-side and the join can be split by AQE.
+    Only rows of the sets that need it are joined, so the others are never shuffled.
+    The aggregate has one row per show, so the join deals whole shows: their rows
+    repeat notes, venue and tour, which compress well side by side.
     """
     s, p = F.col("_set"), F.col("position")
+    sets = {"_lo_second": s == F.lit(second_set), "_lo_encore": s == F.lit(encore), "_lo_none": s.isNull()}
+    ranked = s.isNull() | s.isin(second_set, encore)
     lowest = (
-        rows.where(s.isin(second_set, encore) | s.isNull())
-        .groupBy(F.col("show_id").alias("_lo_show"), s.alias("_lo_set"))
-        .agg(F.min(p).alias("_lowest"))
+        rows.where(ranked)
+        .groupBy(F.col("show_id").alias("_lo_show"))
+        .agg(*[F.min(F.when(mine, p)).alias(name) for name, mine in sets.items()])
     )
-    joined = rows.join(
-        lowest,
-        F.col("show_id").eqNullSafe(F.col("_lo_show")) & s.eqNullSafe(F.col("_lo_set")),
-        "left",
+    joined = (
+        rows.where(ranked)
+        .join(lowest, F.col("show_id").eqNullSafe(F.col("_lo_show")), "left")
+        .unionByName(rows.where(~ranked), allowMissingColumns=True)
     )
-    lo = F.col("_lowest")
+    lo = F.coalesce(*[F.when(mine, F.col(name)) for name, mine in sets.items()])
     return joined.withColumns({
         "is_show_opener": (s == F.lit(first_set)) & (p == F.lit(1)),
         "is_second_set_opener": (s == F.lit(second_set)) & (p == lo),
         "is_encore_opener": (s == F.lit(encore)) & (p == lo),
         "is_encore": s == F.lit(encore),
-    }).drop("_lo_show", "_lo_set", "_lowest")
+    }).drop("_lo_show", *sets)
 
 
 def date_gap(valid: DataFrame) -> DataFrame:

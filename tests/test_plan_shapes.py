@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import attendance, merge
+from encore.operators import attendance, merge, setlist
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -76,3 +76,16 @@ def test_rows_dealt_out_by_user_are_settled_without_another_shuffle(spark, plan)
     assert sorted((r.uid, r.showid) for r in kept.collect()) == [(1, "8"), (2, "7"), (3, "7")]
     kept = merge.newest_together(dealt, "uid", "loaded_at", ["showid"], "origin", only_wanted=True, refreshed=True)
     assert sorted((r.uid, r.showid) for r in kept.collect()) == [(1, "8"), (2, "7")]
+
+
+def test_only_sets_with_an_opener_to_find_are_shuffled(spark, plan, no_broadcast):
+    rows = spark.createDataFrame([(7, "1", 1), (7, "1", 2), (7, "2", 4), (7, "2", 3), (7, "2", 3), (7, "e", 5), (7, "e", 6), (7, None, 8), (7, None, 9),
+                                  (8, "2", 4), (None, "2", 2), (None, "2", 1), (9, "e", None)], "show_id int, _set string, position int")
+    flagged = setlist.slot_flags(rows)
+    # Below the last shuffle lies the scan for the lowest positions; the other one gives the rest without a shuffle.
+    assert plan(flagged).rpartition("Exchange")[2].count("Scan") == 2
+    found = {(r.show_id, r._set, r.position): (r.is_show_opener, r.is_second_set_opener, r.is_encore_opener) for r in flagged.collect()}
+    assert flagged.count() == 13 and {k for k, v in found.items() if v[0]} == {(7, "1", 1)}
+    assert {k for k, v in found.items() if v[1]} == {(7, "2", 3), (8, "2", 4), (None, "2", 1)}
+    assert {k for k, v in found.items() if v[2]} == {(7, "e", 5)}
+    assert found[7, None, 8] == (False, None, None) and found[7, None, 9] == (False, False, False) and found[9, "e", None] == (False, False, None)
