@@ -52,3 +52,15 @@ def test_collocations(spark, monkeypatch, block):
 
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counts_are_dealt_out_before_they_are_added_up(spark, capsys):
+    docs = spark.createDataFrame([("en", b"a b a"), ("en", b"a b, c"), ("fr", b"a")], "lang string, text binary").repartition(3)
+    counted = phrases.counts(docs)
+    capsys.readouterr()
+    counted.explain()
+    # What stands below the shuffle would hold all pairs of a task's texts in memory.
+    _, below = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "Aggregate" not in below
+    assert sorted(tuple(r) for r in counted.filter("pair IS NULL").select("lang", "phrase", "n").collect()) == [("en", "a", 3), ("en", "b", 2), ("en", "c", 1), ("fr", "a", 1)]
+    assert sorted(r.n for r in counted.filter("pair IS NOT NULL").collect()) == [1, 2]
